@@ -364,3 +364,151 @@ def sensor_warehouse_load(spark: SparkSession, base_dir: str, check_ts: datetime
     wh = Warehouse(spark, run_directory(spark, "sensor-warehouse"))
     tables = run_sensor_load(read_table(spark, base_dir, RAW_TABLE), wh, check_ts)
     return tables.read(tables.MART)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference SQL over the raw table, used by the tests to check the Spark jobs. Parsed
+# values are exact to the cent here because the raw readings carry at most two decimals.
+
+_WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+PARSED_LINES_SQL = rf"""
+WITH s AS (
+  SELECT file_name, line_no,
+    regexp_replace(reading_id, '^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$', '', 'g') AS reading_id,
+    regexp_replace(sensor_id, '^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$', '', 'g') AS sensor_id,
+    regexp_replace(site, '^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$', '', 'g') AS site,
+    regexp_replace(temperature_c, '^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$', '', 'g') AS t_txt,
+    regexp_replace(humidity_pct, '^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$', '', 'g') AS h_txt,
+    lower(regexp_replace(coalesce(status, 'ok'), '^{_WHITESPACE_CLASS}+|{_WHITESPACE_CLASS}+$', '', 'g')) AS status,
+    recorded_at AS ts_txt
+  FROM sensor_readings_raw
+), p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND isfinite(TRY_CAST(t_txt AS DOUBLE)) THEN TRY_CAST(t_txt AS DOUBLE) END AS temperature_c,
+    CASE WHEN regexp_full_match(h_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND isfinite(TRY_CAST(h_txt AS DOUBLE)) THEN TRY_CAST(h_txt AS DOUBLE) END AS humidity_pct,
+    CASE WHEN regexp_full_match(ts_txt,
+        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?')
+      THEN regexp_extract(ts_txt, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1) END AS off_txt
+  FROM s
+), lines AS (
+  SELECT file_name, line_no, reading_id, sensor_id, site, temperature_c, humidity_pct, status,
+    timezone('UTC',
+      try_strptime(substr(ts_txt, 1, 10) || ' ' || substr(ts_txt, 12, 8), '%Y-%m-%d %H:%M:%S')
+      - to_minutes(CASE WHEN off_txt IN ('', 'Z') THEN 0
+          ELSE (CASE WHEN substr(off_txt, 1, 1) = '-' THEN -1 ELSE 1 END)
+               * (CAST(substr(off_txt, 2, 2) AS INT) * 60 + CAST(substr(off_txt, 5, 2) AS INT)) END)
+    ) AS recorded_at,
+    off_txt IS NOT NULL AS ts_ok
+  FROM p
+), parsed AS (
+  SELECT file_name, line_no, reading_id, sensor_id, site, temperature_c, humidity_pct, status,
+    CASE WHEN ts_ok THEN recorded_at END AS recorded_at,
+    (reading_id IS NOT NULL AND sensor_id IS NOT NULL AND site IS NOT NULL AND temperature_c IS NOT NULL
+     AND humidity_pct IS NOT NULL AND ts_ok AND recorded_at IS NOT NULL
+     AND reading_id <> '' AND sensor_id <> '') AS valid
+  FROM lines
+)"""
+
+CLEAN_READINGS_SQL = (
+    PARSED_LINES_SQL
+    + """
+SELECT reading_id, sensor_id, site, temperature_c, humidity_pct, status, recorded_at
+FROM parsed WHERE reading_id IS NOT NULL AND reading_id <> ''
+QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY file_name DESC, line_no DESC) = 1 AND valid
+"""
+)
+
+_PER_FILE_CLEAN_SQL = """, per_file AS (
+  SELECT * FROM parsed WHERE reading_id IS NOT NULL AND reading_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY file_name, reading_id ORDER BY line_no DESC) = 1 AND valid
+)"""
+
+FACT_LOAD_SQL = (
+    PARSED_LINES_SQL
+    + _PER_FILE_CLEAN_SQL
+    + """, fact AS (
+  SELECT reading_id, sensor_id, site, CAST(temperature_c AS DECIMAL(6,2)) AS temperature_c,
+    CAST(humidity_pct AS DECIMAL(6,2)) AS humidity_pct, status, recorded_at
+  FROM per_file QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY file_name DESC) = 1
+)
+SELECT * FROM fact
+"""
+)
+
+
+def _rounded_mean_cents(value: str, half_even: bool) -> str:
+    """SQL for the mean of a two-decimal column, rounded to cents exactly."""
+    total = f"sum(CAST(round({value} * 100) AS HUGEINT))"
+    n = f"count({value})"
+    q = f"(abs({total}) // {n})"
+    r = f"(abs({total}) - {q} * {n})"
+    tie = f"CAST({q} % 2 AS HUGEINT)" if half_even else "1"
+    up = f"(CASE WHEN 2 * {r} > {n} THEN 1 WHEN 2 * {r} = {n} THEN {tie} ELSE 0 END)"
+    return f"CAST(sign({total}) * ({q} + {up}) / 100.0 AS DECIMAL(8,2))"
+
+
+DAILY_STATS_LOAD_SQL = (
+    PARSED_LINES_SQL
+    + _PER_FILE_CLEAN_SQL
+    + f""", per_day AS (
+  SELECT file_name, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS reading_date,
+    count(*) AS readings_count,
+    {_rounded_mean_cents('temperature_c', True)} AS avg_temperature_c,
+    {_rounded_mean_cents('humidity_pct', True)} AS avg_humidity_pct,
+    count(*) FILTER (WHERE status <> 'ok') AS alerts_count
+  FROM per_file GROUP BY 1, 2
+)
+SELECT reading_date, readings_count, avg_temperature_c, avg_humidity_pct, alerts_count FROM per_day
+QUALIFY row_number() OVER (PARTITION BY reading_date ORDER BY file_name DESC) = 1
+"""
+)
+
+SITE_DAILY_MART_SQL = (
+    FACT_LOAD_SQL.replace("\nSELECT * FROM fact\n", "")
+    + f"""
+SELECT CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS reading_date, site, count(*) AS readings_count,
+  {_rounded_mean_cents('temperature_c', False)} AS avg_temperature_c,
+  {_rounded_mean_cents('humidity_pct', False)} AS avg_humidity_pct,
+  count(*) FILTER (WHERE status <> 'ok') AS alerts_count
+FROM fact GROUP BY 1, 2
+"""
+)
+
+QUALITY_AUDIT_SQL = (
+    FACT_LOAD_SQL.replace("\nSELECT * FROM fact\n", "")
+    + """
+SELECT TIMESTAMPTZ '2026-04-01 00:00:00+00' AS check_ts, check_name, metric_value,
+  CASE WHEN metric_value = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (
+  SELECT 'duplicate_reading_ids' AS check_name,
+    (SELECT count(*) FROM (SELECT reading_id FROM fact GROUP BY 1 HAVING count(*) > 1)) AS metric_value
+  UNION ALL SELECT 'invalid_temperature_range', count(*) FILTER (WHERE temperature_c < -40 OR temperature_c > 85) FROM fact
+  UNION ALL SELECT 'null_key_fields',
+    count(*) FILTER (WHERE reading_id IS NULL OR sensor_id IS NULL OR recorded_at IS NULL) FROM fact
+)
+"""
+)
+
+BATCH_COUNTS_SQL = (
+    PARSED_LINES_SQL
+    + """, last_lines AS (
+  SELECT file_name, valid FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY file_name, reading_id ORDER BY line_no DESC) = 1
+)
+SELECT f.file_name, f.input_rows, coalesce(v.valid_rows, 0) AS valid_rows
+FROM (SELECT file_name, count(*) AS input_rows FROM sensor_readings_raw GROUP BY 1) f
+LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE valid) AS valid_rows FROM last_lines GROUP BY 1) v USING (file_name)
+"""
+)
+
+RAW_DUPLICATE_IDS_SQL = (
+    PARSED_LINES_SQL
+    + """
+SELECT reading_id, count(*) AS line_count, count(DISTINCT file_name) AS distinct_files
+FROM parsed WHERE reading_id IS NOT NULL AND reading_id <> ''
+GROUP BY 1 HAVING count(*) >= 2
+"""
+)
