@@ -271,3 +271,31 @@ def quake_daily_marts(spark: SparkSession, base_dir: str, start=None, end=None)
 
 def quake_latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_event_versions(read_table(spark, base_dir, FEED_TABLE))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference SQL over quake_feed, used by the tests to check the Spark jobs.
+
+_FEED_COLUMN_LIST = ", ".join(f'"{n}"' for n, _ in FEED_FIELDS)
+
+RAW_LANDING_SQL = f"SELECT {_FEED_COLUMN_LIST}, load_date FROM quake_feed"
+
+DAILY_COUNT_SQL = """
+SELECT CAST(time AT TIME ZONE 'Europe/Berlin' AS DATE) AS date, count(*) AS count
+FROM quake_feed GROUP BY 1
+"""
+
+DAILY_AVG_MAGNITUDE_SQL = """
+SELECT CAST(time AT TIME ZONE 'Europe/Berlin' AS DATE) AS date, avg(mag) AS avg
+FROM quake_feed GROUP BY 1
+"""
+
+DAILY_MARTS_SQL = """
+SELECT CAST(time AT TIME ZONE 'Europe/Berlin' AS DATE) AS date, count(*) AS count, avg(mag) AS avg
+FROM quake_feed GROUP BY 1
+"""
+
+LATEST_EVENTS_SQL = f"""
+SELECT id, {", ".join(f'"{n}"' for n, _ in FEED_FIELDS if n != "id")}, load_date FROM quake_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC, load_date DESC) = 1
+"""

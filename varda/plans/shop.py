@@ -546,3 +546,223 @@ def product_text_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_text_search(spark: SparkSession, base_dir: str, query: str = "wireless camera") -> DataFrame:
     return search_products(spark, read_table(spark, base_dir, PRODUCTS), query)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference SQL over the shop tables, used by the tests to check the Spark jobs.
+
+PREMIUM_CUSTOMERS_IN_CITY_SQL = """
+SELECT customer_id, email, loyalty_tier FROM shop_customers
+WHERE address.city = 'Eldmark' AND loyalty_tier IN ('gold', 'platinum')
+"""
+
+PRODUCTS_WITH_TAG_SQL = "SELECT sku, name FROM products WHERE list_contains(tags, 'streaming')"
+
+PRODUCT_POINT_LOOKUP_SQL = """
+SELECT sku, inventory.in_stock AS in_stock, tags FROM products WHERE sku = 'SKU-00-000001'
+"""
+
+_ORDER_LINES_CTE = """
+WITH exploded AS (
+  SELECT order_id, customer_id, status, ordered_at,
+    generate_subscripts(items, 1) AS line_no, unnest(items) AS item
+  FROM shop_orders
+), lines AS (
+  SELECT order_id, CAST(line_no AS INTEGER) AS line_no, customer_id, status, ordered_at,
+    item.sku AS sku, item.category AS category, item.quantity AS quantity,
+    item.unit_price_eur AS unit_price_eur,
+    CAST(item.quantity AS BIGINT) * CAST(item.unit_price_eur AS BIGINT) AS line_amount_eur
+  FROM exploded
+)"""
+
+ORDER_LINES_SQL = _ORDER_LINES_CTE + "\nSELECT * FROM lines\n"
+
+CATEGORY_REVENUE_SQL = (
+    _ORDER_LINES_CTE
+    + """, grouped AS (
+  SELECT category, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+    CAST(coalesce(sum(line_amount_eur), 0) AS BIGINT) AS revenue_eur
+  FROM lines GROUP BY category
+)
+SELECT category, units, revenue_eur,
+  CAST(row_number() OVER (ORDER BY revenue_eur DESC, category ASC NULLS LAST) AS INTEGER) AS rank
+FROM grouped
+"""
+)
+
+CUSTOMER_REVENUE_SQL = """
+SELECT customer_id, CAST(coalesce(sum(totals.grand_total_eur), 0) AS BIGINT) AS total_eur, count(*) AS orders_count
+FROM shop_orders GROUP BY customer_id
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH revenue AS ({CUSTOMER_REVENUE_SQL}), joined AS (
+  SELECT r.customer_id, c.name.first || ' ' || c.name.last AS full_name, c.email, r.total_eur, r.orders_count
+  FROM revenue r JOIN shop_customers c ON r.customer_id = c.customer_id
+)
+SELECT *, CAST(row_number() OVER (ORDER BY total_eur DESC, customer_id) AS INTEGER) AS rank FROM joined
+"""
+
+OPEN_ORDERS_SQL = """
+WITH joined AS (
+  SELECT o.order_id, o.customer_id, o.status, o.totals.grand_total_eur AS grand_total_eur, c.email
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.status IN ('paid', 'packed', 'shipped')
+)
+SELECT *, CAST(row_number() OVER (ORDER BY grand_total_eur DESC NULLS LAST, order_id) AS INTEGER) AS rank
+FROM joined
+"""
+
+CUSTOMER_ORDER_LOOKUP_SQL = """
+SELECT c.customer_id,
+  coalesce(list({'order_id': o.order_id, 'status': o.status, 'grand_total_eur': o.totals.grand_total_eur}
+                ORDER BY o.order_id) FILTER (WHERE o.order_id IS NOT NULL), []) AS orders
+FROM shop_customers c LEFT JOIN shop_orders o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id
+"""
+
+COLLECTION_COUNTS_SQL = """
+SELECT 'shop_customers' AS collection, count(*) AS row_count,
+  count(*) FILTER (WHERE loyalty_tier = 'gold') AS filtered_count FROM shop_customers
+UNION ALL SELECT 'products', count(*), count(*) FILTER (WHERE active) FROM products
+UNION ALL SELECT 'shop_orders', count(*), count(*) FILTER (WHERE status = 'paid') FROM shop_orders
+UNION ALL SELECT 'cart_sessions', count(*), count(*) FILTER (WHERE customer_id IS NOT NULL) FROM cart_sessions
+"""
+
+ORDER_STATUS_APPLY_SQL = """
+WITH valid AS (
+  SELECT c.* FROM order_status_changes c
+  WHERE c.new_status IN ('created', 'paid', 'packed', 'shipped', 'delivered', 'cancelled')
+    AND c.order_id IN (SELECT order_id FROM shop_orders)
+), pushed AS (
+  SELECT order_id, list({'status': new_status, 'at': "at", 'note': note} ORDER BY "at", change_id) AS entries
+  FROM valid GROUP BY order_id
+)
+SELECT o.order_id,
+  CASE WHEN p.entries IS NULL THEN o.status ELSE p.entries[-1].status END AS status,
+  CASE WHEN p.entries IS NULL THEN o.status_history
+       ELSE list_concat(coalesce(o.status_history, []), p.entries) END AS status_history
+FROM shop_orders o LEFT JOIN pushed p USING (order_id)
+"""
+
+CART_UPSERT_APPLY_SQL = """
+WITH last AS (
+  SELECT session_id, customer_id, items, last_seen_at, expires_at FROM cart_upserts
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY last_seen_at DESC, upsert_id DESC) = 1
+)
+SELECT session_id, customer_id, items, last_seen_at, expires_at FROM cart_sessions
+WHERE session_id NOT IN (SELECT session_id FROM last)
+UNION ALL SELECT * FROM last
+"""
+
+CHANGE_MATCH_COUNTS_SQL = """
+SELECT 'product_updates' AS change_set, count(*) AS matched_count, CAST(0 AS BIGINT) AS upserted_count
+FROM product_updates WHERE sku IN (SELECT sku FROM products)
+UNION ALL
+SELECT 'order_status_changes', count(*), 0 FROM order_status_changes WHERE order_id IN (SELECT order_id FROM shop_orders)
+UNION ALL
+SELECT 'cart_upserts',
+  CAST(coalesce(sum(CASE WHEN known THEN n ELSE n - 1 END), 0) AS BIGINT),
+  count(*) FILTER (WHERE NOT known)
+FROM (
+  SELECT session_id, count(*) AS n, session_id IN (SELECT session_id FROM cart_sessions) AS known
+  FROM cart_upserts GROUP BY session_id
+)
+"""
+
+EXPIRE_CARTS_SQL = """
+SELECT session_id, expires_at FROM cart_sessions
+WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2026-02-15 00:00:00+00'
+"""
+
+
+def _violations_sql(rules: DocumentRules) -> str:
+    """A DuckDB list expression with the sorted, distinct violations of one document."""
+    items = []
+
+    def flag(cond: str, msg: str) -> None:
+        items.append(f"CASE WHEN coalesce({cond}, false) THEN '{msg}' END")
+
+    for path in rules.required:
+        flag(f"{path} IS NULL", f"required:{path}")
+    for path, allowed in rules.enums.items():
+        values = ", ".join(f"'{v}'" for v in allowed)
+        flag(f"{path} IS NOT NULL AND {path} NOT IN ({values})", f"enum:{path}")
+    for path, low in rules.minimums.items():
+        flag(f"{path} IS NOT NULL AND {path} < {low}", f"minimum:{path}")
+    for path, n in rules.min_items.items():
+        flag(f"{path} IS NOT NULL AND len({path}) < {n}", f"minItems:{path}")
+    for array, fields in rules.element_required.items():
+        for name in fields:
+            flag(f"len(list_filter({array}, lambda x: x.{name} IS NULL)) > 0", f"required:{array}.{name}")
+    for array, lows in rules.element_minimums.items():
+        for name, low in lows.items():
+            flag(f"len(list_filter({array}, lambda x: x.{name} IS NOT NULL AND x.{name} < {low})) > 0", f"minimum:{array}.{name}")
+    listed = "[" + ", ".join(items) + "]"
+    return f"list_sort(list_distinct(list_filter({listed}, lambda v: v IS NOT NULL)))"
+
+
+def _validate_sql(table: str, id_col: str, rules: DocumentRules) -> str:
+    return f"""
+SELECT {id_col}, len(violations) = 0 AS valid, violations
+FROM (SELECT {id_col}, {_violations_sql(rules)} AS violations FROM {table})
+"""
+
+
+VALIDATE_CUSTOMERS_SQL = _validate_sql(CUSTOMERS, "customer_id", CUSTOMER_RULES)
+VALIDATE_PRODUCTS_SQL = _validate_sql(PRODUCTS, "sku", PRODUCT_RULES)
+VALIDATE_ORDERS_SQL = _validate_sql(ORDERS, "order_id", ORDER_RULES)
+
+
+def _unique_sql(table: str, column: str, id_col: str) -> str:
+    return f"""
+SELECT '{table}' AS collection, '{column}' AS "constraint", CAST({id_col} AS VARCHAR) AS row_id,
+  CAST({column} AS VARCHAR) AS value
+FROM {table} WHERE {column} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {column} ORDER BY {id_col}) > 1"""
+
+
+ENFORCE_UNIQUE_KEYS_SQL = "\nUNION ALL".join(
+    _unique_sql(name, column, id_col)
+    for name, (id_col, _, unique_cols) in COLLECTIONS.items()
+    for column in unique_cols
+)
+
+
+def _loaded_count_sql(table: str) -> str:
+    id_col, rules, unique_cols = COLLECTIONS[table]
+    firsts = " AND ".join(
+        f"({c} IS NULL OR row_number() OVER (PARTITION BY {c} ORDER BY {id_col}) = 1)" for c in unique_cols
+    )
+    return f"""
+SELECT '{table}' AS collection, (SELECT count(*) FROM {table}) AS input_rows, count(*) AS loaded_rows,
+  (SELECT count(*) FROM {table}) - count(*) AS rejected_rows
+FROM (
+  SELECT *, {firsts} AS kept
+  FROM (SELECT *, {_violations_sql(rules)} AS violations FROM {table}) WHERE len(violations) = 0
+) WHERE kept"""
+
+
+SHOP_DOCUMENTS_LOAD_SQL = "\nUNION ALL".join(_loaded_count_sql(name) for name in COLLECTIONS)
+
+_TOKENS_SQL = "list_transform(regexp_extract_all({0}, '[\\pL\\pN]+'), lambda t: lower(t))"
+
+PRODUCT_TEXT_POSTINGS_SQL = f"""
+WITH fields AS (
+  SELECT sku, 'name' AS field, {_TOKENS_SQL.format('name')} AS toks FROM products
+  UNION ALL SELECT sku, 'description', {_TOKENS_SQL.format('description')} FROM products
+  UNION ALL SELECT sku, 'tags', {_TOKENS_SQL.format("array_to_string(tags, ' ')")} FROM products
+), words AS (
+  SELECT sku, field, CAST(len(toks) AS BIGINT) AS field_tokens, unnest(toks) AS term FROM fields
+)
+SELECT sku, field, term, count(*) AS term_count, field_tokens FROM words GROUP BY sku, field, term, field_tokens
+"""
+
+PRODUCT_TEXT_SEARCH_SQL = f"""
+WITH postings AS ({PRODUCT_TEXT_POSTINGS_SQL}), scored AS (
+  SELECT sku, sum(term_count / field_tokens) AS score FROM postings
+  WHERE term IN ('wireless', 'camera') GROUP BY sku
+)
+SELECT s.sku, p.name, s.score, CAST(row_number() OVER (ORDER BY s.score DESC, s.sku) AS INTEGER) AS rank
+FROM scored s JOIN products p USING (sku)
+"""
