@@ -330,3 +330,142 @@ def age_group_stats_slice(
     placed = with_row_number(means, [F.col("altersgruppe").asc()], name="position", start=0)
     kept = placed.where(F.col("altersgruppe").between(F.lit(first), F.lit(last)))
     return kept.select("altersgruppe", "position", "groesse_cm_mean", "gewicht_kg_mean")
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference SQL over the patients table (default parameters), used by the tests.
+
+_DERIVED_CTE = """
+WITH d AS (
+  SELECT *, CAST(2026 - year(geburtsdatum) AS INTEGER) AS alter_jahre,
+    CASE WHEN bmi < 18.5 THEN 'Untergewicht' WHEN bmi < 25 THEN 'Normalgewicht'
+         WHEN bmi < 30 THEN 'Übergewicht' ELSE 'Adipositas' END AS bmi_klasse,
+    CASE WHEN 2026 - year(geburtsdatum) < 18 THEN 'Kind' WHEN 2026 - year(geburtsdatum) < 65 THEN 'Erwachsen'
+         ELSE 'Senior' END AS altersgruppe,
+    CAST(row_number() OVER (ORDER BY row_id) - 1 AS BIGINT) AS label
+  FROM patients
+)"""
+
+DERIVED_COLUMNS_SQL = _DERIVED_CTE + "\nSELECT row_id, patienten_id, alter_jahre, bmi_klasse, altersgruppe FROM d\n"
+
+HEAD_SQL = "SELECT row_id, patienten_id, vorname, nachname, geburtsdatum FROM patients ORDER BY row_id LIMIT 5"
+
+TAIL_SQL = "SELECT row_id, patienten_id, vorname, nachname, geburtsdatum FROM patients ORDER BY row_id DESC LIMIT 10"
+
+_SLICE_COLUMNS = "row_id, hausarzt, groesse_cm, gewicht_kg, raucher, allergien, letzes_ekg, bmi, familienstand"
+
+LABEL_SLICE_SQL = _DERIVED_CTE + f"\nSELECT {_SLICE_COLUMNS} FROM d WHERE label BETWEEN 100 AND 200\n"
+
+POSITION_SLICE_SQL = _DERIVED_CTE + f"\nSELECT {_SLICE_COLUMNS} FROM d WHERE label >= 100 AND label < 200\n"
+
+MASKED_SELECTION_SQL = _DERIVED_CTE + "\nSELECT row_id, allergien, groesse_cm FROM d WHERE label IN (5, 10) AND alter_jahre > 25\n"
+
+CELL_LOOKUP_SQL = _DERIVED_CTE + "\nSELECT row_id, groesse_cm AS value FROM d WHERE label = 5\n"
+
+CELL_UPDATE_SQL = (
+    _DERIVED_CTE + "\nSELECT row_id, CASE WHEN label = 5 THEN 166 ELSE groesse_cm END AS groesse_cm FROM d\n"
+)
+
+# Columns of the register in table order with their SQL type names (row id not counted).
+PATIENT_COLUMN_TYPES = (
+    ("patienten_id", "string"),
+    ("versichertennummer", "string"),
+    ("vorname", "string"),
+    ("nachname", "string"),
+    ("geburtsdatum", "date"),
+    ("geschlecht", "string"),
+    ("adresse", "string"),
+    ("telefon", "string"),
+    ("email", "string"),
+    ("blutgruppe", "string"),
+    ("letzer_besuch", "date"),
+    ("hausarzt", "string"),
+    ("groesse_cm", "int"),
+    ("gewicht_kg", "int"),
+    ("raucher", "boolean"),
+    ("allergien", "string"),
+    ("letzes_ekg", "date"),
+    ("bmi", "double"),
+    ("familienstand", "string"),
+    ("beruf", "string"),
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT {i} AS position, '{name}' AS column_name, '{kind}' AS data_type, count({name}) AS non_null_count, "
+    f"count(*) AS rows FROM patients"
+    for i, (name, kind) in enumerate(PATIENT_COLUMN_TYPES)
+)
+
+SNAPSHOT_SQL = _DERIVED_CTE + "\nSELECT * EXCLUDE (bmi_klasse, label) FROM d\n"
+
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+ADDRESS_CLEANUP_SQL = rf"""
+SELECT row_id, replace(adresse, chr(10), ', ') AS adresse_einzeilig,
+  regexp_replace(vorname, '^{_WS}+|{_WS}+$', '', 'g') || ' ' || regexp_replace(nachname, '^{_WS}+|{_WS}+$', '', 'g') AS name,
+  upper(versichertennummer) AS versichertennummer
+FROM patients
+"""
+
+_COHORT_COLUMNS = "row_id, vorname, nachname, geburtsdatum, alter_jahre, geschlecht, raucher, bmi"
+
+NORMAL_WEIGHT_SQL = (
+    _DERIVED_CTE
+    + f"""
+SELECT {_COHORT_COLUMNS}, CAST(row_number() OVER (ORDER BY alter_jahre DESC, row_id) AS INTEGER) AS rank
+FROM d WHERE bmi_klasse = 'Normalgewicht'
+"""
+)
+
+COHORTS_SQL = (
+    _DERIVED_CTE
+    + f"""
+SELECT {_COHORT_COLUMNS}, CAST(row_number() OVER (ORDER BY alter_jahre DESC, row_id) AS INTEGER) AS rank
+FROM d WHERE bmi_klasse = 'Normalgewicht' AND altersgruppe = 'Erwachsen'
+"""
+)
+
+CHILDREN_BY_BLOOD_TYPE_SQL = (
+    _DERIVED_CTE
+    + "\nSELECT row_id, vorname, nachname, alter_jahre, blutgruppe FROM d WHERE blutgruppe IN ('0+', 'AB+') AND altersgruppe = 'Kind'\n"
+)
+
+FILTER_COMPOUND_SQL = (
+    _DERIVED_CTE
+    + """
+SELECT row_id, vorname, nachname, geburtsdatum, alter_jahre, geschlecht, raucher FROM d
+WHERE alter_jahre >= 18 AND alter_jahre < 30 AND geschlecht = 'weiblich' AND NOT raucher
+"""
+)
+
+FILTER_EXPRESSION_SQL = "SELECT row_id, vorname, nachname, geschlecht, bmi FROM patients WHERE geschlecht = 'männlich' AND bmi > 30"
+
+GROUP_STATS_SQL = "SELECT geschlecht, raucher, " + ", ".join(
+    f"avg({c}) AS {c}_mean, stddev_samp({c}) AS {c}_std, min({c}) AS {c}_min, max({c}) AS {c}_max"
+    for c in STAT_COLUMNS
+) + " FROM patients WHERE geschlecht IS NOT NULL AND raucher IS NOT NULL GROUP BY geschlecht, raucher"
+
+GROUP_COLUMN_AGGS_SQL = """
+SELECT geschlecht, raucher, avg(groesse_cm) AS groesse_cm_mean, avg(gewicht_kg) AS gewicht_kg_mean, max(bmi) AS bmi_max
+FROM patients WHERE geschlecht IS NOT NULL AND raucher IS NOT NULL GROUP BY geschlecht, raucher
+"""
+
+AGE_GROUP_HAVING_SQL = (
+    _DERIVED_CTE
+    + """
+SELECT altersgruppe, avg(groesse_cm) AS groesse_cm_mean, avg(gewicht_kg) AS gewicht_kg_mean
+FROM d GROUP BY altersgruppe HAVING avg(gewicht_kg) > 85.1
+"""
+)
+
+AGE_GROUP_STATS_SLICE_SQL = (
+    _DERIVED_CTE
+    + """, g AS (
+  SELECT altersgruppe, avg(groesse_cm) AS groesse_cm_mean, avg(gewicht_kg) AS gewicht_kg_mean FROM d GROUP BY 1
+), placed AS (
+  SELECT altersgruppe, CAST(row_number() OVER (ORDER BY altersgruppe COLLATE C) - 1 AS INTEGER) AS position,
+    groesse_cm_mean, gewicht_kg_mean FROM g
+)
+SELECT * FROM placed WHERE altersgruppe COLLATE C BETWEEN 'Erwachsen' AND 'Kind'
+"""
+)

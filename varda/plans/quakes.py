@@ -16,12 +16,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varda.functions.dates import local_datetime_text
-from varda.operators.dedup import keep_last
 from varda.session import run_directory
 from varda.sinks.warehouse import Warehouse
 from varda.sources.tables import read_table
@@ -199,8 +198,15 @@ def run_quake_marts(feed: DataFrame, warehouse: Warehouse, start=None, end=None)
 
 
 def latest_event_versions(feed: DataFrame) -> DataFrame:
-    """One row per event id: greatest ``updated``, then greatest ``load_date``."""
-    return keep_last(conform_feed(feed), ["id"], ["updated", "load_date"]).select(
+    """One row per event id: greatest ``updated``, then greatest ``load_date``.
+
+    Remaining ties (rows that differ but share both) are broken by the other columns
+    in feed order, non-null and larger values first, so every run keeps the same row.
+    """
+    tiebreak = [F.col(n).desc_nulls_last() for n, _ in FEED_FIELDS if n not in ("id", "updated")]
+    window = Window.partitionBy("id").orderBy(F.col("updated").desc(), F.col("load_date").desc(), *tiebreak)
+    latest = conform_feed(feed).withColumn("_pick", F.row_number().over(window)).where("_pick = 1").drop("_pick")
+    return latest.select(
         "id", *[n for n, _ in FEED_FIELDS if n != "id"], "load_date"
     )
 
@@ -297,5 +303,7 @@ FROM quake_feed GROUP BY 1
 
 LATEST_EVENTS_SQL = f"""
 SELECT id, {", ".join(f'"{n}"' for n, _ in FEED_FIELDS if n != "id")}, load_date FROM quake_feed
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC, load_date DESC) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY id ORDER BY updated DESC, load_date DESC,
+  {", ".join(f'"{n}" DESC NULLS LAST' for n, _ in FEED_FIELDS if n not in ("id", "updated"))}) = 1
 """

@@ -204,3 +204,41 @@ def weather_stream_convert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weather_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_quarantine(spark, _run_over_table(spark, base_dir))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Reference SQL over weather_messages (batch form of the stream), used by the tests.
+
+_CLASSIFIED_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key, value FROM weather_messages
+), typed AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value) END AS body_type,
+    CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value, '$.current') END AS current_type,
+    CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value, '$.current.temperature_2m') END AS temp_type
+  FROM m
+), c AS (
+  SELECT *, CASE
+      WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
+      WHEN current_type IS DISTINCT FROM 'OBJECT' THEN 'missing_current'
+      WHEN temp_type IS NULL OR temp_type = 'NULL' THEN 'missing_temperature'
+      WHEN temp_type NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'bad_temperature_type'
+    END AS reason
+  FROM typed
+)"""
+
+CONVERTED_SQL = (
+    _CLASSIFIED_SQL
+    + """, good AS (
+  SELECT "partition", "offset", key, CAST(json_extract(value, '$.current.temperature_2m') AS DOUBLE) AS celsius
+  FROM c WHERE reason IS NULL
+)
+SELECT "partition", "offset", key, celsius, round(celsius * 9 / 5 + 32, 2) AS fahrenheit,
+  round(celsius + 273.15, 2) AS kelvin
+FROM good
+"""
+)
+
+QUARANTINED_SQL = _CLASSIFIED_SQL + """
+SELECT "partition", "offset", key, value, reason FROM c WHERE reason IS NOT NULL
+"""
