@@ -98,9 +98,14 @@ _EXACT = T.DecimalType(38, 12)
 def parse_lines(lines: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
     """Check required columns, then tidy and type every field; junk becomes null."""
     require_columns(lines, [*REQUIRED_COLUMNS, *order])
+    return parse_fields(lines.withColumn("reading_id", strip_unicode("reading_id")), order)
+
+
+def parse_fields(lines: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
+    """Type every field of lines whose reading id is already stripped."""
     return lines.select(
         *order,
-        strip_unicode("reading_id").alias("reading_id"),
+        "reading_id",
         strip_unicode("sensor_id").alias("sensor_id"),
         strip_unicode("site").alias("site"),
         parse_finite_number("temperature_c").alias("temperature_c"),
@@ -116,9 +121,16 @@ def is_valid_reading() -> Column:
     return present & (F.col("reading_id") != "") & (F.col("sensor_id") != "")
 
 
-def _with_id(parsed: DataFrame) -> DataFrame:
-    # Lines without an id can never survive cleaning and never shadow another id.
-    return parsed.where(F.col("reading_id").isNotNull() & (F.col("reading_id") != ""))
+def keyed_lines(lines: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
+    """Lines with a stripped, non-empty reading id, hash-partitioned by it.
+
+    Lines without an id can never survive cleaning and never shadow another id. The
+    other fields are parsed after this exchange, so parsing runs in parallel over the
+    shuffle partitions, and the exchange also serves the deduplication by reading id.
+    """
+    require_columns(lines, [*REQUIRED_COLUMNS, *order])
+    keyed = lines.withColumn("reading_id", strip_unicode("reading_id"))
+    return keyed.where(F.col("reading_id").isNotNull() & (F.col("reading_id") != "")).repartition("reading_id")
 
 
 def clean_readings(lines: DataFrame, batch: Sequence[str] = (), order: Sequence[str] = INPUT_ORDER) -> DataFrame:
@@ -127,15 +139,14 @@ def clean_readings(lines: DataFrame, batch: Sequence[str] = (), order: Sequence[
     Deduplication comes first, so an invalid last copy also removes a valid earlier one.
     With ``batch`` columns, each batch (for example each file) is cleaned on its own.
     """
-    parsed = _with_id(parse_lines(lines, order))
+    parsed = parse_fields(keyed_lines(lines, order), order)
     last = keep_last(parsed, [*batch, "reading_id"], order)
     return last.where(is_valid_reading())
 
 
 def clean_per_file(lines: DataFrame) -> DataFrame:
-    """Each drop file cleaned alone; co-partitioned by reading id for the later merge."""
-    parsed = _with_id(parse_lines(lines)).repartition("reading_id")
-    return keep_last(parsed, ["file_name", "reading_id"], ["line_no"]).where(is_valid_reading())
+    """Each drop file cleaned alone; partitioned by reading id for the later merge."""
+    return clean_readings(lines, batch=["file_name"], order=INPUT_ORDER)
 
 
 def latest_readings(per_file: DataFrame) -> DataFrame:
