@@ -71,16 +71,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 def converted(classified: DataFrame, fail_on_bad: bool = False) -> DataFrame:
     """Good messages with the three temperatures and the published JSON value."""
-    rows = classified
     if fail_on_bad:
-        rows = rows.withColumn(
+        # No filter here: every row must pass the check, so a bad one stops the job.
+        good = classified.withColumn(
             "celsius",
             F.when(
                 F.col("reason").isNotNull(),
                 F.raise_error(F.concat(F.lit("bad weather message: "), F.col("reason"))),
             ).otherwise(F.col("celsius")),
         )
-    good = rows.where(F.col("reason").isNull())
+    else:
+        good = classified.where(F.col("reason").isNull())
     c = F.col("celsius")
     return good.select(
         "partition",
