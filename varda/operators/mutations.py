@@ -24,14 +24,6 @@ from pyspark.sql import types as T
 
 from varda.operators.dedup import keep_last
 
-_DECISION_SCHEMA = T.StructType(
-    [
-        T.StructField("change_id", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-    ]
-)
-
-
 def accept_stock_changes(
     changes: DataFrame,
     key: str,
@@ -40,41 +32,34 @@ def accept_stock_changes(
     delta: str,
     start: str,
 ) -> DataFrame:
-    """(change_id, accepted) for changes applied in ``order`` to a counter per ``key``.
+    """``changes`` plus ``accepted``, for changes applied in ``order`` to a counter per ``key``.
 
     ``start`` is the counter before the first change (null counts as 0); a null delta
     changes nothing. A change is rejected when the counter after it would be negative.
+    Every input column passes through, so no join is needed to re-attach the changes.
     """
+    out_schema = T.StructType([*changes.schema.fields, T.StructField("accepted", T.BooleanType())])
+
     # Defined here so it is shipped to Python workers by value.
     def walk_counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Decide each change of each key in order; rows of one key are contiguous."""
-        key = object()
+        current = object()
         counter = 0
         for batch in batches:
-            keys = batch["key"].tolist()
-            starts = batch["start"].tolist()
-            deltas = batch["delta"].tolist()
             accepted = []
-            for k, start, delta in zip(keys, starts, deltas):
-                if k != key:
-                    key = k
-                    counter = 0 if pd.isna(start) else int(start)
-                proposed = counter + (0 if pd.isna(delta) else int(delta))
+            for k, first, step in zip(batch[key].tolist(), batch[start].tolist(), batch[delta].tolist()):
+                if k != current:
+                    current = k
+                    counter = 0 if pd.isna(first) else int(first)
+                proposed = counter + (0 if pd.isna(step) else int(step))
                 ok = proposed >= 0
                 if ok:
                     counter = proposed
                 accepted.append(ok)
-            yield pd.DataFrame({"change_id": batch["change_id"].astype("int64"), "accepted": accepted})
+            yield batch.assign(accepted=accepted)
 
-    narrow = changes.select(
-        F.col(key).alias("key"),
-        F.col(change_id).cast("long").alias("change_id"),
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.col(delta).cast("long").alias("delta"),
-        F.col(start).cast("long").alias("start"),
-    )
-    ordered = narrow.repartition("key").sortWithinPartitions("key", *[f"_o{i}" for i in range(len(order))], "change_id")
-    return ordered.mapInPandas(walk_counters, _DECISION_SCHEMA)
+    ordered = changes.repartition(key).sortWithinPartitions(key, *order, change_id)
+    return ordered.mapInPandas(walk_counters, out_schema)
 
 
 def add_to_set_in_order(

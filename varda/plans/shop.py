@@ -20,7 +20,7 @@ from varda.operators.ranking import with_row_number
 from varda.operators.search import postings, search
 from varda.operators.uniqueness import unique_rejections
 from varda.operators.validation import DocumentRules, validate, violations
-from varda.session import run_directory
+from varda.session import materialize, run_directory
 from varda.sinks.warehouse import Warehouse
 from varda.sources.tables import read_table
 
@@ -226,11 +226,14 @@ def apply_product_changes(products: DataFrame, updates: DataFrame) -> tuple[Data
     if the stock would go below zero, the whole change is rejected.
     """
     stock = products.select("sku", F.col("inventory.in_stock").alias("start_stock"))
-    known = updates.join(stock, "sku")
-    decisions = accept_stock_changes(
-        known, key="sku", change_id="update_id", order=["requested_at"], delta="stock_delta", start="start_stock"
-    ).withColumnRenamed("change_id", "update_id")
-    decided = known.join(decisions, "update_id")
+    known = updates.join(stock, "sku").select(
+        "update_id", "sku", "stock_delta", "set_last_purchase_at", "add_tag", "requested_at", "start_stock"
+    )
+    decided = materialize(
+        accept_stock_changes(
+            known, key="sku", change_id="update_id", order=["requested_at"], delta="stock_delta", start="start_stock"
+        )
+    )
     accepted = decided.where("accepted")
     rejected = decided.where(~F.col("accepted")).select(
         "update_id", "sku", "stock_delta", "set_last_purchase_at", "add_tag", "requested_at",

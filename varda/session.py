@@ -58,3 +58,9 @@ def _ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
 def run_directory(spark: SparkSession, label: str) -> str:
     """A fresh folder under the storage root for one run of one job."""
     return f"{storage_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` eagerly to the shared folder, so later uses do not recompute it."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
