@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import tempfile
 from decimal import Decimal
 
@@ -207,3 +209,24 @@ def test_upsert_moves_a_reading_to_another_day_without_leaving_a_copy(spark):
     sensors.run_sensor_load(second, wh)
     facts = tables.read(tables.FACT).collect()
     assert len(facts) == 1 and facts[0]["recorded_at"].day == 13
+
+
+def test_incremental_load_rewrites_only_touched_days(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark, root)
+    first = lines(
+        spark,
+        [row("f1.csv", 2, "R1", ts="2026-02-12T09:00:00Z"), row("f1.csv", 3, "R2", ts="2026-02-13T09:00:00Z")],
+    )
+    tables = sensors.run_sensor_load(first, wh)
+    fact_dir = wh.path(sensors.NAMESPACE, tables.FACT[0])
+
+    def files(day):
+        return sorted(glob.glob(os.path.join(fact_dir, f"reading_date={day}", "*.parquet")))
+
+    day12 = files("2026-02-12")
+    second = lines(spark, [row("f2.csv", 2, "R3", t="30.0", ts="2026-02-13T10:00:00Z")])
+    sensors.run_sensor_load(second, wh)
+    assert files("2026-02-12") == day12
+    got = {r["reading_id"] for r in tables.read(tables.FACT).collect()}
+    assert got == {"R1", "R2", "R3"}

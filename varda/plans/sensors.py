@@ -52,6 +52,8 @@ FACT_SCHEMA = T.StructType(
         T.StructField("recorded_at", T.TimestampType()),
     ]
 )
+# The stored fact table also carries its partition column, the UTC day of recorded_at.
+FACT_STORED_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("reading_date", T.DateType())])
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("reading_date", T.DateType()),
@@ -267,15 +269,21 @@ class SensorWarehouse:
         self.wh = warehouse
 
     def create_tables(self) -> None:
-        for name, schema in (self.FACT, self.DAILY, self.AUDIT, self.MART, self.BATCHES):
+        self.wh.create_if_absent(NAMESPACE, self.FACT[0], FACT_STORED_SCHEMA, ["reading_date"])
+        for name, schema in (self.DAILY, self.AUDIT, self.MART, self.BATCHES):
             self.wh.create_if_absent(NAMESPACE, name, schema)
 
     def read(self, table: tuple[str, T.StructType]) -> DataFrame:
+        if table is self.FACT:
+            return self.wh.read(NAMESPACE, table[0], FACT_STORED_SCHEMA).select(*FACT_SCHEMA.fieldNames())
         return self.wh.read(NAMESPACE, table[0], table[1])
 
     def load_facts(self, per_file: DataFrame) -> None:
+        """Upsert by reading id into the fact table, partitioned by UTC reading day."""
         facts = to_fact_rows(latest_readings(per_file))
-        self.wh.upsert(NAMESPACE, self.FACT[0], FACT_SCHEMA, facts, ["reading_id"])
+        self.wh.upsert_partitioned(
+            NAMESPACE, self.FACT[0], FACT_SCHEMA, facts, ["reading_id"], "reading_date", utc_day("recorded_at")
+        )
 
     def load_daily_stats(self, per_file: DataFrame) -> None:
         self.wh.upsert(NAMESPACE, self.DAILY[0], DAILY_SCHEMA, latest_daily_stats(per_file), ["reading_date"])

@@ -3,8 +3,9 @@
 Every table has a declared schema and is always read with it, so an empty table reads
 back with the right columns. Parquet files cannot be updated in place, so a keyed upsert
 computes the new table, stages it under the run's folder and then overwrites the table
-from the staged copy; day-partitioned tables are replaced partition by partition with
-Spark's dynamic partition overwrite, which leaves partitions without new rows untouched.
+from the staged copy. Partitioned tables are replaced partition by partition with
+Spark's dynamic partition overwrite, which leaves partitions without new rows untouched;
+a keyed upsert into a partitioned table rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 
 class Warehouse:
@@ -116,6 +117,43 @@ class Warehouse:
         merged = upsert_frames(target, incoming, keys)
         self.overwrite(namespace, table, merged, partition_by)
 
+    def upsert_partitioned(
+        self,
+        namespace: str,
+        table: str,
+        schema: StructType,
+        source: DataFrame,
+        keys: Sequence[str],
+        partition_col: str,
+        partition_value: Column,
+    ) -> None:
+        """Keyed upsert into a table partitioned by a value derived from each row.
+
+        Only touched partitions are rewritten: those the incoming rows fall into and
+        those holding the old versions of incoming keys (a changed row may move to
+        another partition). If a touched partition would end up empty, the whole table
+        is rewritten instead, because a dynamic overwrite cannot remove a partition.
+        ``source`` must hold at most one row per key.
+        """
+        kind = source.select(partition_value.alias("_p")).schema["_p"].dataType
+        stored = StructType([*schema.fields, StructField(partition_col, kind)])
+        self.create_if_absent(namespace, table, stored, [partition_col])
+        target = self.read(namespace, table, stored)
+        incoming = self.stage(
+            source.select(*schema.fieldNames()).withColumn(partition_col, partition_value), f"{table}_incoming"
+        )
+        incoming_keys = incoming.select(*keys)
+        old_versions = target.join(incoming_keys, list(keys), "left_semi")
+        touched = incoming.select(partition_col).union(old_versions.select(partition_col)).distinct()
+        kept = target.join(touched, partition_col, "left_semi").join(incoming_keys, list(keys), "left_anti")
+        rewritten = self.stage(kept.unionByName(incoming), f"{table}_partitions")
+        emptied = touched.join(rewritten.select(partition_col).distinct(), partition_col, "left_anti")
+        if emptied.limit(1).count() > 0:
+            merged = target.join(incoming_keys, list(keys), "left_anti").unionByName(incoming)
+            self.overwrite(namespace, table, merged, [partition_col])
+        else:
+            self.replace_partitions(namespace, table, rewritten, [partition_col])
+
 
 def upsert_frames(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is absent from source, plus every source row."""
