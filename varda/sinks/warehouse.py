@@ -58,7 +58,7 @@ class Warehouse:
         return frame.select(*schema.fieldNames())
 
     def append(self, namespace: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.mode("append")
+        writer = _by_partition(rows, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))
@@ -68,7 +68,8 @@ class Warehouse:
     ) -> None:
         """Overwrite exactly the partitions present in ``rows``; others keep their files."""
         (
-            rows.write.mode("overwrite")
+            _by_partition(rows, partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(namespace, table))
@@ -87,7 +88,7 @@ class Warehouse:
         the lineage to the old files, and then copied over the table.
         """
         staged = self.stage(rows, f"{namespace}.{table}")
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _by_partition(staged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))
@@ -155,6 +156,16 @@ class Warehouse:
             self.replace_partitions(namespace, table, rewritten, [partition_col])
 
 
+def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint hash-partitions by the partition columns, so each output partition
+    is written by few tasks into few files, while adaptive execution splits a partition
+    that is too large and merges small ones.
+    """
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def upsert_frames(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is absent from source, plus every source row."""
     kept = target.join(source.select(*keys), list(keys), "left_anti")
