@@ -70,6 +70,15 @@ ODS_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in ODS_TEXT_COLUMNS]
     + [T.StructField("load_seq", T.LongType()), T.StructField("load_date", T.DateType())]
 )
+# One row per load into the text table: its number, mode and time.
+LOAD_LOG = "earthquake_loads"
+LOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("load_seq", T.LongType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
 COUNT_MART_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("count", T.LongType())])
 AVG_MART_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("avg", T.DoubleType())])
 STAGE_SCHEMA = T.StructType([*COUNT_MART_SCHEMA.fields, T.StructField("avg", T.DoubleType())])
@@ -128,8 +137,9 @@ def to_ods_rows(raw: DataFrame, tz: str = EVENT_TZ) -> DataFrame:
 
 
 def _next_load_seq(warehouse: Warehouse) -> int:
-    ods = warehouse.read(ODS_NS, ODS_TABLE, ODS_SCHEMA)
-    latest = ods.agg(F.max("load_seq")).first()[0]
+    """One more than the last recorded load; read from the small load log, not the table."""
+    warehouse.create_if_absent(ODS_NS, LOAD_LOG, LOAD_LOG_SCHEMA)
+    latest = warehouse.read(ODS_NS, LOAD_LOG, LOAD_LOG_SCHEMA).agg(F.max("load_seq")).first()[0]
     return (latest or 0) + 1
 
 
@@ -149,6 +159,10 @@ def load_ods(raw_days: DataFrame, warehouse: Warehouse, mode: str = "replace", t
         warehouse.replace_partitions(ODS_NS, ODS_TABLE, rows, ["load_date"])
     else:
         warehouse.append(ODS_NS, ODS_TABLE, rows, ["load_date"])
+    entry = warehouse.spark.range(1).select(
+        F.lit(seq).cast("long").alias("load_seq"), F.lit(mode).alias("mode"), F.current_timestamp().alias("loaded_at")
+    )
+    warehouse.append(ODS_NS, LOAD_LOG, entry)
     return seq
 
 
