@@ -1,0 +1,58 @@
+"""CSV drop files and JSON documents as inputs, and callers' own pandas functions."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from varda.functions.udf import apply_aggregate, apply_scalar
+from varda.plans import sensors, shop
+from varda.sources.files import read_csv_drops, read_documents
+from varda.sources.tables import read_table
+
+HEADER = "reading_id,sensor_id,site,temperature_c,humidity_pct,battery_v,status,recorded_at\n"
+
+
+def test_csv_drops_keep_line_order_and_clean(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up drop files: a duplicate id whose last copy wins, and a junk temperature.
+    with open(os.path.join(folder, "readings_20260212_09.csv"), "w") as f:
+        f.write(HEADER)
+        f.write("R-1,S-1,Lab,21.6,45.1,3.5,ok,2026-02-12T09:12:00Z\n")
+        f.write("R-2,S-2,Lab,24.3,41.8,3.5,ok,2026-02-12 09:12:30\n")
+        f.write("R-1,S-1,Lab,22.0,44.0,3.5, OK ,2026-02-12T09:13:00Z\n")
+        f.write("R-3,S-3,Hall,n/a,40.0,3.5,warning,2026-02-12T09:14:00Z\n")
+    with open(os.path.join(folder, "readings_20260212_10.csv"), "w") as f:
+        f.write(HEADER)
+    lines = read_csv_drops(spark, folder)
+    got = {r["reading_id"]: r for r in sensors.clean_readings(lines).collect()}
+    assert set(got) == {"R-1", "R-2"}
+    assert got["R-1"]["temperature_c"] == 22.0 and got["R-1"]["status"] == "ok"
+    counts = {r["file_name"]: (r["input_rows"], r["valid_rows"]) for r in sensors.batch_row_counts(lines).collect()}
+    assert counts == {"readings_20260212_09.csv": (4, 2)}
+
+
+def test_missing_drop_folder_fails(spark):
+    with pytest.raises(Exception):
+        read_csv_drops(spark, "/tmp/does-not-exist-" + os.urandom(4).hex()).count()
+
+
+def test_json_documents_round_trip_through_validation(spark, sf_dir):
+    customers = read_table(spark, sf_dir, shop.CUSTOMERS)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/customers"
+    customers.write.json(folder)
+    loaded = read_documents(spark, folder, customers.schema)
+    assert loaded.count() == customers.count()
+    before = shop.validate_collection(customers, shop.CUSTOMERS).where("valid").count()
+    after = shop.validate_collection(loaded, shop.CUSTOMERS).where("valid").count()
+    assert before == after
+
+
+def test_callers_functions_run_on_batches(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 10.0)], "k string, v double")
+    doubled = df.select(apply_scalar("v", lambda s: s * 2, "double").alias("w")).collect()
+    assert sorted(r["w"] for r in doubled) == [2.0, 6.0, 20.0]
+    spans = apply_aggregate(df, ["k"], "v", lambda s: float(s.max() - s.min()), "double", "span")
+    assert {r["k"]: r["span"] for r in spans.collect()} == {"a": 2.0, "b": 0.0}

@@ -1,0 +1,38 @@
+"""Callers' own functions, applied on Arrow batches when no built-in expression fits.
+
+Every function the jobs themselves need has a native Spark expression. These two
+wrappers are for user code: a scalar function over a column, and an aggregate per
+group, both vectorized with pandas so no Python runs per row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+
+def apply_scalar(column: Column | str, fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Column:
+    """``fn`` applied to whole batches of a column (a Series in, a Series out)."""
+    udf = F.pandas_udf(fn, return_type)
+    return udf(F.col(column) if isinstance(column, str) else column)
+
+
+def apply_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fn: Callable[[pd.Series], object],
+    return_type: DataType | str,
+    name: str,
+) -> DataFrame:
+    """One value per group from ``fn`` over the group's values of ``column``."""
+
+    def reduce(values: pd.Series) -> object:
+        return fn(values)
+
+    udf = F.pandas_udf(reduce, return_type)
+    return df.groupBy(*keys).agg(udf(F.col(column)).alias(name))
