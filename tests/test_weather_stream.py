@@ -64,3 +64,13 @@ def test_reference_conversions(spark):
     assert temps == {0: (0.0, 32.0, 273.15), 1: (21.6, 70.88, 294.75), 2: (-40.0, -40.0, 233.15)}
     reasons = {r["offset"]: r["reason"] for r in bad.collect()}
     assert reasons == {3: "bad_temperature_type", 4: "missing_temperature", 5: "missing_current", 6: "malformed_json"}
+
+
+def test_redelivery_window_keeps_one_row_per_message(spark, sf_dir):
+    output = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = weather.delivered_messages(spark, sf_dir, file_pattern="weather_messages.parquet")
+    weather.run_until_caught_up(
+        weather.start_conversion(stream, output, quarantine=True, redelivery_window="1 day")
+    )
+    good, bad = weather.convert_batch(read_table(spark, sf_dir, "weather_messages"))
+    assert_same_rows(spark_rows(weather.read_published(spark, output)), spark_rows(good.drop("value")), "window")

@@ -140,11 +140,26 @@ def delivered_messages(
 # ---------------------------------------------------------------- the job
 
 
+def drop_redeliveries(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """One row per (partition, offset).
+
+    Without a window the stream keeps every message id in its state, which is exact for
+    any replay order. With a window (for example ``"1 day"``), a redelivery is expected
+    within that broker time of the first delivery; state older than the watermark is
+    dropped, and so are first deliveries arriving later than the window.
+    """
+    rows = messages.select(*MESSAGE_SCHEMA.fieldNames())
+    if redelivery_window is None:
+        return rows.dropDuplicates(list(MESSAGE_ID))
+    return rows.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+
+
 def start_conversion(
     messages: DataFrame,
     output_dir: str,
     quarantine: bool = False,
     available_now: bool = True,
+    redelivery_window: str | None = None,
 ):
     """Start the conversion; returns the running queries (good sink, and quarantine sink).
 
@@ -152,7 +167,7 @@ def start_conversion(
     rows and both checkpoints; restarting with the same folder resumes where it stopped.
     By default a bad message fails the job.
     """
-    unique = messages.select(*MESSAGE_SCHEMA.fieldNames()).dropDuplicates(list(MESSAGE_ID))
+    unique = drop_redeliveries(messages, redelivery_window)
     classified = classify_messages(unique)
     queries = []
     good = converted(classified, fail_on_bad=not quarantine)
@@ -165,6 +180,21 @@ def start_conversion(
     return queries
 
 
+def publish_to_kafka(
+    messages: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str = SINK_TOPIC, quarantine: bool = False
+):
+    """Publish converted messages to a Kafka topic as (key, JSON value); returns the query."""
+    good = converted(classify_messages(drop_redeliveries(messages)), fail_on_bad=not quarantine)
+    return (
+        good.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def _file_sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool):
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
