@@ -189,12 +189,12 @@ def daily_event_stats(ods: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def refresh_marts(ods: DataFrame, warehouse: Warehouse, start=None, end=None) -> DataFrame:
+def refresh_marts(ods: DataFrame, warehouse: Warehouse, start=None, end=None) -> None:
     """Stage the day aggregates once, then replace those days in both marts."""
-    staged = warehouse.stage(daily_event_stats(ods, start, end), "quake_daily_stats")
+    staged, folder = warehouse.stage_folder(daily_event_stats(ods, start, end), "quake_daily_stats")
     warehouse.upsert(MART_NS, COUNT_MART, COUNT_MART_SCHEMA, staged.select("date", "count"), ["date"])
     warehouse.upsert(MART_NS, AVG_MART, AVG_MART_SCHEMA, staged.select("date", "avg"), ["date"])
-    return staged
+    warehouse.discard(folder)
 
 
 def read_marts(warehouse: Warehouse) -> DataFrame:

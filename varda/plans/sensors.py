@@ -311,9 +311,10 @@ def run_sensor_load(lines: DataFrame, warehouse: Warehouse, check_ts: datetime =
     require_columns(lines, [*REQUIRED_COLUMNS, *INPUT_ORDER])
     tables = SensorWarehouse(warehouse)
     tables.create_tables()
-    per_file = warehouse.stage(clean_per_file(lines), "sensor_clean_per_file")
+    per_file, folder = warehouse.stage_folder(clean_per_file(lines), "sensor_clean_per_file")
     tables.load_facts(per_file)
     tables.load_daily_stats(per_file)
+    warehouse.discard(folder)
     tables.report_batches(lines)
     tables.audit(check_ts)
     tables.rebuild_mart()

@@ -23,6 +23,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: set[str] = set()
 
     def path(self, namespace: str, table: str) -> str:
         return f"{self.root}/{namespace}/{table}"
@@ -85,19 +86,34 @@ class Warehouse:
         """Replace the whole table; rows may be computed from the table itself.
 
         The new content is first written to a staging folder of this run, which cuts
-        the lineage to the old files, and then copied over the table.
+        the lineage to the old files, then copied over the table; the staging folder is
+        removed afterwards.
         """
-        staged = self.stage(rows, f"{namespace}.{table}")
+        staged, folder = self.stage_folder(rows, f"{namespace}.{table}")
         writer = _by_partition(staged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))
+        self.discard(folder)
 
     def stage(self, rows: DataFrame, label: str) -> DataFrame:
         """Write rows to a fresh staging folder and read them back."""
+        return self.stage_folder(rows, label)[0]
+
+    def stage_folder(self, rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Like ``stage``, also returning the folder for a later ``discard``."""
         folder = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        self._staged.add(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder), folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a staging folder this warehouse object created; any other path is refused."""
+        if folder not in self._staged:
+            raise ValueError(f"not a staging folder of this run: {folder}")
+        fs, hpath = self._fs_path(folder)
+        fs.delete(hpath, True)
+        self._staged.discard(folder)
 
     def upsert(
         self,
@@ -140,20 +156,22 @@ class Warehouse:
         stored = StructType([*schema.fields, StructField(partition_col, kind)])
         self.create_if_absent(namespace, table, stored, [partition_col])
         target = self.read(namespace, table, stored)
-        incoming = self.stage(
+        incoming, incoming_folder = self.stage_folder(
             source.select(*schema.fieldNames()).withColumn(partition_col, partition_value), f"{table}_incoming"
         )
         incoming_keys = incoming.select(*keys)
         old_versions = target.join(incoming_keys, list(keys), "left_semi")
         touched = incoming.select(partition_col).union(old_versions.select(partition_col)).distinct()
         kept = target.join(touched, partition_col, "left_semi").join(incoming_keys, list(keys), "left_anti")
-        rewritten = self.stage(kept.unionByName(incoming), f"{table}_partitions")
+        rewritten, rewritten_folder = self.stage_folder(kept.unionByName(incoming), f"{table}_partitions")
         emptied = touched.join(rewritten.select(partition_col).distinct(), partition_col, "left_anti")
         if emptied.limit(1).count() > 0:
             merged = target.join(incoming_keys, list(keys), "left_anti").unionByName(incoming)
             self.overwrite(namespace, table, merged, [partition_col])
         else:
             self.replace_partitions(namespace, table, rewritten, [partition_col])
+        self.discard(rewritten_folder)
+        self.discard(incoming_folder)
 
 
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
