@@ -292,6 +292,7 @@ class SensorWarehouse:
         self.wh.upsert(NAMESPACE, self.BATCHES[0], BATCH_SCHEMA, batch_row_counts(lines), ["file_name"])
 
     def audit(self, check_ts: datetime) -> DataFrame:
+        self.wh.create_if_absent(NAMESPACE, self.AUDIT[0], AUDIT_SCHEMA)
         rows = quality_audit_rows(self.read(self.FACT), F.lit(check_ts).cast("timestamp"))
         staged = self.wh.stage(rows, "sensor_audit")
         self.wh.append(NAMESPACE, self.AUDIT[0], staged)
@@ -340,10 +341,9 @@ def sensor_raw_duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fresh_tables(spark: SparkSession, label: str) -> tuple[Warehouse, SensorWarehouse]:
+    """Tables in a new run folder; each is created with its declared types on first write."""
     wh = Warehouse(spark, run_directory(spark, label))
-    tables = SensorWarehouse(wh)
-    tables.create_tables()
-    return wh, tables
+    return wh, SensorWarehouse(wh)
 
 
 def sensor_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
