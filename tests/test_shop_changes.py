@@ -151,3 +151,46 @@ def test_order_validation_reports_each_kind_once(spark):
     got = shop.validate_collection(broken, shop.ORDERS).first()
     assert not got["valid"]
     assert got["violations"] == ["enum:status", "minItems:items"]
+
+
+def test_json_documents_are_checked_for_types_before_conversion(spark, sf_dir):
+    from varda.operators.validation import validate_json
+
+    schema = read_table(spark, sf_dir, shop.PRODUCTS).schema
+    # Made-up product documents: a valid one, a price written as text, a tag array
+    # given as a string, a broken document, and a stock given as text inside an object.
+    docs = [
+        '{"sku":"S1","name":"n","category":"c","brand":"b","price_eur":5,"tags":["x"],"active":true,'
+        '"created_at":"2026-01-01T00:00:00Z","inventory":{"in_stock":1,"reorder_level":0,"warehouse":"W"}}',
+        '{"sku":"S2","name":"n","category":"c","brand":"b","price_eur":"5","tags":["x"],"active":true,'
+        '"created_at":"2026-01-01T00:00:00Z","inventory":{"in_stock":1,"reorder_level":0,"warehouse":"W"}}',
+        '{"sku":"S3","name":"n","category":"c","brand":"b","price_eur":5,"tags":"x","active":true,'
+        '"created_at":"2026-01-01T00:00:00Z","inventory":{"in_stock":1,"reorder_level":0,"warehouse":"W"}}',
+        '{"sku":"S4","name":',
+        '{"sku":"S5","name":"n","category":"c","brand":"b","price_eur":5,"tags":[],"active":true,'
+        '"created_at":"2026-01-01T00:00:00Z","inventory":{"in_stock":"1","reorder_level":0,"warehouse":"W"}}',
+    ]
+    df = spark.createDataFrame([(d,) for d in docs], "value string")
+    got = {r["sku"]: r["violations"] for r in validate_json(df, "value", schema, shop.PRODUCT_RULES, "sku").collect()}
+    assert got["S1"] == []
+    assert "bsonType:price_eur" in got["S2"]
+    assert "bsonType:tags" in got["S3"]
+    assert got[None] == ["malformed:document"]
+    assert "bsonType:inventory.in_stock" in got["S5"]
+
+
+def test_json_order_items_are_type_checked_per_element(spark, sf_dir):
+    from varda.operators.validation import validate_json
+
+    schema = read_table(spark, sf_dir, shop.ORDERS).schema
+    # Made-up order whose second item carries its quantity as text.
+    doc = (
+        '{"order_id":"O1","customer_id":"C1","status":"paid","ordered_at":"2026-01-01T00:00:00Z",'
+        '"shipping_address":{"city":"X","country":"DE"},'
+        '"totals":{"subtotal_eur":3,"shipping_eur":0,"tax_eur":0,"grand_total_eur":3},'
+        '"items":[{"sku":"A","name":"a","category":"c","quantity":1,"unit_price_eur":1},'
+        '{"sku":"B","name":"b","category":"c","quantity":"2","unit_price_eur":1}]}'
+    )
+    df = spark.createDataFrame([(doc,)], "value string")
+    got = validate_json(df, "value", schema, shop.ORDER_RULES, "order_id").first()
+    assert "bsonType:items.quantity" in got["violations"]

@@ -1,7 +1,8 @@
 """Schema rules for nested documents, checked as Spark expressions.
 
 Each rule yields a violation text 'KIND:PATH' (for example 'required:name.last' or
-'minimum:items.quantity'). A document's violations are sorted and distinct; it is valid
+'minimum:items.quantity'). Raw JSON documents are also checked for JSON types
+('bsonType:PATH') before they are converted to the declared schema. A document's violations are sorted and distinct; it is valid
 when there are none. Value rules apply only to present values, and every rule is
 wrapped so that a null comparison counts as "no violation".
 """
@@ -13,6 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -73,3 +75,97 @@ def validate(df: DataFrame, rules: DocumentRules, id_col: str) -> DataFrame:
     """(id, valid, violations) for every input row."""
     checked = df.select(F.col(id_col), violations(rules).alias("violations"))
     return checked.select(id_col, (F.size("violations") == 0).alias("valid"), "violations")
+
+
+# ---------------------------------------------------------------- raw JSON documents
+
+# JSON type names (as Spark's VARIANT reports them) accepted for each declared type.
+_JSON_KINDS = {
+    "string": ("STRING",),
+    "boolean": ("BOOLEAN",),
+    "int": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
+    "bigint": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
+    "double": ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL"),
+    "timestamp": ("STRING", "TIMESTAMP"),
+    "date": ("STRING", "DATE"),
+}
+
+
+def _kind_matches(value: Column, dtype: T.DataType) -> Column:
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, T.StructType):
+        return kind.startswith("OBJECT")
+    if isinstance(dtype, T.ArrayType):
+        return kind.startswith("ARRAY")
+    allowed = _JSON_KINDS.get(dtype.simpleString(), None)
+    if allowed is None:
+        return F.lit(True)
+    test = F.lit(False)
+    for prefix in allowed:
+        test = test | kind.startswith(prefix)
+    return test
+
+
+def _present(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def type_checks(body: Column, schema: T.StructType, prefix: str = "") -> list[Column]:
+    """'bsonType:PATH' for each present value whose JSON type differs from the declaration.
+
+    Nested objects are checked field by field, and arrays of objects element by element.
+    """
+    checks = []
+    for field in schema.fields:
+        path = f"{prefix}{field.name}"
+        value = F.try_variant_get(body, f"$.{field.name}", "variant")
+        checks.append(_flag(_present(value) & ~_kind_matches(value, field.dataType), f"bsonType:{path}"))
+        if isinstance(field.dataType, T.StructType):
+            checks.extend(type_checks(value, field.dataType, f"{path}."))
+        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            elements = F.try_variant_get(body, f"$.{field.name}", "array<variant>")
+            for inner in field.dataType.elementType.fields:
+                checks.append(
+                    _flag(F.exists(elements, _element_wrong_kind(inner)), f"bsonType:{path}.{inner.name}")
+                )
+    return checks
+
+
+def _element_wrong_kind(field: T.StructField):
+    def check(element: Column) -> Column:
+        value = F.try_variant_get(element, f"$.{field.name}", "variant")
+        return _present(value) & ~_kind_matches(value, field.dataType)
+
+    return check
+
+
+def validate_json(df: DataFrame, text_col: str, schema: T.StructType, rules: DocumentRules, id_path: str) -> DataFrame:
+    """(id, valid, violations) for JSON text documents checked against a declared schema.
+
+    Type rules run on the raw JSON (so a number written as text is caught rather than
+    silently converted); the value rules then run on the typed document. Text that is
+    not a JSON object gives 'malformed:document'.
+    """
+    body = F.try_parse_json(F.col(text_col))
+    is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
+    typed = df.select(
+        F.from_json(F.col(text_col), schema).alias("doc"),
+        F.array_compact(F.array(*type_checks(body, schema))).alias("_types"),
+        F.when(~is_object, F.lit("malformed:document")).alias("_malformed"),
+    )
+    flat = typed.select("doc.*", "_types", "_malformed")
+    checked = flat.select(
+        F.col(id_path),
+        F.array_sort(
+            F.array_distinct(
+                F.concat(
+                    F.array_compact(F.array(F.col("_malformed"))),
+                    F.col("_types"),
+                    F.when(F.col("_malformed").isNull(), F.array_compact(F.array(*rule_checks(rules)))).otherwise(
+                        F.array().cast("array<string>")
+                    ),
+                )
+            )
+        ).alias("violations"),
+    )
+    return checked.select(id_path, (F.size("violations") == 0).alias("valid"), "violations")
