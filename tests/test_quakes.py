@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -69,3 +70,31 @@ def test_ods_time_text_is_berlin_local_and_casts_back(spark):
     assert rows[0]["time"] == "2026-01-02 00:30:00.123456+01:00"
     assert rows[1]["time"] == "2026-07-02 00:15:00.000000+02:00"
     assert [r["back"] for r in rows] == instants
+
+
+def test_catch_up_fetches_each_day_of_the_range(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = ",".join(n for n, _ in quakes.FEED_FIELDS)
+    blank = "," * (len(quakes.FEED_FIELDS) - 1)
+    names = [n for n, _ in quakes.FEED_FIELDS]
+
+    def line(event_id, time, mag):
+        # Made-up feed line: only time, mag, id and updated are filled.
+        cells = blank.split(",")
+        cells[names.index("time")] = time
+        cells[names.index("updated")] = time
+        cells[names.index("mag")] = mag
+        cells[names.index("id")] = event_id
+        return ",".join(cells)
+
+    with open(os.path.join(folder, "feed_2026-03-20.csv"), "w") as f:
+        f.write(header + "\n" + line("a", "2026-03-20T08:00:00Z", "2.0") + "\n" + line("c", "2026-03-20T23:30:00Z", "4.0") + "\n")
+    with open(os.path.join(folder, "feed_2026-03-21.csv"), "w") as f:
+        f.write(header + "\n")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    got = quakes.catch_up_from_feed(spark, f"file://{folder}/feed_{{start}}.csv", "2026-03-20", "2026-03-21", wh)
+    assert {r["date"]: (r["count"], r["avg"]) for r in got.collect()} == {
+        dt.date(2026, 3, 20): (1, 2.0),
+        dt.date(2026, 3, 21): (1, 4.0),
+    }
+    assert quakes.read_raw_days(wh).count() == 2

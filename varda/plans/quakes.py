@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from varda.functions.dates import local_datetime_text
 from varda.session import run_directory
 from varda.sinks.warehouse import Warehouse
+from varda.sources.quake_api import fetch_daily_csv
 from varda.sources.tables import read_table
 
 FEED_TABLE = "quake_feed"
@@ -211,6 +212,17 @@ def run_quake_marts(feed: DataFrame, warehouse: Warehouse, start=None, end=None)
     return read_marts(warehouse).where(_in_range(F.col("date"), start, end))
 
 
+def catch_up_from_feed(
+    spark: SparkSession, url_template: str, start: date | str, end: date | str, warehouse: Warehouse
+) -> DataFrame:
+    """Fetch every day of [start, end] from the feed service, then land, load and refresh.
+
+    One job covers the whole range; the per-day requests run in parallel tasks.
+    """
+    fetched = fetch_daily_csv(spark, url_template, start, end, FEED_SCHEMA)
+    return run_quake_marts(fetched, warehouse, start, end)
+
+
 def latest_event_versions(feed: DataFrame) -> DataFrame:
     """One row per event id: greatest ``updated``, then greatest ``load_date``.
 
