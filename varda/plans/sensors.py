@@ -278,10 +278,13 @@ class SensorWarehouse:
             return self.wh.read(NAMESPACE, table[0], FACT_STORED_SCHEMA).select(*FACT_SCHEMA.fieldNames())
         return self.wh.read(NAMESPACE, table[0], table[1])
 
-    def load_facts(self, per_file: DataFrame) -> None:
-        """Upsert by reading id into the fact table, partitioned by UTC reading day."""
+    def load_facts(self, per_file: DataFrame) -> list:
+        """Upsert by reading id into the fact table, partitioned by UTC reading day.
+
+        Returns the days whose fact rows may have changed.
+        """
         facts = to_fact_rows(latest_readings(per_file))
-        self.wh.upsert_partitioned(
+        return self.wh.upsert_partitioned(
             NAMESPACE, self.FACT[0], FACT_SCHEMA, facts, ["reading_id"], "reading_date", utc_day("recorded_at")
         )
 
@@ -298,8 +301,16 @@ class SensorWarehouse:
         self.wh.append(NAMESPACE, self.AUDIT[0], staged)
         return staged
 
-    def rebuild_mart(self) -> None:
-        mart = site_daily_stats(self.read(self.FACT))
+    def rebuild_mart(self, days: list | None = None) -> None:
+        """Recompute the site mart from the fact table and upsert it by (day, site).
+
+        With ``days``, only those fact partitions are read: when the mart was built from
+        the fact table after every earlier load, the other days' groups cannot change.
+        """
+        fact = self.wh.read(NAMESPACE, self.FACT[0], FACT_STORED_SCHEMA)
+        if days is not None:
+            fact = fact.where(F.col("reading_date").isin(days))
+        mart = site_daily_stats(fact.select(*FACT_SCHEMA.fieldNames()))
         self.wh.upsert(NAMESPACE, self.MART[0], MART_SCHEMA, mart, ["reading_date", "site"])
 
 
@@ -311,14 +322,16 @@ def run_sensor_load(lines: DataFrame, warehouse: Warehouse, check_ts: datetime =
     """
     require_columns(lines, [*REQUIRED_COLUMNS, *INPUT_ORDER])
     tables = SensorWarehouse(warehouse)
+    mart_existed = warehouse.exists(NAMESPACE, tables.MART[0])
     tables.create_tables()
     per_file, folder = warehouse.stage_folder(clean_per_file(lines), "sensor_clean_per_file")
-    tables.load_facts(per_file)
+    touched_days = tables.load_facts(per_file)
     tables.load_daily_stats(per_file)
     warehouse.discard(folder)
     tables.report_batches(lines)
     tables.audit(check_ts)
-    tables.rebuild_mart()
+    # A mart built after every earlier load only needs the days this load touched.
+    tables.rebuild_mart(touched_days if mart_existed else None)
     return tables
 
 

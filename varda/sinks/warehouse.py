@@ -143,14 +143,15 @@ class Warehouse:
         keys: Sequence[str],
         partition_col: str,
         partition_value: Column,
-    ) -> None:
+    ) -> list:
         """Keyed upsert into a table partitioned by a value derived from each row.
 
         Only touched partitions are rewritten: those the incoming rows fall into and
         those holding the old versions of incoming keys (a changed row may move to
         another partition). If a touched partition would end up empty, the whole table
         is rewritten instead, because a dynamic overwrite cannot remove a partition.
-        ``source`` must hold at most one row per key.
+        ``source`` must hold at most one row per key. Returns the touched partition
+        values (one per partition, e.g. days), so later steps can refresh only those.
         """
         kind = source.select(partition_value.alias("_p")).schema["_p"].dataType
         stored = StructType([*schema.fields, StructField(partition_col, kind)])
@@ -164,6 +165,7 @@ class Warehouse:
         touched = incoming.select(partition_col).union(old_versions.select(partition_col)).distinct()
         kept = target.join(touched, partition_col, "left_semi").join(incoming_keys, list(keys), "left_anti")
         rewritten, rewritten_folder = self.stage_folder(kept.unionByName(incoming), f"{table}_partitions")
+        touched_values = [row[0] for row in touched.collect()]
         emptied = touched.join(rewritten.select(partition_col).distinct(), partition_col, "left_anti")
         if emptied.limit(1).count() > 0:
             merged = target.join(incoming_keys, list(keys), "left_anti").unionByName(incoming)
@@ -172,6 +174,7 @@ class Warehouse:
             self.replace_partitions(namespace, table, rewritten, [partition_col])
         self.discard(rewritten_folder)
         self.discard(incoming_folder)
+        return touched_values
 
 
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
