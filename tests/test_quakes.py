@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from varda.plans import quakes
 from varda.sinks.warehouse import Warehouse
+from varda.sources.tables import read_table
 
 
 def feed(spark, rows):
@@ -98,3 +99,15 @@ def test_catch_up_fetches_each_day_of_the_range(spark):
         dt.date(2026, 3, 21): (1, 4.0),
     }
     assert quakes.read_raw_days(wh).count() == 2
+
+
+def test_delay_bound_prunes_load_days_without_changing_results(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "quake_feed")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    quakes.load_ods(quakes.land_raw_days(feed, wh), wh, "replace")
+    ods = quakes.read_ods(wh)
+    start, end = dt.date(2026, 2, 1), dt.date(2026, 2, 10)
+    exact = sorted(map(tuple, quakes.daily_event_stats(ods, start, end).collect()))
+    pruned_frame = quakes.daily_event_stats(ods, start, end, max_delay_days=7)
+    assert "PartitionFilters: [isnotnull(load_date" in pruned_frame._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, pruned_frame.collect())) == exact

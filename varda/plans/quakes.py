@@ -14,7 +14,7 @@ A catch-up over many days is one job over a date range, not one job per day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -180,8 +180,26 @@ def event_day_of_text(time_text: Column) -> Column:
     return F.substring(time_text, 1, 10).cast("date")
 
 
-def daily_event_stats(ods: DataFrame, start=None, end=None) -> DataFrame:
-    """Per event day in [start, end]: all rows counted, mean of non-null magnitudes."""
+def load_days_for_events(start=None, end=None, max_delay_days: int | None = None) -> Column:
+    """Load days that can hold events of days [start, end], given a bound on feed delay.
+
+    An event is fetched on its UTC day or up to ``max_delay_days`` later, and its
+    Europe/Berlin day is at most one day after its UTC day. Without a bound, every load
+    day qualifies.
+    """
+    if max_delay_days is None:
+        return F.lit(True)
+    low = None if start is None else date.fromisoformat(str(start)) - timedelta(days=1)
+    high = None if end is None else date.fromisoformat(str(end)) + timedelta(days=max_delay_days)
+    return _in_range(F.col("load_date"), low, high)
+
+
+def daily_event_stats(ods: DataFrame, start=None, end=None, max_delay_days: int | None = None) -> DataFrame:
+    """Per event day in [start, end]: all rows counted, mean of non-null magnitudes.
+
+    ``max_delay_days`` prunes the scan to the load days that can hold those events.
+    """
+    ods = ods.where(load_days_for_events(start, end, max_delay_days))
     days = ods.select(event_day_of_text(F.col("time")).alias("date"), F.col("mag").cast("double").alias("mag"))
     return (
         days.where(F.col("date").isNotNull() & _in_range(F.col("date"), start, end))
@@ -190,9 +208,12 @@ def daily_event_stats(ods: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def refresh_marts(ods: DataFrame, warehouse: Warehouse, start=None, end=None) -> None:
+def refresh_marts(
+    ods: DataFrame, warehouse: Warehouse, start=None, end=None, max_delay_days: int | None = None
+) -> None:
     """Stage the day aggregates once, then replace those days in both marts."""
-    staged, folder = warehouse.stage_folder(daily_event_stats(ods, start, end), "quake_daily_stats")
+    stats = daily_event_stats(ods, start, end, max_delay_days)
+    staged, folder = warehouse.stage_folder(stats, "quake_daily_stats")
     warehouse.upsert(MART_NS, COUNT_MART, COUNT_MART_SCHEMA, staged.select("date", "count"), ["date"])
     warehouse.upsert(MART_NS, AVG_MART, AVG_MART_SCHEMA, staged.select("date", "avg"), ["date"])
     warehouse.discard(folder)
@@ -204,11 +225,13 @@ def read_marts(warehouse: Warehouse) -> DataFrame:
     return counts.join(means, "date", "full_outer").select("date", "count", "avg")
 
 
-def run_quake_marts(feed: DataFrame, warehouse: Warehouse, start=None, end=None) -> DataFrame:
+def run_quake_marts(
+    feed: DataFrame, warehouse: Warehouse, start=None, end=None, max_delay_days: int | None = None
+) -> DataFrame:
     """Land load days, load them into the text table, refresh both marts for the range."""
     raw = land_raw_days(feed, warehouse, start, end)
     load_ods(raw, warehouse, "replace")
-    refresh_marts(read_ods(warehouse), warehouse, start, end)
+    refresh_marts(read_ods(warehouse), warehouse, start, end, max_delay_days)
     return read_marts(warehouse).where(_in_range(F.col("date"), start, end))
 
 
