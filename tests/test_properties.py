@@ -9,6 +9,7 @@ import os
 import re
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -134,10 +135,6 @@ def test_strict_load_fails_on_a_rejected_document_before_writing(spark, data_roo
     frames = {name: read_table(spark, base, name) for name in shop.COLLECTIONS}
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     wh = Warehouse(spark, root)
-    try:
+    with pytest.raises(ValueError, match="rejected"):
         shop.load_documents(frames, wh, strict=True)
-        raised = False
-    except ValueError as err:
-        raised = "rejected" in str(err)
-    assert raised
     assert not wh.exists(shop.NAMESPACE, shop.CUSTOMERS)
