@@ -17,7 +17,6 @@ from varda.plans import sensors, shop
 from varda.sinks.warehouse import Warehouse
 from varda.sources.tables import read_table
 
-WS = " \t "
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 STAMP = re.compile(
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
