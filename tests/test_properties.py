@@ -126,7 +126,9 @@ def test_document_load_splits_every_collection(spark, data_root):
         row = counts[name]
         assert row["input_rows"] == df.count() == row["loaded_rows"] + row["rejected_rows"]
     again = {r["collection"]: r for r in shop.load_documents(frames, wh, reset=False).collect()}
-    assert all(again[n]["loaded_rows"] == 2 * counts[n]["loaded_rows"] for n in frames)
+    assert all(tuple(again[n]) == tuple(counts[n]) for n in frames)
+    stored = spark.read.parquet(wh.path(shop.NAMESPACE, shop.CUSTOMERS)).count()
+    assert stored == 2 * counts[shop.CUSTOMERS]["loaded_rows"]
 
 
 def test_strict_load_fails_on_a_rejected_document_before_writing(spark, data_root):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varda.functions.text import full_name
@@ -384,11 +384,12 @@ def split_valid(df: DataFrame, collection: str) -> tuple[DataFrame, DataFrame]:
 def load_documents(
     frames: dict[str, DataFrame], warehouse: Warehouse, reset: bool = True, strict: bool = False
 ) -> DataFrame:
-    """Load collections keeping only valid, unique documents; returns per-collection counts.
+    """Load collections keeping only valid, unique documents; returns this load's counts.
 
     Loaded documents keep their nested schema; rejected ones go to ``<name>_rejected``
     with their violations. ``reset`` replaces earlier contents; otherwise rows are
     appended. ``strict`` fails on the first rejected document before anything is written.
+    The report has one row per collection (a handful of numbers built on the driver).
     """
     splits = {name: split_valid(df, name) for name, df in frames.items()}
     if strict:
@@ -397,23 +398,18 @@ def load_documents(
             if first is not None:
                 raise ValueError(f"{name}: document {first[0]} rejected: {', '.join(first[1])}")
     mode = "overwrite" if reset else "append"
-    counts = None
+    report = []
     for name, (loaded, rejected) in splits.items():
-        loaded.write.mode(mode).parquet(warehouse.path(NAMESPACE, name))
-        rejected.write.mode(mode).parquet(warehouse.path(NAMESPACE, f"{name}_rejected"))
-        parts = [
-            frames[name].agg(F.count(F.lit(1)).alias("input_rows")),
-            warehouse.spark.read.parquet(warehouse.path(NAMESPACE, name)).agg(F.count(F.lit(1)).alias("loaded_rows")),
-            warehouse.spark.read.parquet(warehouse.path(NAMESPACE, f"{name}_rejected")).agg(
-                F.count(F.lit(1)).alias("rejected_rows")
-            ),
-        ]
-        row = parts[0].withColumn("collection", F.lit(name))
-        for part in parts[1:]:
-            row = row.join(part.withColumn("collection", F.lit(name)), "collection")
-        row = row.select("collection", "input_rows", "loaded_rows", "rejected_rows")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+        # Rows are counted while they are written, so the tables are not read again.
+        written = {}
+        for label, rows, table in (("loaded", loaded, name), ("rejected", rejected, f"{name}_rejected")):
+            seen = Observation(f"{name}_{label}")
+            rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(warehouse.path(NAMESPACE, table))
+            written[label] = seen.get["n"]
+        report.append((name, frames[name].count(), written["loaded"], written["rejected"]))
+    return warehouse.spark.createDataFrame(
+        report, "collection string, input_rows bigint, loaded_rows bigint, rejected_rows bigint"
+    )
 
 
 def product_postings(products: DataFrame) -> DataFrame:
