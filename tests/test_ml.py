@@ -43,3 +43,11 @@ def test_alternative_setting_and_run_record(spark, sf_dir):
     assert len(runs) == 2 and len({r["run_id"] for r in runs}) == 2
     assert (first["max_iter"], first["reg_param"], first["elastic_net_param"]) == (30, 0.25, 0.1)
     assert os.path.isdir(f"{folder}/models/{first['run_id']}")
+
+
+def test_run_record_matches_the_evaluation(spark, sf_dir):
+    recorded = ml.training_run_summary(spark, sf_dir).first()
+    evaluated = ml.evaluate_accuracy(spark, sf_dir).first()
+    assert recorded["test_rows"] == evaluated["test_rows"]
+    assert abs(recorded["accuracy"] - evaluated["accuracy"]) < 1e-12
+    assert recorded["train_rows"] + recorded["test_rows"] == read_table(spark, sf_dir, ml.TABLE).count()

@@ -32,6 +32,7 @@ def out_of_range(value: Column, low: float, high: float) -> Column:
 
 
 def any_null(cols: Sequence[str]) -> Column:
+    """True when any of the columns is null."""
     expr = F.lit(False)
     for c in cols:
         expr = expr | F.col(c).isNull()

@@ -43,6 +43,7 @@ RUNS_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class TrainingParams:
+    """Iterations, regularization strength and elastic-net mix of the regression."""
     max_iter: int = 20
     reg_param: float = 0.05
     elastic_net_param: float = 0.0
@@ -53,10 +54,12 @@ ALTERNATIVE_PARAMS = TrainingParams(max_iter=30, reg_param=0.25, elastic_net_par
 
 
 def split(points: DataFrame, name: str) -> DataFrame:
+    """Rows of one split ('train' or 'test')."""
     return points.where(F.col("split") == F.lit(name))
 
 
 def classifier_pipeline(params: TrainingParams) -> Pipeline:
+    """Feature assembly followed by logistic regression with an intercept."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(
         featuresCol="features",
@@ -70,6 +73,7 @@ def classifier_pipeline(params: TrainingParams) -> Pipeline:
 
 
 def fit(points: DataFrame, params: TrainingParams = TrainingParams()) -> PipelineModel:
+    """Fit the pipeline on the train split."""
     return classifier_pipeline(params).fit(split(points, "train"))
 
 
@@ -108,12 +112,13 @@ def record_run(
     """Store the model under a new run id and append the run's row to the runs table."""
     run_id = uuid.uuid4().hex
     model.write().overwrite().save(f"{models_path}/{run_id}")
-    counts = points.agg(
+    is_test = F.col("split") == "test"
+    measured = score(model, points).agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.avg(F.when(is_test, (F.col("prediction") == F.col(LABEL)).cast("double"))).alias("accuracy"),
     )
-    measured = accuracy(score(model, split(points, "test"))).select("accuracy")
-    row = counts.join(measured, how="inner").select(
+    row = measured.select(
         F.lit(run_id).alias("run_id"),
         F.lit(ALGORITHM).alias("algorithm"),
         "train_rows",
@@ -146,6 +151,7 @@ def train_logistic_model(
 
 
 def score_model(spark: SparkSession, base_dir: str, params: TrainingParams = TrainingParams()) -> DataFrame:
+    """Held-out rows scored by a freshly fitted model."""
     points = _points(spark, base_dir)
     model = fit(points, params)
     return score(model, split(points, "test")).select(
@@ -154,6 +160,7 @@ def score_model(spark: SparkSession, base_dir: str, params: TrainingParams = Tra
 
 
 def evaluate_accuracy(spark: SparkSession, base_dir: str, params: TrainingParams = TrainingParams()) -> DataFrame:
+    """Accuracy of a freshly fitted model on the held-out rows."""
     points = _points(spark, base_dir)
     return accuracy(score(fit(points, params), split(points, "test")))
 
@@ -161,6 +168,7 @@ def evaluate_accuracy(spark: SparkSession, base_dir: str, params: TrainingParams
 def training_run_summary(
     spark: SparkSession, base_dir: str, params: TrainingParams = TrainingParams()
 ) -> DataFrame:
+    """Fit, evaluate and record one run; returns its runs-table row."""
     points = _points(spark, base_dir)
     folder = run_directory(spark, "training-runs")
     return record_run(points, fit(points, params), params, f"{folder}/runs", f"{folder}/models")

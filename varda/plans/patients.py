@@ -91,6 +91,7 @@ def tail(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
 
 
 def cell(df: DataFrame, label: int, column: str) -> DataFrame:
+    """The value at (row label, column), with the row id; no row past the end."""
     labelled = with_labels(df.select(ROW_ID, column))
     return labelled.where(F.col("_label") == label).select(ROW_ID, F.col(column).alias("value"))
 
@@ -132,6 +133,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def tidy_text(df: DataFrame) -> DataFrame:
+    """Address on one line, full name from stripped parts, insurance number upper-cased."""
     return df.select(
         ROW_ID,
         single_line("adresse").alias("adresse_einzeilig"),
@@ -144,10 +146,12 @@ def tidy_text(df: DataFrame) -> DataFrame:
 
 
 def normal_weight(df: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Patients whose BMI class is normal weight, with derived columns."""
     return with_derived(df, as_of).where(F.col("bmi_klasse") == "Normalgewicht")
 
 
 def adults(df: DataFrame) -> DataFrame:
+    """Rows whose age group is adult."""
     return df.where(F.col("altersgruppe") == "Erwachsen")
 
 
@@ -160,11 +164,13 @@ def oldest_first(df: DataFrame) -> DataFrame:
 
 
 def blood_group_children(df: DataFrame, groups: Sequence[str], as_of: date) -> DataFrame:
+    """Children whose blood group is exactly one of ``groups``."""
     kids = with_derived(df, as_of).where(F.col("blutgruppe").isin(*groups) & (F.col("altersgruppe") == "Kind"))
     return kids.select(ROW_ID, "vorname", "nachname", "alter_jahre", "blutgruppe")
 
 
 def young_women_non_smokers(df: DataFrame, as_of: date) -> DataFrame:
+    """Women aged 18 to 29 who do not smoke."""
     aged = with_derived(df, as_of)
     kept = aged.where(
         (F.col("alter_jahre") >= 18)
@@ -196,6 +202,7 @@ def group_stats(df: DataFrame) -> DataFrame:
 
 
 def group_column_aggs(df: DataFrame) -> DataFrame:
+    """Mean height, mean weight and maximum BMI per sex and smoker status."""
     return _grouped(df).agg(
         F.avg("groesse_cm").alias("groesse_cm_mean"),
         F.avg("gewicht_kg").alias("gewicht_kg_mean"),
@@ -204,6 +211,7 @@ def group_column_aggs(df: DataFrame) -> DataFrame:
 
 
 def age_group_means(df: DataFrame, as_of: date) -> DataFrame:
+    """Mean height and weight per age group."""
     return (
         with_derived(df, as_of)
         .groupBy("altersgruppe")
@@ -221,28 +229,33 @@ def _patients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def patient_derived_columns(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Age, BMI class and age group of every patient."""
     return with_derived(_patients(spark, base_dir), as_of).select(
         ROW_ID, "patienten_id", "alter_jahre", "bmi_klasse", "altersgruppe"
     )
 
 
 def patient_head(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` patients in row order."""
     return head(_patients(spark, base_dir), n, _ID_COLUMNS)
 
 
 def patient_tail(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The last ``n`` patients, returned in row order."""
     return tail(_patients(spark, base_dir), n, _ID_COLUMNS)
 
 
 def patient_label_slice(
     spark: SparkSession, base_dir: str, lo: int = 100, hi: int = 200, first: str = "hausarzt", last: str = "familienstand"
 ) -> DataFrame:
+    """Rows labelled ``lo``..``hi`` and columns ``first``..``last``, ends included."""
     return label_slice(_patients(spark, base_dir), lo, hi, first, last)
 
 
 def patient_position_slice(
     spark: SparkSession, base_dir: str, i: int = 100, j: int = 200, k: int = 11, l: int = 19
 ) -> DataFrame:
+    """Rows at positions ``i``..``j-1`` and columns ``k``..``l-1``."""
     return position_slice(_patients(spark, base_dir), i, j, k, l)
 
 
@@ -253,20 +266,24 @@ def patient_masked_selection(
     as_of: date = DEFAULT_AS_OF,
     min_age: int = 25,
 ) -> DataFrame:
+    """Listed rows with allergies and height, kept where age exceeds ``min_age``."""
     return masked_selection(_patients(spark, base_dir), labels, as_of, min_age, ("allergien", "groesse_cm"))
 
 
 def patient_cell_lookup(spark: SparkSession, base_dir: str, label: int = 5, column: str = "groesse_cm") -> DataFrame:
+    """One cell by row label and column name."""
     return cell(_patients(spark, base_dir), label, column)
 
 
 def patient_cell_update(
     spark: SparkSession, base_dir: str, label: int = 5, column: str = "groesse_cm", value=166
 ) -> DataFrame:
+    """Every patient's ``column``, with one cell overwritten by row label."""
     return update_cell(_patients(spark, base_dir), label, column, value).select(ROW_ID, column)
 
 
 def patient_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, type and non-null count of each register column."""
     return column_profile(_patients(spark, base_dir))
 
 
@@ -280,10 +297,12 @@ def patient_snapshot(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_A
 
 
 def patient_address_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-line address, full name and upper-cased insurance number."""
     return tidy_text(_patients(spark, base_dir))
 
 
 def patient_normal_weight(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Normal-weight patients ranked oldest first."""
     return oldest_first(normal_weight(_patients(spark, base_dir), as_of))
 
 
@@ -295,30 +314,36 @@ def patient_cohorts(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS
 def patient_children_by_blood_type(
     spark: SparkSession, base_dir: str, groups: Sequence[str] = ("0+", "AB+"), as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Children whose blood group is in ``groups``."""
     return blood_group_children(_patients(spark, base_dir), groups, as_of)
 
 
 def patient_filter_compound(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Women aged 18 to 29 who do not smoke."""
     return young_women_non_smokers(_patients(spark, base_dir), as_of)
 
 
 def patient_filter_expression(
     spark: SparkSession, base_dir: str, predicate: str = "geschlecht = 'männlich' and bmi > 30"
 ) -> DataFrame:
+    """Patients matching a SQL boolean expression over the register's columns."""
     return _patients(spark, base_dir).where(predicate).select(ROW_ID, "vorname", "nachname", "geschlecht", "bmi")
 
 
 def patient_group_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, sample standard deviation, min and max of the measures per sex and smoker."""
     return group_stats(_patients(spark, base_dir))
 
 
 def patient_group_column_aggs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean height, mean weight and maximum BMI per sex and smoker."""
     return group_column_aggs(_patients(spark, base_dir))
 
 
 def patient_age_group_having(
     spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF, threshold: float = 85.1
 ) -> DataFrame:
+    """Age groups whose mean weight exceeds ``threshold``, with mean height and weight."""
     return age_group_means(_patients(spark, base_dir), as_of).where(F.col("gewicht_kg_mean") > F.lit(threshold))
 
 

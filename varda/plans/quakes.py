@@ -168,6 +168,7 @@ def load_ods(raw_days: DataFrame, warehouse: Warehouse, mode: str = "replace", t
 
 
 def read_ods(warehouse: Warehouse) -> DataFrame:
+    """The text table (created empty if absent)."""
     warehouse.create_if_absent(ODS_NS, ODS_TABLE, ODS_SCHEMA, ["load_date"])
     return warehouse.read(ODS_NS, ODS_TABLE, ODS_SCHEMA)
 
@@ -220,6 +221,7 @@ def refresh_marts(
 
 
 def read_marts(warehouse: Warehouse) -> DataFrame:
+    """Both marts joined by day."""
     counts = warehouse.read(MART_NS, COUNT_MART, COUNT_MART_SCHEMA)
     means = warehouse.read(MART_NS, AVG_MART, AVG_MART_SCHEMA)
     return counts.join(means, "date", "full_outer").select("date", "count", "avg")
@@ -268,10 +270,12 @@ def _fresh(spark: SparkSession, label: str) -> Warehouse:
 
 
 def quake_raw_landing(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Land every load day of the feed in the raw layer; returns the layer for the range."""
     return land_raw_days(read_table(spark, base_dir, FEED_TABLE), _fresh(spark, "quake-raw"), start, end)
 
 
 def quake_ods_load(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Land and load every load day into the text table (replace mode); returns the table."""
     wh = _fresh(spark, "quake-ods")
     raw = land_raw_days(read_table(spark, base_dir, FEED_TABLE), wh, start, end)
     load_ods(raw, wh, "replace")
@@ -309,22 +313,26 @@ def _ods_after_full_load(spark: SparkSession, base_dir: str, label: str) -> tupl
 
 
 def quake_daily_count(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Rows per Europe/Berlin event day after a full load; returns the count mart."""
     wh, ods = _ods_after_full_load(spark, base_dir, "quake-count")
     refresh_marts(ods, wh, start, end)
     return wh.read(MART_NS, COUNT_MART, COUNT_MART_SCHEMA).where(_in_range(F.col("date"), start, end))
 
 
 def quake_daily_avg_magnitude(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Mean magnitude per Europe/Berlin event day after a full load; returns the mean mart."""
     wh, ods = _ods_after_full_load(spark, base_dir, "quake-avg")
     refresh_marts(ods, wh, start, end)
     return wh.read(MART_NS, AVG_MART, AVG_MART_SCHEMA).where(_in_range(F.col("date"), start, end))
 
 
 def quake_daily_marts(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """The earthquake job end to end for a day range; returns both marts joined."""
     return run_quake_marts(read_table(spark, base_dir, FEED_TABLE), _fresh(spark, "quake-marts"), start, end)
 
 
 def quake_latest_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest version of every event across all fetched days."""
     return latest_event_versions(read_table(spark, base_dir, FEED_TABLE))
 
 

@@ -269,11 +269,13 @@ class SensorWarehouse:
         self.wh = warehouse
 
     def create_tables(self) -> None:
+        """Create every sensor table with its declared types if absent."""
         self.wh.create_if_absent(NAMESPACE, self.FACT[0], FACT_STORED_SCHEMA, ["reading_date"])
         for name, schema in (self.DAILY, self.AUDIT, self.MART, self.BATCHES):
             self.wh.create_if_absent(NAMESPACE, name, schema)
 
     def read(self, table: tuple[str, T.StructType]) -> DataFrame:
+        """Read one of the tables with its declared columns."""
         if table is self.FACT:
             return self.wh.read(NAMESPACE, table[0], FACT_STORED_SCHEMA).select(*FACT_SCHEMA.fieldNames())
         return self.wh.read(NAMESPACE, table[0], table[1])
@@ -289,12 +291,15 @@ class SensorWarehouse:
         )
 
     def load_daily_stats(self, per_file: DataFrame) -> None:
+        """Upsert the daily figures by day, the latest file per day winning."""
         self.wh.upsert(NAMESPACE, self.DAILY[0], DAILY_SCHEMA, latest_daily_stats(per_file), ["reading_date"])
 
     def report_batches(self, lines: DataFrame) -> None:
+        """Upsert the per-file input and valid row counts."""
         self.wh.upsert(NAMESPACE, self.BATCHES[0], BATCH_SCHEMA, batch_row_counts(lines), ["file_name"])
 
     def audit(self, check_ts: datetime) -> DataFrame:
+        """Append this run's three audit rows; returns them."""
         self.wh.create_if_absent(NAMESPACE, self.AUDIT[0], AUDIT_SCHEMA)
         rows = quality_audit_rows(self.read(self.FACT), F.lit(check_ts).cast("timestamp"))
         staged = self.wh.stage(rows, "sensor_audit")
@@ -346,10 +351,12 @@ def sensor_clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input lines and valid readings per drop file."""
     return batch_row_counts(read_table(spark, base_dir, RAW_TABLE))
 
 
 def sensor_raw_duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading ids found on two or more raw lines."""
     return raw_duplicate_ids(read_table(spark, base_dir, RAW_TABLE))
 
 

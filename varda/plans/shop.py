@@ -119,6 +119,7 @@ def products_tagged(products: DataFrame, tag: str) -> DataFrame:
 
 
 def product_by_sku(products: DataFrame, sku: str) -> DataFrame:
+    """One product's stock and tags by exact sku."""
     return products.where(F.col("sku") == F.lit(sku)).select(
         "sku", F.col("inventory.in_stock").alias("in_stock"), "tags"
     )
@@ -344,11 +345,13 @@ def unexpired(carts: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def validate_collection(df: DataFrame, collection: str) -> DataFrame:
+    """(id, valid, violations) for every document of a collection."""
     id_col, rules, _ = COLLECTIONS[collection]
     return validate(df, rules, id_col)
 
 
 def unique_key_rejections(customers: DataFrame, products: DataFrame, orders: DataFrame, carts: DataFrame) -> DataFrame:
+    """Rows that break a unique rule, per collection and rule."""
     frames = {CUSTOMERS: customers, PRODUCTS: products, ORDERS: orders, CARTS: carts}
     out = None
     for name, df in frames.items():
@@ -413,6 +416,7 @@ def load_documents(
 
 
 def product_postings(products: DataFrame) -> DataFrame:
+    """Postings over product name, description and tags (as one field)."""
     fields = {
         "name": F.col("name"),
         "description": F.col("description"),
@@ -422,6 +426,7 @@ def product_postings(products: DataFrame) -> DataFrame:
 
 
 def search_products(spark: SparkSession, products: DataFrame, query: str) -> DataFrame:
+    """Products holding any query term, scored and ranked."""
     scored = search(spark, product_postings(products), "sku", query)
     named = scored.join(products.select("sku", "name"), "sku").select("sku", "name", "score")
     return with_row_number(named, [F.col("score").desc(), F.col("sku").asc()])
@@ -433,45 +438,55 @@ def search_products(spark: SparkSession, products: DataFrame, query: str) -> Dat
 def premium_customers_in_city(
     spark: SparkSession, base_dir: str, city: str = "Eldmark", tiers: Sequence[str] = ("gold", "platinum")
 ) -> DataFrame:
+    """Customers of ``city`` whose tier is in ``tiers``."""
     return customers_in_city(read_table(spark, base_dir, CUSTOMERS), city, tiers)
 
 
 def products_with_tag(spark: SparkSession, base_dir: str, tag: str = "streaming") -> DataFrame:
+    """Products whose tags hold ``tag``."""
     return products_tagged(read_table(spark, base_dir, PRODUCTS), tag)
 
 
 def product_point_lookup(spark: SparkSession, base_dir: str, sku: str = "SKU-00-000001") -> DataFrame:
+    """One product by sku with stock and tags."""
     return product_by_sku(read_table(spark, base_dir, PRODUCTS), sku)
 
 
 def order_lines_flat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per ordered item with its line amount."""
     return order_lines(read_table(spark, base_dir, ORDERS))
 
 
 def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and revenue per item category, ranked by revenue."""
     return revenue_by_category(read_table(spark, base_dir, ORDERS))
 
 
 def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grand-total sum and order count per customer id."""
     return revenue_by_customer(read_table(spark, base_dir, ORDERS))
 
 
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with a document, ranked by revenue, with name and email."""
     orders, customers = _tables(spark, base_dir, ORDERS, CUSTOMERS)
     return rank_customers(orders, customers)
 
 
 def open_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid, packed or shipped orders of known customers, ranked by grand total."""
     orders, customers = _tables(spark, base_dir, ORDERS, CUSTOMERS)
     return open_orders_with_email(orders, customers)
 
 
 def customer_order_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer with the sorted array of their orders."""
     customers, orders = _tables(spark, base_dir, CUSTOMERS, ORDERS)
     return orders_per_customer(customers, orders)
 
 
 def collection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and default-filter count per collection."""
     return count_collections(*_tables(spark, base_dir, CUSTOMERS, PRODUCTS, ORDERS, CARTS))
 
 
@@ -489,6 +504,7 @@ def product_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_status_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply status events; writes and returns the updated orders."""
     orders, changes = _tables(spark, base_dir, ORDERS, ORDER_STATUS_CHANGES)
     wh = Warehouse(spark, run_directory(spark, "shop-orders"))
     wh.overwrite(NAMESPACE, ORDERS, apply_order_status_changes(orders, changes))
@@ -496,6 +512,7 @@ def order_status_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cart_upsert_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply cart upserts; writes and returns the carts."""
     carts, upserts = _tables(spark, base_dir, CARTS, CART_UPSERTS)
     wh = Warehouse(spark, run_directory(spark, "shop-carts"))
     wh.overwrite(NAMESPACE, CARTS, apply_cart_upserts(carts, upserts))
@@ -503,6 +520,7 @@ def cart_upsert_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched and inserted counts per change set."""
     return change_match_counts_of(
         *_tables(spark, base_dir, PRODUCTS, PRODUCT_UPDATES, ORDERS, ORDER_STATUS_CHANGES, CARTS, CART_UPSERTS)
     )
@@ -518,32 +536,39 @@ def expire_carts(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_E
 
 
 def validate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schema violations of every customer document."""
     return validate_collection(read_table(spark, base_dir, CUSTOMERS), CUSTOMERS)
 
 
 def validate_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schema violations of every product document."""
     return validate_collection(read_table(spark, base_dir, PRODUCTS), PRODUCTS)
 
 
 def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Schema violations of every order document, item rules included."""
     return validate_collection(read_table(spark, base_dir, ORDERS), ORDERS)
 
 
 def enforce_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that would break a unique index."""
     return unique_key_rejections(*_tables(spark, base_dir, CUSTOMERS, PRODUCTS, ORDERS, CARTS))
 
 
 def shop_documents_load(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Validated load of the four collections into empty tables; returns the counts."""
     frames = dict(zip((CUSTOMERS, PRODUCTS, ORDERS, CARTS), _tables(spark, base_dir, CUSTOMERS, PRODUCTS, ORDERS, CARTS)))
     wh = Warehouse(spark, run_directory(spark, "shop-load"))
     return load_documents(frames, wh, reset=True, strict=strict)
 
 
 def product_text_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product postings table."""
     return product_postings(read_table(spark, base_dir, PRODUCTS))
 
 
 def product_text_search(spark: SparkSession, base_dir: str, query: str = "wireless camera") -> DataFrame:
+    """Products matching any term of ``query``, best first."""
     return search_products(spark, read_table(spark, base_dir, PRODUCTS), query)
 
 

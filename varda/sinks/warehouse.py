@@ -26,6 +26,7 @@ class Warehouse:
         self._staged: set[str] = set()
 
     def path(self, namespace: str, table: str) -> str:
+        """Folder of a table."""
         return f"{self.root}/{namespace}/{table}"
 
     def _fs_path(self, path: str):
@@ -35,6 +36,7 @@ class Warehouse:
         return fs, hpath
 
     def exists(self, namespace: str, table: str) -> bool:
+        """Whether the table's folder exists."""
         fs, hpath = self._fs_path(self.path(namespace, table))
         return bool(fs.exists(hpath))
 
@@ -55,10 +57,12 @@ class Warehouse:
         writer.parquet(self.path(namespace, table))
 
     def read(self, namespace: str, table: str, schema: StructType) -> DataFrame:
+        """The table with its declared columns and types."""
         frame = self.spark.read.schema(schema).parquet(self.path(namespace, table))
         return frame.select(*schema.fieldNames())
 
     def append(self, namespace: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows without touching existing ones."""
         writer = _by_partition(rows, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -94,6 +94,7 @@ def converted(classified: DataFrame, fail_on_bad: bool = False) -> DataFrame:
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
+    """Bad messages with their reason."""
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "value", "reason")
 
 
@@ -202,6 +203,7 @@ def _file_sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool)
 
 
 def run_until_caught_up(queries) -> None:
+    """Wait for the queries to finish; re-raise a query's failure."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -209,12 +211,14 @@ def run_until_caught_up(queries) -> None:
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The published conversions read back."""
     return spark.read.parquet(f"{output_dir}/{SINK_TOPIC}").select(
         "partition", "offset", "key", "celsius", "fahrenheit", "kelvin"
     )
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The quarantined messages read back."""
     return spark.read.parquet(f"{output_dir}/quarantine").select("partition", "offset", "key", "value", "reason")
 
 
@@ -234,6 +238,7 @@ def weather_stream_convert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delivered topic streamed in quarantine mode; quarantined rows."""
     return read_quarantine(spark, _run_over_table(spark, base_dir))
 
 
