@@ -2,11 +2,8 @@
 
 * ``accept_stock_changes``: changes to a counter applied in order, where a change that
   would take the counter below zero is rejected whole. Acceptance depends on every
-  earlier decision for the same key, so it is computed by one ordered pass per key:
-  rows are hash-partitioned by key and sorted, and ``mapInPandas`` walks each partition
-  as a stream of Arrow batches, keeping only the current key's counter. Memory stays
-  bounded however many changes one key has; only the narrow (key, order, delta)
-  columns go through Python.
+  earlier decision for the same key; ``varda.operators.counters`` computes it in
+  parallel over range partitions, so a hot key is spread over many tasks.
 * ``add_to_set_in_order``: append values to an array unless already present, in change
   order, keeping existing order and repeats.
 * ``append_history``: push structs onto an array in change order.
@@ -15,13 +12,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varda.operators.counters import accept_counter_changes
 from varda.operators.dedup import keep_last
 
 def accept_stock_changes(
@@ -38,28 +35,7 @@ def accept_stock_changes(
     changes nothing. A change is rejected when the counter after it would be negative.
     Every input column passes through, so no join is needed to re-attach the changes.
     """
-    out_schema = T.StructType([*changes.schema.fields, T.StructField("accepted", T.BooleanType())])
-
-    # Defined here so it is shipped to Python workers by value.
-    def walk_counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Decide each change of each key in order; rows of one key are contiguous."""
-        current = object()
-        counter = 0
-        for batch in batches:
-            accepted = []
-            for k, first, step in zip(batch[key].tolist(), batch[start].tolist(), batch[delta].tolist()):
-                if k != current:
-                    current = k
-                    counter = 0 if pd.isna(first) else int(first)
-                proposed = counter + (0 if pd.isna(step) else int(step))
-                ok = proposed >= 0
-                if ok:
-                    counter = proposed
-                accepted.append(ok)
-            yield batch.assign(accepted=accepted)
-
-    ordered = changes.repartition(key).sortWithinPartitions(key, *order, change_id)
-    return ordered.mapInPandas(walk_counters, out_schema)
+    return accept_counter_changes(changes, key, change_id, order, delta, start)
 
 
 def add_to_set_in_order(
