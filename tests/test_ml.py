@@ -8,7 +8,8 @@ import tempfile
 from pyspark.ml import PipelineModel
 
 from tests.support import assert_same_rows, spark_rows
-from varda.plans import ml
+from varda.plans import ml, shop
+from varda.sinks.warehouse import Warehouse
 from varda.sources.tables import read_table
 
 
@@ -51,3 +52,10 @@ def test_run_record_matches_the_evaluation(spark, sf_dir):
     assert recorded["test_rows"] == evaluated["test_rows"]
     assert abs(recorded["accuracy"] - evaluated["accuracy"]) < 1e-12
     assert recorded["train_rows"] + recorded["test_rows"] == read_table(spark, sf_dir, ml.TABLE).count()
+
+
+def test_scoring_works_after_a_document_load_in_the_same_session(spark, data_root, sf_dir):
+    base = os.path.join(data_root, "odd")
+    frames = {name: read_table(spark, base, name) for name in shop.COLLECTIONS}
+    shop.load_documents(frames, Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))).collect()
+    assert ml.score_model(spark, sf_dir).count() > 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varda.functions.text import full_name
@@ -403,12 +403,14 @@ def load_documents(
     mode = "overwrite" if reset else "append"
     report = []
     for name, (loaded, rejected) in splits.items():
-        # Rows are counted while they are written, so the tables are not read again.
+        # Each side is staged once, counted from the staged files and then published,
+        # so the validation and unique checks run once per collection.
         written = {}
         for label, rows, table in (("loaded", loaded, name), ("rejected", rejected, f"{name}_rejected")):
-            seen = Observation(f"{name}_{label}")
-            rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(warehouse.path(NAMESPACE, table))
-            written[label] = seen.get["n"]
+            staged, folder = warehouse.stage_folder(rows, f"{name}_{label}")
+            written[label] = staged.count()
+            staged.write.mode(mode).parquet(warehouse.path(NAMESPACE, table))
+            warehouse.discard(folder)
         report.append((name, frames[name].count(), written["loaded"], written["rejected"]))
     return warehouse.spark.createDataFrame(
         report, "collection string, input_rows bigint, loaded_rows bigint, rejected_rows bigint"
