@@ -194,3 +194,25 @@ def test_json_order_items_are_type_checked_per_element(spark, sf_dir):
     df = spark.createDataFrame([(doc,)], "value string")
     got = validate_json(df, "value", schema, shop.ORDER_RULES, "order_id").first()
     assert "bsonType:items.quantity" in got["violations"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejected_product_changes_are_the_replay_rejections(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    products = read_table(spark, base, shop.PRODUCTS).toPandas()
+    updates = read_table(spark, base, shop.PRODUCT_UPDATES).toPandas()
+    stock = {}
+    for p in products.itertuples(index=False):
+        value = (p.inventory or {}).get("in_stock")
+        stock[p.sku] = 0 if value is None or pd.isna(value) else int(value)
+    expected = set()
+    for u in updates.sort_values(["requested_at", "update_id"]).itertuples(index=False):
+        if u.sku not in stock:
+            continue
+        proposed = stock[u.sku] + (0 if pd.isna(u.stock_delta) else int(u.stock_delta))
+        if proposed < 0:
+            expected.add(int(u.update_id))
+        else:
+            stock[u.sku] = proposed
+    got = {r["update_id"] for r in shop.product_change_rejections(spark, base).collect()}
+    assert got == expected

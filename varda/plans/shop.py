@@ -505,6 +505,45 @@ def product_change_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def product_change_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product changes rejected because they would take stock below zero, with the reason."""
+    products, updates = _tables(spark, base_dir, PRODUCTS, PRODUCT_UPDATES)
+    _, rejected = apply_product_changes(products, updates)
+    return rejected.select("update_id", "sku", "stock_delta", "requested_at", "reason")
+
+
+def skipped_status_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Status events that change nothing: 'invalid_status' first, else 'unknown_order'."""
+    known = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    flagged = changes.join(known, "order_id", "left")
+    reason = F.when(~F.col("new_status").isin(*ORDER_STATUSES), F.lit("invalid_status")).when(
+        F.col("_known").isNull(), F.lit("unknown_order")
+    )
+    return flagged.select("change_id", "order_id", "new_status", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def order_status_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order status events skipped because the status is not allowed or the order is unknown."""
+    orders, changes = _tables(spark, base_dir, ORDERS, ORDER_STATUS_CHANGES)
+    return skipped_status_changes(orders, changes)
+
+
+def shop_documents_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document a validated load sets aside, with its collection, id and reasons."""
+    frames = dict(zip(COLLECTIONS, _tables(spark, base_dir, *COLLECTIONS)))
+    out = None
+    for name, df in frames.items():
+        id_col = COLLECTIONS[name][0]
+        _, rejected = split_valid(df, name)
+        part = rejected.select(
+            F.lit(name).alias("collection"), F.col(id_col).cast("string").alias("document_id"), "violations"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def order_status_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply status events; writes and returns the updated orders."""
     orders, changes = _tables(spark, base_dir, ORDERS, ORDER_STATUS_CHANGES)
@@ -792,3 +831,36 @@ WITH postings AS ({PRODUCT_TEXT_POSTINGS_SQL}), scored AS (
 SELECT s.sku, p.name, s.score, CAST(row_number() OVER (ORDER BY s.score DESC, s.sku) AS INTEGER) AS rank
 FROM scored s JOIN products p USING (sku)
 """
+
+
+def _rejected_sql(table: str) -> str:
+    """Documents of one collection that break a schema rule, or a unique rule among the valid."""
+    id_col, rules, unique_cols = COLLECTIONS[table]
+    clashes = ", ".join(
+        f"CASE WHEN {c} IS NOT NULL AND row_number() OVER (PARTITION BY {c} ORDER BY {id_col}) > 1 "
+        f"THEN 'unique:{c}' END"
+        for c in unique_cols
+    )
+    return f"""
+SELECT * FROM (
+  WITH checked AS (SELECT *, {_violations_sql(rules)} AS violations FROM {table}),
+  valid AS (
+    SELECT *, list_filter([{clashes}], lambda v: v IS NOT NULL) AS clash FROM checked WHERE len(violations) = 0
+  )
+  SELECT '{table}' AS collection, CAST({id_col} AS VARCHAR) AS document_id, violations
+  FROM checked WHERE len(violations) > 0
+  UNION ALL
+  SELECT '{table}', CAST({id_col} AS VARCHAR), list_sort(clash) FROM valid WHERE len(clash) > 0
+)"""
+
+
+SHOP_DOCUMENTS_REJECTED_SQL = "\nUNION ALL".join(_rejected_sql(name) for name in COLLECTIONS)
+
+ORDER_STATUS_REJECTIONS_SQL = """
+SELECT change_id, order_id, new_status,
+  CASE WHEN new_status NOT IN ('created', 'paid', 'packed', 'shipped', 'delivered', 'cancelled') THEN 'invalid_status'
+       ELSE 'unknown_order' END AS reason
+FROM order_status_changes
+WHERE new_status NOT IN ('created', 'paid', 'packed', 'shipped', 'delivered', 'cancelled')
+   OR order_id NOT IN (SELECT order_id FROM shop_orders)
+"""
