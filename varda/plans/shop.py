@@ -864,3 +864,53 @@ FROM order_status_changes
 WHERE new_status NOT IN ('created', 'paid', 'packed', 'shipped', 'delivered', 'cancelled')
    OR order_id NOT IN (SELECT order_id FROM shop_orders)
 """
+
+# Product changes walked one at a time per sku by a recursive query.
+_PRODUCT_WALK_CTE = """
+WITH RECURSIVE ordered AS (
+  SELECT u.update_id, u.sku, u.stock_delta, u.set_last_purchase_at, u.add_tag, u.requested_at,
+    coalesce(p.inventory.in_stock, 0) AS start_stock,
+    row_number() OVER (PARTITION BY u.sku ORDER BY u.requested_at, u.update_id) AS rn
+  FROM product_updates u JOIN products p ON u.sku = p.sku
+), walk AS (
+  SELECT sku, CAST(0 AS BIGINT) AS rn, CAST(any_value(start_stock) AS BIGINT) AS stock,
+    CAST(NULL AS BIGINT) AS update_id, CAST(NULL AS BOOLEAN) AS accepted
+  FROM ordered GROUP BY sku
+  UNION ALL
+  SELECT o.sku, o.rn,
+    CASE WHEN w.stock + coalesce(o.stock_delta, 0) >= 0 THEN w.stock + coalesce(o.stock_delta, 0) ELSE w.stock END,
+    o.update_id, w.stock + coalesce(o.stock_delta, 0) >= 0
+  FROM walk w JOIN ordered o ON o.sku = w.sku AND o.rn = w.rn + 1
+), decided AS (
+  SELECT o.*, w.accepted FROM ordered o JOIN walk w ON w.update_id = o.update_id
+)"""
+
+PRODUCT_CHANGE_REJECTIONS_SQL = (
+    _PRODUCT_WALK_CTE
+    + """
+SELECT update_id, sku, stock_delta, requested_at, 'stock_below_zero' AS reason FROM decided WHERE NOT accepted
+"""
+)
+
+PRODUCT_CHANGE_APPLY_SQL = (
+    _PRODUCT_WALK_CTE
+    + """, per_sku AS (
+  SELECT sku, sum(stock_delta) FILTER (WHERE accepted) AS delta,
+    arg_max(set_last_purchase_at, (requested_at, update_id)) FILTER (WHERE accepted AND set_last_purchase_at IS NOT NULL)
+      AS purchase
+  FROM decided GROUP BY sku
+), first_tags AS (
+  SELECT d.sku, d.add_tag, d.requested_at, d.update_id FROM decided d JOIN products p ON p.sku = d.sku
+  WHERE d.accepted AND d.add_tag IS NOT NULL AND NOT list_contains(p.tags, d.add_tag)
+  QUALIFY row_number() OVER (PARTITION BY d.sku, d.add_tag ORDER BY d.requested_at, d.update_id) = 1
+), added AS (
+  SELECT sku, list(add_tag ORDER BY requested_at, update_id) AS tags FROM first_tags GROUP BY sku
+)
+SELECT p.sku,
+  CASE WHEN s.delta IS NULL THEN p.inventory.in_stock
+       ELSE CAST(coalesce(p.inventory.in_stock, 0) + s.delta AS INTEGER) END AS in_stock,
+  coalesce(s.purchase, p.last_demo_purchase_at) AS last_demo_purchase_at,
+  CASE WHEN a.tags IS NULL THEN p.tags ELSE list_concat(coalesce(p.tags, []), a.tags) END AS tags
+FROM products p LEFT JOIN per_sku s ON s.sku = p.sku LEFT JOIN added a ON a.sku = p.sku
+"""
+)
