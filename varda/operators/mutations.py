@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from varda.operators.counters import accept_counter_changes
 from varda.operators.dedup import keep_last
