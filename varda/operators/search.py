@@ -34,12 +34,24 @@ def query_terms(spark: SparkSession, query: str) -> DataFrame:
     return spark.range(1).select(F.explode(F.array_distinct(tokens(F.lit(query)))).alias("term"))
 
 
+def _share() -> Column:
+    """A term's share of its field as an exact decimal with 20 places.
+
+    A tie at that precision would need a field of about two million tokens, and
+    decimal sums do not depend on the order of their parts.
+    """
+    return F.col("term_count").cast("decimal(10,0)") / F.col("field_tokens").cast("decimal(19,0)")
+
+
 def search(spark: SparkSession, index: DataFrame, id_col: str, query: str) -> DataFrame:
-    """(id, score) of documents holding any query term.
+    """(id, score, score_exact) of documents holding any query term.
 
-    The query's terms are a handful of rows bounded by the query text, so they are
-    broadcast; the postings table is never shuffled for the match.
+    ``score_exact`` is the same sum in exact decimal arithmetic, so equal scores rank
+    as ties whatever order the partial sums arrive in. The query's terms are a handful
+    of rows bounded by the query text, so they are broadcast; the postings table is
+    never shuffled for the match.
     """
     terms = F.broadcast(query_terms(spark, query))
     matched = index.join(terms, "term")
-    return matched.groupBy(id_col).agg(F.sum(F.col("term_count") / F.col("field_tokens")).alias("score"))
+    exact = matched.groupBy(id_col).agg(F.sum(_share()).alias("score_exact"))
+    return exact.select(id_col, F.col("score_exact").cast("double").alias("score"), "score_exact")

@@ -430,8 +430,9 @@ def product_postings(products: DataFrame) -> DataFrame:
 def search_products(spark: SparkSession, products: DataFrame, query: str) -> DataFrame:
     """Products holding any query term, scored and ranked."""
     scored = search(spark, product_postings(products), "sku", query)
-    named = scored.join(products.select("sku", "name"), "sku").select("sku", "name", "score")
-    return with_row_number(named, [F.col("score").desc(), F.col("sku").asc()])
+    named = scored.join(products.select("sku", "name"), "sku").select("sku", "name", "score", "score_exact")
+    ranked = with_row_number(named, [F.col("score_exact").desc(), F.col("sku").asc()])
+    return ranked.select("sku", "name", "score", "rank")
 
 
 # ---------------------------------------------------------------- jobs over a base folder
@@ -825,10 +826,14 @@ SELECT sku, field, term, count(*) AS term_count, field_tokens FROM words GROUP B
 
 PRODUCT_TEXT_SEARCH_SQL = f"""
 WITH postings AS ({PRODUCT_TEXT_POSTINGS_SQL}), scored AS (
-  SELECT sku, sum(term_count / field_tokens) AS score FROM postings
-  WHERE term IN ('wireless', 'camera') GROUP BY sku
+  -- each share rounded half up to 20 places, summed exactly in 128-bit integers
+  SELECT sku,
+    sum((2 * CAST(term_count AS HUGEINT) * CAST('100000000000000000000' AS HUGEINT) + field_tokens)
+        // (2 * field_tokens)) AS exact
+  FROM postings WHERE term IN ('wireless', 'camera') GROUP BY sku
 )
-SELECT s.sku, p.name, s.score, CAST(row_number() OVER (ORDER BY s.score DESC, s.sku) AS INTEGER) AS rank
+SELECT s.sku, p.name, CAST(s.exact AS DOUBLE) / 1e20 AS score,
+  CAST(row_number() OVER (ORDER BY s.exact DESC, s.sku) AS INTEGER) AS rank
 FROM scored s JOIN products p USING (sku)
 """
 
