@@ -13,8 +13,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from varda.operators.ranking import with_row_number
 from varda.plans import sensors, shop
-from varda.sinks.warehouse import Warehouse
+from varda.sinks.warehouse import Warehouse, upsert_frames
 from varda.sources.tables import read_table
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -139,3 +142,30 @@ def test_strict_load_fails_on_a_rejected_document_before_writing(spark, data_roo
     with pytest.raises(ValueError, match="rejected"):
         shop.load_documents(frames, wh, strict=True)
     assert not wh.exists(shop.NAMESPACE, shop.CUSTOMERS)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    values=st.lists(st.tuples(st.integers(-3, 3), st.integers(0, 10_000)), min_size=1, max_size=60, unique_by=lambda v: v[1]),
+    parts=st.integers(1, 6),
+)
+def test_row_numbers_do_not_depend_on_partitioning(spark, values, parts):
+    df = spark.createDataFrame(values, "a int, b int").repartition(parts)
+    ours = {r["b"]: r["rank"] for r in with_row_number(df, [F.col("a").desc(), F.col("b").asc()], partitions=parts).collect()}
+    expected = sorted(values, key=lambda v: (-v[0], v[1]))
+    assert ours == {b: i + 1 for i, (_, b) in enumerate(expected)}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    old=st.dictionaries(st.integers(0, 20), st.integers(0, 9), max_size=15),
+    new=st.dictionaries(st.integers(0, 20), st.integers(10, 19), max_size=15),
+)
+def test_keyed_upsert_is_idempotent_and_keeps_unmatched_rows(spark, old, new):
+    target = spark.createDataFrame(list(old.items()) or [], "k int, v int")
+    source = spark.createDataFrame(list(new.items()) or [], "k int, v int")
+    once = upsert_frames(target, source, ["k"])
+    twice = upsert_frames(once, source, ["k"])
+    expected = {**old, **new}
+    assert {r["k"]: r["v"] for r in once.collect()} == expected
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
