@@ -1,5 +1,6 @@
-"""Properties on random inputs: cleaning equals a plain-Python reading of the rules,
-whatever the partitioning; a document load splits input into loaded plus rejected."""
+"""Properties on random inputs: cleaning equals a plain-Python reading of the rules and
+row numbers equal a sort, whatever the partitioning; upserts are idempotent; a document
+load splits its input into loaded plus rejected."""
 
 from __future__ import annotations
 
@@ -12,7 +13,6 @@ import tempfile
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from varda.operators.ranking import with_row_number
