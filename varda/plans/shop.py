@@ -33,6 +33,8 @@ LOYALTY_TIERS = ("bronze", "silver", "gold", "platinum")
 ORDER_STATUSES = ("created", "paid", "packed", "shipped", "delivered", "cancelled")
 OPEN_STATUSES = ("paid", "packed", "shipped")
 
+# Schema rules of each collection: required paths, allowed values, minimums and
+# per-item rules of order lines. Carts have no schema rules.
 CUSTOMER_RULES = DocumentRules(
     required=(
         "customer_id",
