@@ -111,3 +111,14 @@ def test_delay_bound_prunes_load_days_without_changing_results(spark, sf_dir):
     pruned_frame = quakes.daily_event_stats(ods, start, end, max_delay_days=7)
     assert "PartitionFilters: [isnotnull(load_date" in pruned_frame._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, pruned_frame.collect())) == exact
+
+
+def test_append_mode_numbers_the_copies_of_the_reloaded_day(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "quake_feed")
+    first_day = feed.agg(F.min("load_date")).first()[0]
+    got = quakes.quake_ods_append_load(spark, sf_dir)
+    copies = {(r["load_date"], r["copy"]): r["n"] for r in got.groupBy("load_date", "copy").agg(F.count(F.lit(1)).alias("n")).collect()}
+    day_rows = feed.where(F.col("load_date") == first_day).count()
+    assert copies[(first_day, 1)] == copies[(first_day, 2)] == day_rows
+    assert all(copy == 1 for (day, copy) in copies if day != first_day)
+    assert got.count() == feed.count() + day_rows
