@@ -216,3 +216,14 @@ def test_rejected_product_changes_are_the_replay_rejections(spark, data_root, fo
             stock[u.sku] = proposed
     got = {r["update_id"] for r in shop.product_change_rejections(spark, base).collect()}
     assert got == expected
+
+
+def test_expiry_rerun_removes_nothing_more_and_keeps_open_carts(spark, sf_dir):
+    carts = read_table(spark, sf_dir, shop.CARTS)
+    once = shop.unexpired(carts, shop.DEFAULT_EXPIRY_AS_OF)
+    twice = shop.unexpired(once, shop.DEFAULT_EXPIRY_AS_OF)
+    assert once.count() == twice.count()
+    never = carts.where(F.col("expires_at").isNull()).count()
+    assert once.where(F.col("expires_at").isNull()).count() == never
+    cutoff = dt.datetime(2026, 2, 15)
+    assert all(r["expires_at"] is None or r["expires_at"] > cutoff for r in once.collect())
