@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable, Iterable
+from struct import pack
 
 import numpy as np
 
@@ -27,10 +28,10 @@ class WordIds(dict):
         if len(self) >= self.limit:
             self.clear()
         core = word.rstrip(string.punctuation) if self.split_marks else word
-        if len(core) < len(word) and core[-1:].isalpha():
+        if len(core) < len(word) and core[-1:].lower().isalpha():
             found = self[core] + self[word[len(core) :]]
         else:
-            found = np.array(self.encode(word), "<u4").tobytes()
+            found = pack(f"<{len(ids := self.encode(word))}I", *ids)
         self[word] = found
         return found
 
