@@ -44,9 +44,9 @@ class ShingleReader:
         start, end, first = self.tokens.bounds(text, rows)
         words, row, counts = self.tokens.hashes(text, start, end), row_of(first), np.diff(first)
         shingles = np.zeros(len(words), np.uint64)
-        for at in range(self.width):
-            inside = np.concatenate([row[at:] == row[: len(row) - at], np.zeros(min(at, len(row)), bool)])
-            following = np.concatenate([words[at:], np.zeros(min(at, len(row)), np.uint64)])
+        for at in range(min(self.width, len(words))):
+            inside = np.concatenate([row[at:] == row[: len(row) - at], np.zeros(at, bool)])
+            following = np.concatenate([words[at:], np.zeros(at, np.uint64)])
             shingles = np.where(inside, mix(shingles * np.uint64(0x2545F4914F6CDD1D) + following), shingles)
         place = np.arange(len(words)) - first[row]
         whole = (place + self.width <= counts[row]) | (place == 0)

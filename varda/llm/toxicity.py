@@ -92,9 +92,10 @@ def ftrl_weights(examples: list[np.ndarray], labels: list[int], epochs: int = EP
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
+    filled = [batch for batch in batches if len(batch)]
+    if not filled:
         return
+    table = pa.Table.from_batches(filled)
     bias = np.zeros(1, np.int64)  # bucket 0 is in every example
     examples = [np.union1d(bias, x) for x in (f.values.to_numpy() for f in table["features"])]
     weights = ftrl_weights(examples, table["toxic"].to_pylist())
