@@ -65,11 +65,10 @@ def test_reference_conversions(spark):
     assert reasons == {3: "bad_temperature_type", 4: "missing_temperature", 5: "missing_current", 6: "malformed_json"}
 
 
-def test_redelivery_window_keeps_one_row_per_message(spark, sf_dir):
-    output = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = weather.delivered_messages(spark, sf_dir, file_pattern="weather_messages.parquet")
-    weather.run_until_caught_up(
-        weather.start_conversion(stream, output, quarantine=True, redelivery_window="1 day")
-    )
-    good, bad = weather.convert_batch(read_table(spark, sf_dir, "weather_messages"))
-    assert_same_rows(spark_rows(weather.read_published(spark, output)), spark_rows(good.drop("value")), "window")
+def test_text_after_the_object_and_infinite_numbers_are_bad(spark):
+    # Made-up messages.
+    values = ['{"current":{"temperature_2m":1}} junk', '{"current":{"temperature_2m":1}},{}', '{"current":{"temperature_2m":1e400}}']
+    rows = [("t", 0, i, "k", value, None) for i, value in enumerate(values)]
+    good, bad = weather.convert_batch(spark.createDataFrame(rows, weather.MESSAGE_SCHEMA))
+    assert good.count() == 0
+    assert [r["reason"] for r in bad.orderBy("offset").collect()] == ["malformed_json"] * 2 + ["bad_temperature_type"]

@@ -48,22 +48,29 @@ def _is_number(v: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def _is_finite(c: Column) -> Column:
+    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Adds ``celsius`` and ``reason`` (null for a good message).
 
     Reasons, first match wins: malformed_json (null or not a JSON object),
     missing_current, missing_temperature (absent or JSON null), bad_temperature_type.
     """
-    body = F.try_parse_json(F.col("value"))
+    # Inside brackets, text after the object breaks the parse instead of being ignored.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    body = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     current = F.try_variant_get(body, "$.current", "variant")
     temperature = F.try_variant_get(body, "$.current.temperature_2m", "variant")
+    celsius = F.try_variant_get(temperature, "$", "double")
     reason = (
         F.when(body.isNull() | ~_is_object(body), F.lit("malformed_json"))
         .when(current.isNull() | ~_is_object(current), F.lit("missing_current"))
         .when(temperature.isNull() | F.is_variant_null(temperature), F.lit("missing_temperature"))
-        .when(~_is_number(temperature), F.lit("bad_temperature_type"))
+        .when(~_is_number(temperature) | ~_is_finite(celsius), F.lit("bad_temperature_type"))
     )
-    celsius = F.try_variant_get(temperature, "$", "double")
     return messages.withColumns({"reason": reason}).withColumn(
         "celsius", F.when(F.col("reason").isNull(), celsius)
     )
@@ -107,13 +114,19 @@ def convert_batch(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- sources
 
 
-def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str = SOURCE_TOPIC) -> DataFrame:
-    """The topic as a stream of (topic, partition, offset, key, value, timestamp) text rows."""
+def kafka_messages(
+    spark: SparkSession, bootstrap_servers: str, topic: str = SOURCE_TOPIC, starting_offsets: str = "earliest"
+) -> DataFrame:
+    """The topic as a stream of (topic, partition, offset, key, value, timestamp) text rows.
+
+    A new reader starts at ``starting_offsets``: ``earliest``, or ``latest`` for what arrives
+    from now on. A restarted one goes on from its checkpoint.
+    """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
         .load()
     )
     return raw.select(
@@ -141,18 +154,12 @@ def delivered_messages(
 # ---------------------------------------------------------------- the job
 
 
-def drop_redeliveries(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+def drop_redeliveries(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset).
 
-    Without a window the stream keeps every message id in its state, which is exact for
-    any replay order. With a window (for example ``"1 day"``), a redelivery is expected
-    within that broker time of the first delivery; state older than the watermark is
-    dropped, and so are first deliveries arriving later than the window.
+    The stream keeps every message id in its state, which is exact for any replay order.
     """
-    rows = messages.select(*MESSAGE_SCHEMA.fieldNames())
-    if redelivery_window is None:
-        return rows.dropDuplicates(list(MESSAGE_ID))
-    return rows.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    return messages.select(*MESSAGE_SCHEMA.fieldNames()).dropDuplicates(list(MESSAGE_ID))
 
 
 def start_conversion(
@@ -160,7 +167,6 @@ def start_conversion(
     output_dir: str,
     quarantine: bool = False,
     available_now: bool = True,
-    redelivery_window: str | None = None,
 ):
     """Start the conversion; returns the running queries (good sink, and quarantine sink).
 
@@ -168,7 +174,7 @@ def start_conversion(
     rows and both checkpoints; restarting with the same folder resumes where it stopped.
     By default a bad message fails the job.
     """
-    unique = drop_redeliveries(messages, redelivery_window)
+    unique = drop_redeliveries(messages)
     classified = classify_messages(unique)
     queries = []
     good = converted(classified, fail_on_bad=not quarantine)
