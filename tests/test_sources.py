@@ -1,4 +1,4 @@
-"""CSV drop files and JSON documents as inputs, and callers' own pandas functions."""
+"""CSV drop files and JSON documents as inputs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 
 import pytest
 
-from varda.functions.udf import apply_aggregate, apply_scalar
 from varda.plans import sensors, shop
 from varda.sources.files import read_csv_drops, read_documents
 from varda.sources.tables import read_table
@@ -50,9 +49,16 @@ def test_json_documents_round_trip_through_validation(spark, sf_dir):
     assert before == after
 
 
-def test_callers_functions_run_on_batches(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 10.0)], "k string, v double")
-    doubled = df.select(apply_scalar("v", lambda s: s * 2, "double").alias("w")).collect()
-    assert sorted(r["w"] for r in doubled) == [2.0, 6.0, 20.0]
-    spans = apply_aggregate(df, ["k"], "v", lambda s: float(s.max() - s.min()), "double", "span")
-    assert {r["k"]: r["span"] for r in spans.collect()} == {"a": 2.0, "b": 0.0}
+def test_csv_columns_are_matched_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up drop files with their columns in different orders.
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("id,temperature,humidity\n1,20,50\n")
+    with open(os.path.join(folder, "b c.csv"), "w") as f:
+        f.write("humidity,id,temperature\n51,2,21\n")
+    rows = read_csv_drops(spark, folder, ["id"]).select("id", "temperature", "humidity").collect()
+    assert sorted(map(tuple, rows)) == [("1", "20", "50"), ("2", "21", "51")]
+    with open(os.path.join(folder, "d.csv"), "w") as f:
+        f.write("id\n3\n")
+    with pytest.raises(ValueError, match="d.csv: missing columns: temperature, humidity"):
+        read_csv_drops(spark, folder, ["id", "temperature", "humidity"])
