@@ -20,9 +20,9 @@ from varda.plans import sensors, shop
 from varda.sinks.warehouse import Warehouse, upsert_frames
 from varda.sources.tables import read_table
 
-NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 STAMP = re.compile(
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\Z"
 )
 
 
@@ -129,9 +129,16 @@ def test_document_load_splits_every_collection(spark, data_root):
         row = counts[name]
         assert row["input_rows"] == df.count() == row["loaded_rows"] + row["rejected_rows"]
     again = {r["collection"]: r for r in shop.load_documents(frames, wh, reset=False).collect()}
-    assert all(tuple(again[n]) == tuple(counts[n]) for n in frames)
+    assert all(again[n]["loaded_rows"] == 0 for n in frames)
     stored = spark.read.parquet(wh.path(shop.NAMESPACE, shop.CUSTOMERS)).count()
-    assert stored == 2 * counts[shop.CUSTOMERS]["loaded_rows"]
+    assert stored == counts[shop.CUSTOMERS]["loaded_rows"]
+
+
+def test_of_two_copies_of_a_document_one_is_loaded(spark, sf_dir):
+    product = shop.split_valid(read_table(spark, sf_dir, shop.PRODUCTS), shop.PRODUCTS)[0].limit(1)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    report = shop.load_documents({shop.PRODUCTS: product.union(product)}, wh).first()
+    assert (report["loaded_rows"], report["rejected_rows"]) == (1, 1)
 
 
 def test_strict_load_fails_on_a_rejected_document_before_writing(spark, data_root):

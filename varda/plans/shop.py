@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varda.functions.text import full_name
@@ -190,8 +190,12 @@ def open_orders_with_email(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def orders_per_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every customer with the sorted array of their orders (empty when none)."""
-    summaries = orders.where(F.col("customer_id").isNotNull()).select(
+    """Every customer with the sorted array of their orders (empty when none).
+
+    Orders of unknown customers are dropped before any array is built.
+    """
+    known = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    summaries = known.select(
         "customer_id",
         F.struct("order_id", "status", F.col("totals.grand_total_eur").alias("grand_total_eur")).alias("o"),
     )
@@ -364,22 +368,32 @@ def unique_key_rejections(customers: DataFrame, products: DataFrame, orders: Dat
     return out
 
 
-def split_valid(df: DataFrame, collection: str) -> tuple[DataFrame, DataFrame]:
+def split_valid(df: DataFrame, collection: str, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected): schema rules first, then unique rules among the valid rows.
 
-    Rejected rows keep every field and gain ``violations`` with the reasons.
+    Of several valid copies of one id, one is loaded. Values that a ``stored`` document
+    already holds are taken. Rejected rows keep every field and gain ``violations`` with the
+    reasons.
     """
     id_col, rules, unique_cols = COLLECTIONS[collection]
     checked = df.withColumn("violations", violations(rules))
-    valid = checked.where(F.size("violations") == 0)
-    clashes = None
+    copies = Window.partitionBy(id_col).orderBy(F.xxhash64(*df.columns))
+    valid = checked.where(F.size("violations") == 0).withColumn("_copy", F.row_number().over(copies))
+    clashes = valid.select(id_col, F.lit(f"unique:{id_col}").alias("reason")).limit(0)
     for column in unique_cols:
-        part = unique_rejections(valid, collection, column, id_col).select(
-            F.col("row_id").alias(id_col), F.concat(F.lit("unique:"), F.col("constraint")).alias("reason")
-        )
-        clashes = part if clashes is None else clashes.unionByName(part)
-    reasons = clashes.groupBy(id_col).agg(F.array_sort(F.collect_set("reason")).alias("_unique"))
-    marked = valid.join(reasons, id_col, "left")
+        reason = F.lit(f"unique:{column}").alias("reason")
+        if column != id_col:
+            shared = unique_rejections(valid, collection, column, id_col)
+            clashes = clashes.unionByName(shared.select(F.col("row_id").alias(id_col), reason))
+        if stored is not None:
+            taken = valid.join(stored.select(column), column, "left_semi")
+            clashes = clashes.unionByName(taken.select(id_col, reason))
+    reasons = clashes.groupBy(id_col).agg(F.collect_set("reason").alias("_clashes"))
+    none = F.array().cast("array<string>")
+    repeated = F.when(F.col("_copy") > 1, F.array(F.lit(f"unique:{id_col}"))).otherwise(none)
+    found = F.array_sort(F.array_union(F.coalesce("_clashes", none), repeated))
+    marked = valid.join(reasons, id_col, "left").withColumn("_unique", F.when(F.size(found) > 0, found))
+    marked = marked.drop("_clashes", "_copy")
     loaded = marked.where(F.col("_unique").isNull()).drop("_unique", "violations")
     clashing = marked.where(F.col("_unique").isNotNull()).withColumn("violations", F.col("_unique")).drop("_unique")
     rejected = checked.where(F.size("violations") > 0).unionByName(clashing)
@@ -393,10 +407,15 @@ def load_documents(
 
     Loaded documents keep their nested schema; rejected ones go to ``<name>_rejected``
     with their violations. ``reset`` replaces earlier contents; otherwise rows are
-    appended. ``strict`` fails on the first rejected document before anything is written.
+    appended, and the unique rules also hold against the documents loaded before. ``strict`` fails on the first rejected document before anything is written.
     The report has one row per collection (a handful of numbers built on the driver).
     """
-    splits = {name: split_valid(df, name) for name, df in frames.items()}
+    stored = {
+        name: warehouse.read(NAMESPACE, name, df.schema)
+        for name, df in frames.items()
+        if not reset and warehouse.exists(NAMESPACE, name)
+    }
+    splits = {name: split_valid(df, name, stored.get(name)) for name, df in frames.items()}
     if strict:
         for name, (_, rejected) in splits.items():
             first = rejected.select(COLLECTIONS[name][0], "violations").first()
