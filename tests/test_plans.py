@@ -61,6 +61,7 @@ def test_keep_last_is_limited_before_the_shuffle(spark, sf_dir):
     plan = plan_text(sensors.clean_readings(read_table(spark, sf_dir, "sensor_readings_raw")))
     assert "WindowGroupLimit" in plan
     assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
 
 
 def test_ranked_results_are_range_partitioned(spark, sf_dir):

@@ -101,16 +101,13 @@ def test_catch_up_fetches_each_day_of_the_range(spark):
     assert quakes.read_raw_days(wh).count() == 2
 
 
-def test_delay_bound_prunes_load_days_without_changing_results(spark, sf_dir):
-    feed = read_table(spark, sf_dir, "quake_feed")
+def test_rerun_of_a_day_that_lost_its_rows_clears_it(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "quake_feed").where("load_date between '2026-02-01' and '2026-02-04'")
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    quakes.load_ods(quakes.land_raw_days(feed, wh), wh, "replace")
-    ods = quakes.read_ods(wh)
-    start, end = dt.date(2026, 2, 1), dt.date(2026, 2, 10)
-    exact = sorted(map(tuple, quakes.daily_event_stats(ods, start, end).collect()))
-    pruned_frame = quakes.daily_event_stats(ods, start, end, max_delay_days=7)
-    assert "PartitionFilters: [isnotnull(load_date" in pruned_frame._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, pruned_frame.collect())) == exact
+    quakes.run_quake_marts(feed, wh, "2026-02-01", "2026-02-04")
+    quakes.run_quake_marts(feed.where("load_date != '2026-02-02'"), wh, "2026-02-02", "2026-02-03")
+    expected = feed.where("load_date != '2026-02-02'").count()
+    assert quakes.read_raw_days(wh).count() == quakes.read_ods(wh).count() == expected
 
 
 def test_append_mode_numbers_the_copies_of_the_reloaded_day(spark, sf_dir):

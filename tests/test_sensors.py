@@ -11,9 +11,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, spark_rows
 from varda.operators.quality import MissingColumnsError
 from varda.plans import sensors
 from varda.sinks.warehouse import Warehouse
+from varda.sources.tables import read_table
 
 COLUMNS = [
     "file_name",
@@ -256,3 +258,23 @@ def test_incremental_mart_refresh_equals_a_full_rebuild(spark):
     # The 13th lost its only reading; like a full rebuild, the upsert keeps its old row.
     stale = [r for r in incremental if r[0] == dt.date(2026, 2, 13)]
     assert sorted(incremental, key=str) == sorted(full + stale, key=str)
+
+
+def test_mart_takes_in_days_of_a_load_that_ended_halfway(spark, sf_dir):
+    lines = read_table(spark, sf_dir, "sensor_readings_raw")
+    hours = [lines.where(F.col("file_name").startswith(f"readings_202602{day}_09")) for day in (12, 13, 14)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    sensors.run_sensor_load(hours[0], wh)
+    sensors.SensorWarehouse(wh).load_facts(sensors.clean_per_file(hours[1]))  # ends before the mart refresh
+    tables = sensors.run_sensor_load(hours[2], wh)
+    expected = sensors.site_daily_stats(tables.read(tables.FACT))
+    assert_same_rows(spark_rows(tables.read(tables.MART)), spark_rows(expected), "mart")
+
+
+def test_mean_that_does_not_fit_fails_the_load(spark):
+    # Made-up lines; the second temperature has no place in the exact sum.
+    rows = [("f.csv", i, f"R-{i}", "S", "Lab", t, "40", "3", "ok", "2026-02-12T09:00:00Z") for i, t in enumerate(["20", "1e30"])]
+    names = ["file_name", "line_no", "reading_id", "sensor_id", "site", "temperature_c", "humidity_pct", "battery_v", "status", "recorded_at"]
+    per_file = sensors.clean_per_file(spark.createDataFrame(rows, names))
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|CAST_OVERFLOW"):
+        sensors.batch_daily_stats(per_file).collect()

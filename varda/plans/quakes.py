@@ -14,14 +14,14 @@ A catch-up over many days is one job over a date range, not one job per day.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varda.functions.dates import local_datetime_text
-from varda.session import run_directory
+from varda.session import materialize, run_directory
 from varda.sinks.warehouse import Warehouse
 from varda.sources.quake_api import fetch_daily_csv
 from varda.sources.tables import read_table
@@ -111,12 +111,24 @@ def conform_feed(feed: DataFrame) -> DataFrame:
 
 
 def land_raw_days(feed: DataFrame, warehouse: Warehouse, start=None, end=None) -> DataFrame:
-    """Write each load day in [start, end] to its own partition; other days are untouched."""
+    """Write each load day in [start, end] to its own partition; other days are untouched.
+
+    With both bounds given, a landed day of the range for which nothing was fetched now
+    loses its old rows. Without them, only the fetched days are replaced.
+    """
     days = conform_feed(feed).where(_in_range(F.col("load_date"), start, end))
+    emptied = _days_without_rows(read_raw_days(warehouse, start, end), days) if start and end else None
     warehouse.replace_partitions(RAW_NS, RAW_TABLE, days, ["load_date"])
+    if emptied:
+        warehouse.clear_partitions(RAW_NS, RAW_TABLE, RAW_SCHEMA, "load_date", emptied)
     return read_raw_days(warehouse, start, end)
 
 
+def _days_without_rows(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Stored load days that the new fetch has no rows for."""
+    return materialize(stored.select("load_date").distinct().join(fetched.select("load_date"), "load_date", "left_anti"))
+
+
 def read_raw_days(warehouse: Warehouse, start=None, end=None) -> DataFrame:
     """Raw rows of load days in [start, end]; the day filter prunes partitions."""
     warehouse.create_if_absent(RAW_NS, RAW_TABLE, RAW_SCHEMA, ["load_date"])
@@ -144,11 +156,14 @@ def _next_load_seq(warehouse: Warehouse) -> int:
     return (latest or 0) + 1
 
 
-def load_ods(raw_days: DataFrame, warehouse: Warehouse, mode: str = "replace", tz: str = EVENT_TZ) -> int:
+def load_ods(
+    raw_days: DataFrame, warehouse: Warehouse, mode: str = "replace", tz: str = EVENT_TZ, start=None, end=None
+) -> int:
     """Load raw rows into the text table; returns the load's sequence number.
 
-    ``replace`` first removes the earlier rows of each reloaded load day; ``append`` is
-    the plain insert, so reloading a day stores its rows twice.
+    ``replace`` first removes the earlier rows of each reloaded load day, and with ``start``
+    and ``end`` those of days of this range that hold no raw rows any more; ``append`` is the
+    plain insert, so reloading a day stores its rows twice.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown load mode: {mode}")
@@ -157,7 +172,11 @@ def load_ods(raw_days: DataFrame, warehouse: Warehouse, mode: str = "replace", t
     rows = to_ods_rows(raw_days, tz).withColumn("load_seq", F.lit(seq).cast("long"))
     rows = rows.select(*ODS_SCHEMA.fieldNames())
     if mode == "replace":
+        stored = read_ods(warehouse).where(_in_range(F.col("load_date"), start, end))
+        emptied = _days_without_rows(stored, rows) if start and end else None
         warehouse.replace_partitions(ODS_NS, ODS_TABLE, rows, ["load_date"])
+        if emptied:
+            warehouse.clear_partitions(ODS_NS, ODS_TABLE, ODS_SCHEMA, "load_date", emptied)
     else:
         warehouse.append(ODS_NS, ODS_TABLE, rows, ["load_date"])
     entry = warehouse.spark.range(1).select(
@@ -181,26 +200,8 @@ def event_day_of_text(time_text: Column) -> Column:
     return F.substring(time_text, 1, 10).cast("date")
 
 
-def load_days_for_events(start=None, end=None, max_delay_days: int | None = None) -> Column:
-    """Load days that can hold events of days [start, end], given a bound on feed delay.
-
-    An event is fetched on its UTC day or up to ``max_delay_days`` later, and its
-    Europe/Berlin day is at most one day after its UTC day. Without a bound, every load
-    day qualifies.
-    """
-    if max_delay_days is None:
-        return F.lit(True)
-    low = None if start is None else date.fromisoformat(str(start)) - timedelta(days=1)
-    high = None if end is None else date.fromisoformat(str(end)) + timedelta(days=max_delay_days)
-    return _in_range(F.col("load_date"), low, high)
-
-
-def daily_event_stats(ods: DataFrame, start=None, end=None, max_delay_days: int | None = None) -> DataFrame:
-    """Per event day in [start, end]: all rows counted, mean of non-null magnitudes.
-
-    ``max_delay_days`` prunes the scan to the load days that can hold those events.
-    """
-    ods = ods.where(load_days_for_events(start, end, max_delay_days))
+def daily_event_stats(ods: DataFrame, start=None, end=None) -> DataFrame:
+    """Per event day in [start, end]: all rows counted, mean of non-null magnitudes."""
     days = ods.select(event_day_of_text(F.col("time")).alias("date"), F.col("mag").cast("double").alias("mag"))
     return (
         days.where(F.col("date").isNotNull() & _in_range(F.col("date"), start, end))
@@ -209,11 +210,9 @@ def daily_event_stats(ods: DataFrame, start=None, end=None, max_delay_days: int
     )
 
 
-def refresh_marts(
-    ods: DataFrame, warehouse: Warehouse, start=None, end=None, max_delay_days: int | None = None
-) -> None:
+def refresh_marts(ods: DataFrame, warehouse: Warehouse, start=None, end=None) -> None:
     """Stage the day aggregates once, then replace those days in both marts."""
-    stats = daily_event_stats(ods, start, end, max_delay_days)
+    stats = daily_event_stats(ods, start, end)
     staged, folder = warehouse.stage_folder(stats, "quake_daily_stats")
     warehouse.upsert(MART_NS, COUNT_MART, COUNT_MART_SCHEMA, staged.select("date", "count"), ["date"])
     warehouse.upsert(MART_NS, AVG_MART, AVG_MART_SCHEMA, staged.select("date", "avg"), ["date"])
@@ -227,13 +226,11 @@ def read_marts(warehouse: Warehouse) -> DataFrame:
     return counts.join(means, "date", "full_outer").select("date", "count", "avg")
 
 
-def run_quake_marts(
-    feed: DataFrame, warehouse: Warehouse, start=None, end=None, max_delay_days: int | None = None
-) -> DataFrame:
+def run_quake_marts(feed: DataFrame, warehouse: Warehouse, start=None, end=None) -> DataFrame:
     """Land load days, load them into the text table, refresh both marts for the range."""
     raw = land_raw_days(feed, warehouse, start, end)
-    load_ods(raw, warehouse, "replace")
-    refresh_marts(read_ods(warehouse), warehouse, start, end, max_delay_days)
+    load_ods(raw, warehouse, "replace", start=start, end=end)
+    refresh_marts(read_ods(warehouse), warehouse, start, end)
     return read_marts(warehouse).where(_in_range(F.col("date"), start, end))
 
 

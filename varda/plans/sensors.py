@@ -124,30 +124,28 @@ def is_valid_reading() -> Column:
 
 
 def keyed_lines(lines: DataFrame, order: Sequence[str] = INPUT_ORDER) -> DataFrame:
-    """Lines with a stripped, non-empty reading id, hash-partitioned by it.
+    """Lines with a stripped, non-empty reading id.
 
-    Lines without an id can never survive cleaning and never shadow another id. The
-    other fields are parsed after this exchange, so parsing runs in parallel over the
-    shuffle partitions, and the exchange also serves the deduplication by reading id.
+    Lines without an id can never survive cleaning and never shadow another id.
     """
     require_columns(lines, [*REQUIRED_COLUMNS, *order])
     keyed = lines.withColumn("reading_id", strip_unicode("reading_id"))
-    return keyed.where(F.col("reading_id").isNotNull() & (F.col("reading_id") != "")).repartition("reading_id")
+    return keyed.where(F.col("reading_id").isNotNull() & (F.col("reading_id") != ""))
 
 
 def clean_readings(lines: DataFrame, batch: Sequence[str] = (), order: Sequence[str] = INPUT_ORDER) -> DataFrame:
     """Valid, deduplicated readings: the last line per reading id wins, then validation.
 
     Deduplication comes first, so an invalid last copy also removes a valid earlier one.
-    With ``batch`` columns, each batch (for example each file) is cleaned on its own.
+    With ``batch`` columns, each batch (for example each file) is cleaned on its own. Tasks
+    forward the last line they hold of each id, and only the lines that win are parsed.
     """
-    parsed = parse_fields(keyed_lines(lines, order), order)
-    last = keep_last(parsed, [*batch, "reading_id"], order)
-    return last.where(is_valid_reading())
+    last = keep_last(keyed_lines(lines, order), [*batch, "reading_id"], order)
+    return parse_fields(last, order).where(is_valid_reading())
 
 
 def clean_per_file(lines: DataFrame) -> DataFrame:
-    """Each drop file cleaned alone; partitioned by reading id for the later merge."""
+    """Each drop file cleaned alone."""
     return clean_readings(lines, batch=["file_name"], order=INPUT_ORDER)
 
 
@@ -177,7 +175,8 @@ def to_fact_rows(readings: DataFrame) -> DataFrame:
 
 
 def _exact_mean(c: str) -> Column:
-    return F.sum(F.col(c).try_cast(_EXACT)) / F.count(F.col(c))
+    """Mean of an exact sum; a value that does not fit fails the load."""
+    return F.sum(F.col(c).cast(_EXACT)) / F.count(F.col(c))
 
 
 def batch_daily_stats(per_file: DataFrame) -> DataFrame:
@@ -264,6 +263,8 @@ class SensorWarehouse:
     AUDIT = ("sensor_quality_audit", AUDIT_SCHEMA)
     MART = ("site_daily_sensor_stats", MART_SCHEMA)
     BATCHES = ("sensor_batch_report", BATCH_SCHEMA)
+    #: Days whose facts changed since the site mart last took them in.
+    STALE = ("site_mart_stale_days", T.StructType([T.StructField("reading_date", T.DateType())]))
 
     def __init__(self, warehouse: Warehouse):
         self.wh = warehouse
@@ -271,7 +272,7 @@ class SensorWarehouse:
     def create_tables(self) -> None:
         """Create every sensor table with its declared types if absent."""
         self.wh.create_if_absent(NAMESPACE, self.FACT[0], FACT_STORED_SCHEMA, ["reading_date"])
-        for name, schema in (self.DAILY, self.AUDIT, self.MART, self.BATCHES):
+        for name, schema in (self.DAILY, self.AUDIT, self.MART, self.BATCHES, self.STALE):
             self.wh.create_if_absent(NAMESPACE, name, schema)
 
     def read(self, table: tuple[str, T.StructType]) -> DataFrame:
@@ -280,14 +281,22 @@ class SensorWarehouse:
             return self.wh.read(NAMESPACE, table[0], FACT_STORED_SCHEMA).select(*FACT_SCHEMA.fieldNames())
         return self.wh.read(NAMESPACE, table[0], table[1])
 
-    def load_facts(self, per_file: DataFrame) -> list:
+    def load_facts(self, per_file: DataFrame) -> None:
         """Upsert by reading id into the fact table, partitioned by UTC reading day.
 
-        Returns the days whose fact rows may have changed.
+        The days whose facts change are noted first, so that the next mart refresh takes
+        them in even if this run ends before its own.
         """
         facts = to_fact_rows(latest_readings(per_file))
-        return self.wh.upsert_partitioned(
-            NAMESPACE, self.FACT[0], FACT_SCHEMA, facts, ["reading_id"], "reading_date", utc_day("recorded_at")
+        self.wh.upsert_partitioned(
+            NAMESPACE,
+            self.FACT[0],
+            FACT_SCHEMA,
+            facts,
+            ["reading_id"],
+            "reading_date",
+            utc_day("recorded_at"),
+            before_change=lambda days: self.wh.append(NAMESPACE, self.STALE[0], days),
         )
 
     def load_daily_stats(self, per_file: DataFrame) -> None:
@@ -306,17 +315,19 @@ class SensorWarehouse:
         self.wh.append(NAMESPACE, self.AUDIT[0], staged)
         return staged
 
-    def rebuild_mart(self, days: list | None = None) -> None:
+    def rebuild_mart(self, stale_only: bool = False) -> None:
         """Recompute the site mart from the fact table and upsert it by (day, site).
 
-        With ``days``, only those fact partitions are read: when the mart was built from
-        the fact table after every earlier load, the other days' groups cannot change.
+        With ``stale_only``, only the partitions of days whose facts changed since the last
+        refresh are read; the other days' groups cannot have changed.
         """
         fact = self.wh.read(NAMESPACE, self.FACT[0], FACT_STORED_SCHEMA)
-        if days is not None:
-            fact = fact.where(F.col("reading_date").isin(days))
+        if stale_only:
+            fact = fact.join(self.read(self.STALE).distinct(), "reading_date", "left_semi")
         mart = site_daily_stats(fact.select(*FACT_SCHEMA.fieldNames()))
         self.wh.upsert(NAMESPACE, self.MART[0], MART_SCHEMA, mart, ["reading_date", "site"])
+        self.wh.create_if_absent(NAMESPACE, *self.STALE)
+        self.wh.overwrite(NAMESPACE, self.STALE[0], self.read(self.STALE).limit(0))
 
 
 def run_sensor_load(lines: DataFrame, warehouse: Warehouse, check_ts: datetime = DEFAULT_CHECK_TS) -> SensorWarehouse:
@@ -330,13 +341,12 @@ def run_sensor_load(lines: DataFrame, warehouse: Warehouse, check_ts: datetime =
     mart_existed = warehouse.exists(NAMESPACE, tables.MART[0])
     tables.create_tables()
     per_file, folder = warehouse.stage_folder(clean_per_file(lines), "sensor_clean_per_file")
-    touched_days = tables.load_facts(per_file)
+    tables.load_facts(per_file)
     tables.load_daily_stats(per_file)
     warehouse.discard(folder)
     tables.report_batches(lines)
     tables.audit(check_ts)
-    # A mart built after every earlier load only needs the days this load touched.
-    tables.rebuild_mart(touched_days if mart_existed else None)
+    tables.rebuild_mart(stale_only=mart_existed)
     return tables
 
 

@@ -11,7 +11,7 @@ a keyed upsert into a partitioned table rewrites only the partitions it touches.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -80,6 +80,19 @@ class Warehouse:
             .parquet(self.path(namespace, table))
         )
 
+    def clear_partitions(
+        self, namespace: str, table: str, schema: StructType, partition_col: str, values: DataFrame
+    ) -> None:
+        """Leave the partitions of the listed values without rows; others keep their files.
+
+        Each is overwritten by an empty file. ``values`` has one column and a row for each
+        partition that lost all its rows, such as a day without data.
+        """
+        rest = [field for field in schema.fields if field.name != partition_col]
+        empty = self.spark.createDataFrame([], StructType(rest))
+        for (value,) in values.toLocalIterator():
+            empty.write.mode("overwrite").parquet(f"{self.path(namespace, table)}/{partition_col}={value}")
+
     def overwrite(
         self,
         namespace: str,
@@ -147,15 +160,16 @@ class Warehouse:
         keys: Sequence[str],
         partition_col: str,
         partition_value: Column,
-    ) -> list:
+        before_change: Callable[[DataFrame], None] = lambda touched: None,
+    ) -> None:
         """Keyed upsert into a table partitioned by a value derived from each row.
 
         Only touched partitions are rewritten: those the incoming rows fall into and
         those holding the old versions of incoming keys (a changed row may move to
-        another partition). If a touched partition would end up empty, the whole table
-        is rewritten instead, because a dynamic overwrite cannot remove a partition.
-        ``source`` must hold at most one row per key. Returns the touched partition
-        values (one per partition, e.g. days), so later steps can refresh only those.
+        another partition). A touched partition that loses its last row is cleared.
+        ``source`` must hold at most one row per key. ``before_change`` gets the touched
+        partition values, one per row, before the table changes, so that a caller can
+        note what later steps have to refresh even if this run ends halfway.
         """
         kind = source.select(partition_value.alias("_p")).schema["_p"].dataType
         stored = StructType([*schema.fields, StructField(partition_col, kind)])
@@ -166,19 +180,17 @@ class Warehouse:
         )
         incoming_keys = incoming.select(*keys)
         old_versions = target.join(incoming_keys, list(keys), "left_semi")
-        touched = incoming.select(partition_col).union(old_versions.select(partition_col)).distinct()
+        touched, touched_folder = self.stage_folder(
+            incoming.select(partition_col).union(old_versions.select(partition_col)).distinct(), f"{table}_touched"
+        )
+        before_change(touched)
         kept = target.join(touched, partition_col, "left_semi").join(incoming_keys, list(keys), "left_anti")
         rewritten, rewritten_folder = self.stage_folder(kept.unionByName(incoming), f"{table}_partitions")
-        touched_values = [row[0] for row in touched.collect()]
         emptied = touched.join(rewritten.select(partition_col).distinct(), partition_col, "left_anti")
-        if emptied.limit(1).count() > 0:
-            merged = target.join(incoming_keys, list(keys), "left_anti").unionByName(incoming)
-            self.overwrite(namespace, table, merged, [partition_col])
-        else:
-            self.replace_partitions(namespace, table, rewritten, [partition_col])
-        self.discard(rewritten_folder)
-        self.discard(incoming_folder)
-        return touched_values
+        self.replace_partitions(namespace, table, rewritten, [partition_col])
+        self.clear_partitions(namespace, table, stored, partition_col, emptied)
+        for folder in (rewritten_folder, touched_folder, incoming_folder):
+            self.discard(folder)
 
 
 def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
