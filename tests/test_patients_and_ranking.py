@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from varda.functions.text import tokens
+from varda.sources.tables import read_table
 from varda.operators.ranking import with_row_number
 from varda.plans import patients
 
@@ -53,3 +54,10 @@ def test_row_numbers_match_a_global_window(spark):
 def test_tokens_split_on_punctuation_and_keep_letters(spark):
     got = spark.range(1).select(tokens(F.lit("Größe: Wireless-Camera 4K, café!")).alias("t")).first()["t"]
     assert got == ["größe", "wireless", "camera", "4k", "café"]
+
+
+def test_attached_columns_follow_the_row_label(spark, sf_dir):
+    ranked = {r["row_id"]: (r["alter_jahre"], r["rank"]) for r in patients.patient_normal_weight(spark, sf_dir).collect()}
+    rows = patients.patient_attach_by_row_label(spark, sf_dir).collect()
+    assert len(rows) == read_table(spark, sf_dir, "patients").count()
+    assert all((r["alter_jahre"], r["rank"]) == ranked.get(r["row_id"], (None, None)) for r in rows)

@@ -278,3 +278,14 @@ def test_mean_that_does_not_fit_fails_the_load(spark):
     per_file = sensors.clean_per_file(spark.createDataFrame(rows, names))
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|CAST_OVERFLOW"):
         sensors.batch_daily_stats(per_file).collect()
+
+
+def test_outages_lie_between_distant_readings_and_at_the_end(spark):
+    # Made-up readings: one gap of exactly a day, a longer one, and a sensor that never came back.
+    at = lambda day, hour: dt.datetime(2026, 2, day, hour)
+    rows = [("a", at(1, 9)), ("a", at(2, 9)), ("a", at(2, 9)), ("a", at(5, 10)), ("b", at(1, 0)), ("b", at(1, 23))]
+    found = sensors.outages(spark.createDataFrame(rows, "sensor_id string, recorded_at timestamp"), 86_400)
+    assert sorted((r["sensor_id"], r["last_seen"], r["next_seen"], r["silent_seconds"]) for r in found.collect()) == [
+        ("a", at(2, 9), at(5, 10), 73 * 3600),
+        ("b", at(1, 23), None, 83 * 3600),
+    ]

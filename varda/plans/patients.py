@@ -301,6 +301,13 @@ def patient_address_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     return tidy_text(_patients(spark, base_dir))
 
 
+def patient_attach_by_row_label(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Age and rank among the normal-weight patients, attached to the register by row label."""
+    ranked = patient_normal_weight(spark, base_dir, as_of).select(ROW_ID, "alter_jahre", "rank")
+    register = _patients(spark, base_dir).select(ROW_ID, "vorname", "nachname")
+    return register.join(ranked, ROW_ID, "left")
+
+
 def patient_normal_weight(spark: SparkSession, base_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Normal-weight patients ranked oldest first."""
     return oldest_first(normal_weight(_patients(spark, base_dir), as_of))

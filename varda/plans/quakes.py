@@ -14,7 +14,7 @@ A catch-up over many days is one job over a date range, not one job per day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -323,6 +323,19 @@ def quake_daily_avg_magnitude(spark: SparkSession, base_dir: str, start=None, en
     return wh.read(MART_NS, AVG_MART, AVG_MART_SCHEMA).where(_in_range(F.col("date"), start, end))
 
 
+def quake_daily_marts_rerun(spark: SparkSession, base_dir: str, start: str = "2026-02-15") -> DataFrame:
+    """Run the job for the days before ``start``, then twice for the later ones; returns both marts."""
+    feed, wh = read_table(spark, base_dir, FEED_TABLE), _fresh(spark, "quake-marts-rerun")
+    first, last = feed.agg(F.min("load_date"), F.max("load_date")).first()
+    split = date.fromisoformat(start)
+    for low, high in ((first, split - timedelta(days=1)), (split, last), (split, last)):
+        if first and low <= high:
+            run_quake_marts(feed, wh, low, high)
+    for mart, schema in ((COUNT_MART, COUNT_MART_SCHEMA), (AVG_MART, AVG_MART_SCHEMA)):
+        wh.create_if_absent(MART_NS, mart, schema)
+    return read_marts(wh)
+
+
 def quake_daily_marts(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """The earthquake job end to end for a day range; returns both marts joined."""
     return run_quake_marts(read_table(spark, base_dir, FEED_TABLE), _fresh(spark, "quake-marts"), start, end)

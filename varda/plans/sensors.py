@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,6 +237,26 @@ def raw_duplicate_ids(lines: DataFrame) -> DataFrame:
     )
 
 
+def outages(fact: DataFrame, min_gap_seconds: int) -> DataFrame:
+    """(sensor_id, last_seen, next_seen, silent_seconds) of each silence longer than the gap.
+
+    A sensor silent up to the table's newest reading has a null ``next_seen``. Two readings
+    in one slot as wide as the gap cannot have an outage between them, so only the first and
+    last reading of each slot are compared, however often a sensor sends.
+    """
+    slot = F.floor(F.unix_timestamp("recorded_at") / min_gap_seconds)
+    slots = fact.groupBy("sensor_id", slot.alias("slot")).agg(
+        F.min("recorded_at").alias("first_seen"), F.max("recorded_at").alias("last_seen")
+    )
+    following = F.lead("first_seen").over(Window.partitionBy("sensor_id").orderBy("slot"))
+    newest = F.lit(fact.agg(F.max("recorded_at")).first()[0]).cast("timestamp")
+    silences = slots.withColumn("next_seen", following)
+    silent = F.unix_timestamp(F.coalesce("next_seen", newest)) - F.unix_timestamp("last_seen")
+    return silences.select("sensor_id", "last_seen", "next_seen", silent.alias("silent_seconds")).where(
+        F.col("silent_seconds") > min_gap_seconds
+    )
+
+
 def quality_audit_rows(fact: DataFrame, check_ts: Column) -> DataFrame:
     """Three checks: repeated reading ids (keys), temperatures outside [-40, 85], null keys."""
     duplicates = (
@@ -384,6 +404,23 @@ def sensor_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read(tables.FACT)
 
 
+def sensor_fact_incremental_load(spark: SparkSession, base_dir: str, cutoff: str = "readings_20260215") -> DataFrame:
+    """Load the files from ``cutoff`` on, then catch up on the older ones; returns the fact table.
+
+    The last load wins: a reading of both loads keeps the values of the older file.
+    """
+    lines = require_columns(read_table(spark, base_dir, RAW_TABLE), [*REQUIRED_COLUMNS, *INPUT_ORDER])
+    wh, tables = _fresh_tables(spark, "sensor-facts-incremental")
+    for files in (F.col("file_name") >= cutoff, F.col("file_name") < cutoff):
+        tables.load_facts(clean_per_file(lines.where(files)))
+    return tables.read(tables.FACT)
+
+
+def sensor_outages(spark: SparkSession, base_dir: str, min_gap_seconds: int = 86_400) -> DataFrame:
+    """Gaps of more than ``min_gap_seconds`` between a sensor's readings, over a full fact load."""
+    return outages(sensor_fact_load(spark, base_dir), min_gap_seconds)
+
+
 def sensor_daily_stats_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily stats after loading every drop file in order; returns the daily table."""
     lines = require_columns(read_table(spark, base_dir, RAW_TABLE), [*REQUIRED_COLUMNS, *INPUT_ORDER])
