@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from varda.operators.counters import accept_counter_changes, chain_starts, segment_summary, walk
+from varda.operators.counters import accept_counter_changes, counters_after, decide_steps
 
 
 def replay(rows):
@@ -42,41 +42,39 @@ def random_changes(seed: int, hot_rows: int):
     return rows
 
 
-@pytest.mark.parametrize("limit", [4096, 2])
-def test_split_walk_equals_sequential_replay(spark, limit):
+@pytest.mark.parametrize("tried", [64, 0])
+def test_split_walk_equals_sequential_replay(spark, tried):
     rows = random_changes(7, 3000)
     df = spark.createDataFrame(rows, "sku string, change_id long, at timestamp, delta int, start int")
     decided = accept_counter_changes(
-        df, key="sku", change_id="change_id", order=["at"], delta="delta", start="start", partitions=7, table_limit=limit
+        df, key="sku", change_id="change_id", order=["at"], delta="delta", start="start", partitions=7, tried_starts=tried
     )
     got = {r["change_id"]: r["accepted"] for r in decided.collect()}
     assert got == replay(rows)
-    spread = (
-        df.repartitionByRange(7, "sku", "at", "change_id")
-        .where("sku = 'HOT'")
-        .select(F.spark_partition_id().alias("p"))
-        .distinct()
-        .count()
+
+
+@pytest.mark.parametrize("stock", [0, 700, 4900, 6000])
+def test_one_deep_change_leaves_a_hot_key_spread_over_tasks(spark, stock):
+    # Made-up change requests: one takes 5,000 units of a product that others change by a few.
+    rng = random.Random(stock)
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [("HOT", i, t0 + dt.timedelta(minutes=i), rng.choice([-3, -2, 1, 3]), stock) for i in range(3000)]
+    rows[1700] = ("HOT", 1700, rows[1700][2], -5000, stock)
+    df = spark.createDataFrame(rows, "sku string, change_id long, at timestamp, delta int, start int")
+    decided = accept_counter_changes(
+        df, key="sku", change_id="change_id", order=["at"], delta="delta", start="start", partitions=7
     )
-    assert spread >= 3
-
-
-def test_segment_table_matches_walks():
-    rng = np.random.default_rng(3)
-    deltas = rng.choice([-3, -1, -1, 0, 2, 4], size=200).astype(np.int64)
-    net, need, table, _ = segment_summary(deltas, 0, 10_000)
-    assert net == int(deltas.sum())
-    for s in range(need + 5):
-        expected = walk(s, deltas.tolist())[1]
-        got = table[s] if s < need else s + net
-        assert got == expected
-
-
-def test_chain_marks_keys_without_a_table_for_fallback():
-    parts = [
-        {"part": 0, "first_key": "A", "last_key": "B", "start": 0, "net": 5, "need": 9, "table": None, "negative": None},
-        {"part": 1, "first_key": "B", "last_key": "B", "start": 0, "net": 1, "need": 0, "table": [], "negative": None},
-        {"part": 2, "first_key": "B", "last_key": "C", "start": 2, "net": 0, "need": 0, "table": [], "negative": None},
-    ]
-    starts, fallback = chain_starts(parts)
-    assert fallback == {"B"} and starts == {}
+    got = decided.withColumn("task", F.spark_partition_id()).collect()
+    assert {r["change_id"]: r["accepted"] for r in got} == replay(rows)
+    assert len({r["task"] for r in got}) == 7
+
+
+def test_several_starts_at_once_match_single_walks():
+    steps = np.random.default_rng(3).choice([-3, -1, -1, 0, 2, 4], size=200).astype(np.int64)
+    starts = [-5, *range(300)]
+    assert counters_after(steps, starts).tolist() == [decide_steps(start, steps)[1] for start in starts]
+
+
+def test_no_changes_give_no_decisions(spark):
+    df = spark.createDataFrame([], "sku string, change_id long, at timestamp, delta int, start int")
+    assert accept_counter_changes(df, "sku", "change_id", ["at"], "delta", "start").count() == 0

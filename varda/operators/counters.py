@@ -5,20 +5,17 @@ Whether a change is accepted depends on every earlier decision for its key, so t
 obvious plan (one ordered walk per key) puts a hot key in one task. Instead:
 
 1. The changes are range-partitioned by (key, order) and checkpointed, so a hot key's
-   changes are spread over consecutive partitions and each partition holds contiguous
-   runs ("segments") of keys. Only a partition's first and last segments can continue
-   in a neighbour.
-2. Each partition summarizes its last segment as a function of the counter it starts
-   with. From a start at or above the segment's largest drawdown (``need``) every
-   change is accepted and the counter grows by the segment's net delta; below it, the
-   result is tabulated for every start 0..need-1 by one vectorized pass with early
-   exit. Summaries are bounded by partitions x ``table_limit`` values.
-3. The driver chains the summaries of keys that cross partitions and derives the exact
-   counter each continued segment starts from.
-4. Every partition then walks its own rows from those starts, in parallel.
-
-A key whose tabulation would exceed ``table_limit`` (an unusually deep drawdown in one
-partition) falls back to one ordered walk for that key alone.
+   changes are spread over consecutive partitions. Only a partition's last key can
+   continue in the next partition; its changes there are the partition's last segment.
+2. Each partition reports how its last segment moves the counter: from ``need`` (the
+   segment's largest drawdown) upwards every change is accepted, so the counter moves by
+   ``net``. For small starting counters, the usual ones of a product that is sold out, it
+   reports the counter after the segment one by one.
+3. The driver chains these reports. Where a segment's starting counter is covered by
+   neither, the partitions walk their segments from the counters expected so far, all at
+   once, until every start is known. Walks from different starts soon meet, so a second
+   pass is rare; each pass settles at least one more segment.
+4. Every partition then decides on its own rows from those starts, in parallel.
 """
 
 from __future__ import annotations
@@ -33,96 +30,77 @@ from pyspark.sql import types as T
 
 from varda.session import materialize
 
-TABLE_LIMIT = 4096
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("part", T.IntegerType()),
-        T.StructField("first_key", T.StringType()),
-        T.StructField("last_key", T.StringType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("net", T.LongType()),
-        T.StructField("need", T.LongType()),
-        T.StructField("table", T.ArrayType(T.LongType())),
-        T.StructField("negative", T.LongType()),
-    ]
-)
-
-
-def walk(start: int, deltas: Sequence[int]) -> tuple[list[bool], int]:
-    """Accept or reject each delta in order; returns the decisions and the final counter."""
-    counter = start
-    decisions = []
-    for step in deltas:
-        proposed = counter + step
-        ok = proposed >= 0
-        if ok:
-            counter = proposed
-        decisions.append(ok)
-    return decisions, counter
-
-
-def segment_summary(deltas: np.ndarray, start: int, table_limit: int) -> tuple[int, int, list | None, int | None]:
-    """(net, need, table, negative) of one segment.
-
-    ``table[s]`` is the counter after the segment from a start ``s`` below ``need``
-    (None when ``need`` exceeds ``table_limit``); ``negative`` is the result from
-    ``start`` when that is below zero (an initial counter can be negative).
-    """
-    prefix = np.concatenate([[0], np.cumsum(deltas, dtype=np.int64)])
-    net = int(prefix[-1])
-    need = int(max(0, -prefix.min()))
-    negative = walk(start, deltas.tolist())[1] if start < 0 else None
-    if need == 0:
-        return net, 0, [], negative
-    if need > table_limit:
-        return net, need, None, negative
-    # rest[k]: smallest counter before step k from which every later step is accepted.
-    suffix_min = np.minimum.accumulate(prefix[::-1])[::-1]
-    rest = np.maximum(0, prefix[:-1] - suffix_min[1:])
-    values = np.arange(need, dtype=np.int64)
-    for k, step in enumerate(deltas):
-        if values.min() >= rest[k]:
-            values = values + (prefix[-1] - prefix[k])
+#: Starting counters that the first pass tries besides a key's own. More spare later passes.
+TRIED_STARTS = 64
+
+_REPORT = "part int, first_key string, last_key string, start long, net long, need long, starts array<long>, ends array<long>"
+
+
+def decide_steps(counter: int, steps: np.ndarray) -> tuple[np.ndarray, int]:
+    """Accept or reject each step in order; returns the decisions and the final counter."""
+    after = counter + np.cumsum(steps)
+    if not len(steps) or after.min() >= 0:
+        return np.ones(len(steps), bool), int(after[-1]) if len(steps) else counter
+    accepted = np.empty(len(steps), bool)
+    for i, step in enumerate(steps.tolist()):
+        accepted[i] = counter + step >= 0
+        if accepted[i]:
+            counter += step
+    return accepted, counter
+
+
+def counters_after(steps: np.ndarray, starts: Sequence[int]) -> np.ndarray:
+    """The counter after all steps from each of several starting counters."""
+    total = np.concatenate([[0], np.cumsum(steps, dtype=np.int64)])
+    # enough[k]: smallest counter before step k from which every later step is accepted.
+    enough = np.maximum(0, total[:-1] - np.minimum.accumulate(total[::-1])[::-1][1:])
+    values, origin = np.unique(np.asarray(starts, np.int64), return_inverse=True)
+    for k, step in enumerate(steps):
+        if values.min() >= enough[k]:
+            values = values + (total[-1] - total[k])
             break
         moved = values + step
         values = np.where(moved >= 0, moved, values)
-    return net, need, values.tolist(), negative
-
+        if step < 0 and len(values) > 1:
+            values, merged = np.unique(values, return_inverse=True)
+            origin = merged[origin]
+    return values[origin]
 
-def _value_after(summary, counter: int | None) -> int | None:
-    """Counter after a segment from ``counter``, or None when it cannot be told."""
-    if counter is None:
-        return None
-    if counter >= summary["need"]:
-        return counter + summary["net"]
-    if counter < 0:
-        return summary["negative"]
-    table = summary["table"]
-    return None if table is None else table[counter]
 
+def chain_starts(reports: list[dict], ends: dict[int, dict[int, int]]) -> tuple[dict[int, int], list[tuple[int, int]]]:
+    """The counter that each continued partition starts from, and the walks still missing.
 
-def chain_starts(summaries: list[dict]) -> tuple[dict, set]:
-    """Starting counters of continued segments, and keys that need the fallback walk.
-
-    ``summaries`` has one entry per non-empty partition; keys compare across partitions.
+    ``ends`` holds, per partition, the counter after its last segment for each start that was
+    walked. Behind a missing walk the chain goes on from the nearest known one.
     """
-    starts: dict[tuple[int, str], int] = {}
-    fallback: set[str] = set()
-    carry_key, carry = None, None
-    for s in sorted(summaries, key=lambda x: x["part"]):
-        continued = s["first_key"] == carry_key
-        if continued:
-            if carry is None:
-                fallback.add(s["first_key"])
-            else:
-                starts[(s["part"], s["first_key"])] = carry
-        if s["last_key"] == s["first_key"] and continued:
-            begin = carry
+    begins: dict[int, int] = {}
+    missing = []
+    carry_key, carry = None, 0
+    for report in sorted(reports, key=lambda r: r["part"]):
+        part, begin = report["part"], report["start"]
+        if report["first_key"] == carry_key:
+            begins[part] = carry
+            if report["last_key"] == carry_key:
+                begin = carry
+        carry_key = report["last_key"]
+        if begin >= report["need"]:
+            carry = begin + report["net"]
+        elif begin in ends[part]:
+            carry = ends[part][begin]
         else:
-            begin = s["start"]
-        carry_key, carry = s["last_key"], _value_after(s, begin)
-    return starts, fallback
+            missing.append((part, begin))
+            carry = ends[part][min(ends[part], key=lambda start: abs(start - begin))]
+    return begins, missing
+
+
+def _runs(batch: pd.DataFrame, key: str, delta: str, start: str) -> Iterator[tuple[str, int, np.ndarray]]:
+    """(key, counter before its first change, steps) for each run of equal keys."""
+    keys = batch[key].astype(str).to_numpy()
+    steps = batch[delta].fillna(0).astype("int64").to_numpy()
+    firsts = batch[start].fillna(0).astype("int64").to_numpy()
+    cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        yield keys[low], int(firsts[low]), steps[low:high]
 
 
 def accept_counter_changes(
@@ -133,7 +111,7 @@ def accept_counter_changes(
     delta: str,
     start: str,
     partitions: int | None = None,
-    table_limit: int = TABLE_LIMIT,
+    tried_starts: int = TRIED_STARTS,
 ) -> DataFrame:
     """``changes`` plus ``accepted``; see the module description for the plan.
 
@@ -143,98 +121,58 @@ def accept_counter_changes(
     sort_cols = [key, *order, change_id]
     ranged = changes.repartitionByRange(partitions, *sort_cols) if partitions else changes.repartitionByRange(*sort_cols)
     placed = materialize(ranged.sortWithinPartitions(*sort_cols).withColumn("_part", F.spark_partition_id()))
+    slim = placed.select("_part", key, delta, start)
+
+    def report_segments(wanted: dict[int, list[int]] | None) -> list[dict]:
+        """Walk each partition's last segment, from the wanted starts or else the first ones."""
+
+        def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            part, first_key, last_key, own_start = None, None, None, 0
+            pieces: list[np.ndarray] = []
+            for batch in batches:
+                if batch.empty:
+                    continue
+                part = int(batch["_part"].iloc[0])
+                for name, first, steps in _runs(batch, key, delta, start):
+                    if name != last_key:
+                        last_key, own_start, pieces = name, first, []
+                        first_key = name if first_key is None else first_key
+                    pieces.append(steps)
+            if part is None:
+                return
+            steps = np.concatenate(pieces)
+            total = np.cumsum(steps)
+            need = max(0, -int(total.min()))
+            starts = wanted[part] if wanted else [own_start, *range(min(need, tried_starts))]
+            row = [part, first_key, last_key, own_start, int(total[-1]), need, starts, counters_after(steps, starts)]
+            yield pd.DataFrame([row], columns=[field.split()[0] for field in _REPORT.split(", ")])
+
+        rows = slim.where(F.col("_part").isin(list(wanted))) if wanted else slim
+        return [row.asDict() for row in rows.mapInPandas(report, _REPORT).collect()]
+
+    reports = report_segments(None)
+    ends = {r["part"]: dict(zip(r["starts"], r["ends"])) for r in reports}
+    begins, missing = chain_starts(reports, ends)
+    while missing:
+        for walked in report_segments({part: [begin] for part, begin in missing}):
+            ends[walked["part"]].update(zip(walked["starts"], walked["ends"]))
+        begins, missing = chain_starts(reports, ends)
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, first_key, current, first_start = None, None, None, 0
-        pieces: list[np.ndarray] = []
-        for batch in batches:
-            if batch.empty:
-                continue
-            part = int(batch["_part"].iloc[0])
-            keys = [str(k) for k in batch[key].tolist()]
-            steps = batch[delta].fillna(0).astype("int64").to_numpy()
-            firsts = batch[start].tolist()
-            if first_key is None:
-                first_key = keys[0]
-            cut = 0
-            for i in range(1, len(keys) + 1):
-                if i == len(keys) or keys[i] != keys[i - 1]:
-                    if keys[i - 1] != current:
-                        current, pieces = keys[i - 1], []
-                        first_start = 0 if pd.isna(firsts[i - 1]) else int(firsts[i - 1])
-                    pieces.append(steps[cut:i])
-                    cut = i
-        if part is None:
-            return
-        net, need, table, negative = segment_summary(np.concatenate(pieces), first_start, table_limit)
-        yield pd.DataFrame(
-            {
-                "part": [part],
-                "first_key": [first_key],
-                "last_key": [current],
-                "start": [first_start],
-                "net": [net],
-                "need": [need],
-                "table": [table],
-                "negative": [negative],
-            }
-        )
-
-    summaries = [row.asDict() for row in placed.mapInPandas(summarize, _SUMMARY_SCHEMA).collect()]
-    starts, fallback = chain_starts(summaries)
-    out_schema = T.StructType([*changes.schema.fields, T.StructField("accepted", T.BooleanType())])
     names = changes.columns
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, counter = None, 0
         for batch in batches:
+            if batch.empty:
+                continue
             decisions = []
-            keep = []
-            for raw_key, part, first, step in zip(
-                batch[key].tolist(), batch["_part"].tolist(), batch[start].tolist(), batch[delta].tolist()
-            ):
-                k = str(raw_key)
-                if k in fallback:
-                    keep.append(False)
-                    continue
-                if k != current:
-                    current = k
-                    begin = starts.get((int(part), k))
-                    counter = begin if begin is not None else (0 if pd.isna(first) else int(first))
-                proposed = counter + (0 if pd.isna(step) else int(step))
-                ok = proposed >= 0
-                if ok:
-                    counter = proposed
-                decisions.append(ok)
-                keep.append(True)
-            kept = batch.loc[keep, names]
-            yield kept.assign(accepted=decisions)
-
-    decided = placed.mapInPandas(decide, out_schema)
-    if not fallback:
-        return decided
-    rest = placed.where(F.col(key).cast("string").isin(*fallback)).drop("_part")
-    return decided.unionByName(_ordered_walk(rest, key, order, change_id, delta, start))
-
-
-def _ordered_walk(changes: DataFrame, key: str, order: Sequence[str], change_id: str, delta: str, start: str) -> DataFrame:
-    """One ordered walk per key (hash-partitioned by key, sorted, streamed)."""
-    out_schema = T.StructType([*changes.schema.fields, T.StructField("accepted", T.BooleanType())])
-
-    def walk_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, counter = object(), 0
-        for batch in batches:
-            decisions = []
-            for k, first, step in zip(batch[key].tolist(), batch[start].tolist(), batch[delta].tolist()):
-                if k != current:
-                    current = k
-                    counter = 0 if pd.isna(first) else int(first)
-                proposed = counter + (0 if pd.isna(step) else int(step))
-                ok = proposed >= 0
-                if ok:
-                    counter = proposed
-                decisions.append(ok)
-            yield batch.assign(accepted=decisions)
-
-    ordered = changes.repartition(key).sortWithinPartitions(key, *order, change_id)
-    return ordered.mapInPandas(walk_keys, out_schema)
+            for name, first, steps in _runs(batch, key, delta, start):
+                if name != current:
+                    # Only the first key of a partition can go on from the one before.
+                    counter = begins.get(int(batch["_part"].iloc[0]), first) if current is None else first
+                    current = name
+                accepted, counter = decide_steps(counter, steps)
+                decisions.append(accepted)
+            yield batch[names].assign(accepted=np.concatenate(decisions))
+
+    return placed.mapInPandas(decide, T.StructType([*changes.schema.fields, T.StructField("accepted", T.BooleanType())]))
