@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from varda.operators.search import relevance
 from varda.plans import shop
 from varda.sources.tables import read_table
 
@@ -171,12 +172,12 @@ def test_json_documents_are_checked_for_types_before_conversion(spark, sf_dir):
         '"created_at":"2026-01-01T00:00:00Z","inventory":{"in_stock":"1","reorder_level":0,"warehouse":"W"}}',
     ]
     df = spark.createDataFrame([(d,) for d in docs], "value string")
-    got = {r["sku"]: r["violations"] for r in validate_json(df, "value", schema, shop.PRODUCT_RULES, "sku").collect()}
+    got = {r["document"]["sku"]: r["violations"] for r in validate_json(df, "value", schema, shop.PRODUCT_RULES).collect()}
     assert got["S1"] == []
-    assert "bsonType:price_eur" in got["S2"]
-    assert "bsonType:tags" in got["S3"]
-    assert got[None] == ["malformed:document"]
-    assert "bsonType:inventory.in_stock" in got["S5"]
+    assert got["S2"] == ["type:price_eur"]
+    assert got["S3"] == ["type:tags"]
+    assert got["S5"] == ["type:inventory.in_stock"]
+    assert ["malformed_json"] in got.values()
 
 
 def test_json_order_items_are_type_checked_per_element(spark, sf_dir):
@@ -192,8 +193,8 @@ def test_json_order_items_are_type_checked_per_element(spark, sf_dir):
         '{"sku":"B","name":"b","category":"c","quantity":"2","unit_price_eur":1}]}'
     )
     df = spark.createDataFrame([(doc,)], "value string")
-    got = validate_json(df, "value", schema, shop.ORDER_RULES, "order_id").first()
-    assert "bsonType:items.quantity" in got["violations"]
+    got = validate_json(df, "value", schema, shop.ORDER_RULES).first()
+    assert got["violations"] == ["type:items.quantity"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -227,3 +228,37 @@ def test_expiry_rerun_removes_nothing_more_and_keeps_open_carts(spark, sf_dir):
     assert once.where(F.col("expires_at").isNull()).count() == never
     cutoff = dt.datetime(2026, 2, 15)
     assert all(r["expires_at"] is None or r["expires_at"] > cutoff for r in once.collect())
+
+
+def test_second_load_reports_what_became_of_each_document(spark, sf_dir):
+    outcomes = shop.shop_documents_second_load(spark, sf_dir)
+    got = {(r.collection, r.document_id): r.outcome for r in outcomes.collect()}
+    cutoffs = {shop.CUSTOMERS: "created_at < '2025-07-01'", shop.PRODUCTS: "created_at < '2025-07-01'"}
+    cutoffs |= {shop.ORDERS: "ordered_at < '2026-02-15'", shop.CARTS: "last_seen_at < '2026-02-15'"}
+    expected = {}
+    for name, earlier in cutoffs.items():
+        docs = read_table(spark, sf_dir, name)
+        id_col = docs.columns[0]
+        valid = {r[0] for r in shop.validate_collection(docs, name).where("valid").collect()}
+        email = "email" if name == shop.CUSTOMERS else "CAST(NULL AS STRING)"
+        rows = sorted(docs.selectExpr(id_col, email, f"coalesce({earlier}, false)").collect())
+        first, stored, emails = {}, set(), set()
+        for doc_id, mail, _ in rows:
+            if doc_id in valid and mail is not None:
+                first.setdefault(mail, doc_id)
+        taken = {}
+        for doc_id, mail, early in rows:
+            if doc_id in valid and early and (mail is None or taken.setdefault(mail, doc_id) == doc_id):
+                stored.add(doc_id)
+                emails.add(mail)
+        for doc_id, mail, _ in rows:
+            clash = doc_id in stored or (mail is not None and (mail in emails or first.get(mail) != doc_id))
+            expected[name, doc_id] = "invalid" if doc_id not in valid else "duplicate" if clash else "loaded"
+    assert got == expected
+
+
+def test_search_plan_moves_nothing_before_ranking(spark, sf_dir, capsys):
+    read_table(spark, sf_dir, shop.PRODUCTS).select(
+        relevance([F.col("name"), F.col("description")], "wireless camera")
+    ).explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -40,3 +40,12 @@ def parse_iso_instant_seconds(c: Column | str) -> Column:
     normal = F.concat(day, F.lit("T"), clock, F.when(offset == "", F.lit("Z")).otherwise(offset))
     parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
+
+
+def json_object(text: Column) -> Column:
+    """Text that is one JSON object, as VARIANT; null for anything else."""
+    # Inside brackets, text after the object breaks the parse instead of being ignored.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    body = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    return F.when(F.schema_of_variant(body).startswith("OBJECT"), body)

@@ -11,7 +11,7 @@ _WS = r"[\s\x{1C}-\x{1F}]"
 STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 # A search token: a maximal run of Unicode letters or digits.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def _col(c: Column | str) -> Column:

@@ -23,10 +23,12 @@ def with_row_number(
     name: str = "rank",
     start: int = 1,
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name``: ``start`` for the first row in ``order``, then +1 per row.
 
     ``order`` should be a total order (end with a unique column) for a stable result.
+    ``kind`` is the type of the numbers; ``bigint`` holds more than two billion.
     """
     ordered = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     placed = (
@@ -40,7 +42,7 @@ def with_row_number(
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
-        placed.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + F.lit(start)).cast("int"))
+        placed.join(offsets, "_part")
+        .withColumn(name, (F.col("_offset") + local + F.lit(start)).cast(kind))
         .drop("_part", "_seq", "_offset")
     )

@@ -7,9 +7,9 @@ query terms, of term count divided by the field's token count.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varda.functions.text import tokens
@@ -29,29 +29,17 @@ def postings(df: DataFrame, id_col: str, fields: Mapping[str, Column]) -> DataFr
     ).select(id_col, "field", "term", "term_count", "field_tokens")
 
 
-def query_terms(spark: SparkSession, query: str) -> DataFrame:
-    """Distinct tokens of the query text, tokenized exactly like the documents."""
-    return spark.range(1).select(F.explode(F.array_distinct(tokens(F.lit(query)))).alias("term"))
+def relevance(fields: Sequence[Column], query: str) -> Column:
+    """Score of a row: in each field, the share of tokens that are query terms, summed.
 
-
-def _share() -> Column:
-    """A term's share of its field as an exact decimal with 20 places.
-
-    A tie at that precision would need a field of about two million tokens, and
-    decimal sums do not depend on the order of their parts.
-    """
-    return F.col("term_count").cast("decimal(10,0)") / F.col("field_tokens").cast("decimal(19,0)")
-
-
-def search(spark: SparkSession, index: DataFrame, id_col: str, query: str) -> DataFrame:
-    """(id, score, score_exact) of documents holding any query term.
-
-    ``score_exact`` is the same sum in exact decimal arithmetic, so equal scores rank
-    as ties whatever order the partial sums arrive in. The query's terms are a handful
-    of rows bounded by the query text, so they are broadcast; the postings table is
-    never shuffled for the match.
+    Shares have 20 decimal places and their sum 18, so equal scores tie. It depends on the row
+    alone, so a search moves no text between tasks.
     """
-    terms = F.broadcast(query_terms(spark, query))
-    matched = index.join(terms, "term")
-    exact = matched.groupBy(id_col).agg(F.sum(_share()).alias("score_exact"))
-    return exact.select(id_col, F.col("score_exact").cast("double").alias("score"), "score_exact")
+    terms = F.array_distinct(tokens(F.lit(query)))
+    total = F.lit(0).cast("decimal(30,20)")
+    for text in fields:
+        words = tokens(text)
+        found = F.size(F.filter(words, lambda word: F.array_contains(terms, word)))
+        share = found.cast("decimal(10,0)") / F.size(words).cast("decimal(19,0)")
+        total = total + F.when(found > 0, share).otherwise(F.lit(0))
+    return F.round(total, 18)

@@ -2,20 +2,22 @@
 
 Each rule yields a violation text 'KIND:PATH' (for example 'required:name.last' or
 'minimum:items.quantity'). Raw JSON documents are also checked for JSON types
-('bsonType:PATH') before they are converted to the declared schema. A document's violations are sorted and distinct; it is valid
+('type:PATH') before they are converted to the declared schema. A document's violations are sorted and distinct; it is valid
 when there are none. Value rules apply only to present values, and every rule is
 wrapped so that a null comparison counts as "no violation".
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varda.functions.parse import json_object
+
 
 @dataclass(frozen=True)
 class DocumentRules:
@@ -86,8 +88,6 @@ _JSON_KINDS = {
     "int": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
     "bigint": ("BIGINT", "INT", "SMALLINT", "TINYINT"),
     "double": ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL"),
-    "timestamp": ("STRING", "TIMESTAMP"),
-    "date": ("STRING", "DATE"),
 }
 
 
@@ -97,6 +97,9 @@ def _kind_matches(value: Column, dtype: T.DataType) -> Column:
         return kind.startswith("OBJECT")
     if isinstance(dtype, T.ArrayType):
         return kind.startswith("ARRAY")
+    if isinstance(dtype, (T.TimestampType, T.DateType)):
+        # ISO text; text of any other form does not convert.
+        return kind.startswith("STRING") & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
     allowed = _JSON_KINDS.get(dtype.simpleString(), None)
     if allowed is None:
         return F.lit(True)
@@ -111,7 +114,7 @@ def _present(value: Column) -> Column:
 
 
 def type_checks(body: Column, schema: T.StructType, prefix: str = "") -> list[Column]:
-    """'bsonType:PATH' for each present value whose JSON type differs from the declaration.
+    """'type:PATH' for each present value whose JSON type differs from the declaration.
 
     Nested objects are checked field by field, and arrays of objects element by element.
     """
@@ -119,14 +122,14 @@ def type_checks(body: Column, schema: T.StructType, prefix: str = "") -> list[Co
     for field in schema.fields:
         path = f"{prefix}{field.name}"
         value = F.try_variant_get(body, f"$.{field.name}", "variant")
-        checks.append(_flag(_present(value) & ~_kind_matches(value, field.dataType), f"bsonType:{path}"))
+        checks.append(_flag(_present(value) & ~_kind_matches(value, field.dataType), f"type:{path}"))
         if isinstance(field.dataType, T.StructType):
             checks.extend(type_checks(value, field.dataType, f"{path}."))
         elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
             elements = F.try_variant_get(body, f"$.{field.name}", "array<variant>")
             for inner in field.dataType.elementType.fields:
                 checks.append(
-                    _flag(F.exists(elements, _element_wrong_kind(inner)), f"bsonType:{path}.{inner.name}")
+                    _flag(F.exists(elements, _element_wrong_kind(inner)), f"type:{path}.{inner.name}")
                 )
     return checks
 
@@ -139,33 +142,32 @@ def _element_wrong_kind(field: T.StructField):
     return check
 
 
-def validate_json(df: DataFrame, text_col: str, schema: T.StructType, rules: DocumentRules, id_path: str) -> DataFrame:
-    """(id, valid, violations) for JSON text documents checked against a declared schema.
+def _covered(types: Column) -> Callable[[Column], Column]:
+    """Whether a violation concerns a field of a wrong type, or one inside it."""
+
+    def check(violation: Column) -> Column:
+        path = F.concat(F.split_part(violation, F.lit(":"), F.lit(2)), F.lit("."))
+        return F.exists(types, lambda wrong: path.startswith(F.concat(F.substr(wrong, F.lit(6)), F.lit("."))))
+
+    return check
+
+
+def validate_json(df: DataFrame, text_col: str, schema: T.StructType, rules: DocumentRules) -> DataFrame:
+    """``df`` plus ``document``, typed as ``schema``, and its ``violations``.
 
-    Type rules run on the raw JSON (so a number written as text is caught rather than
-    silently converted); the value rules then run on the typed document. Text that is
-    not a JSON object gives 'malformed:document'.
+    Types are checked on the raw JSON, so a number written as text is caught and not
+    converted. A field of a wrong type has no other violation, nor have fields inside it.
+    Text that is not one JSON object gives only 'malformed_json'.
     """
-    body = F.try_parse_json(F.col(text_col))
-    is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
-    typed = df.select(
-        F.from_json(F.col(text_col), schema).alias("doc"),
+    body = json_object(F.col(text_col))
+    parsed = df.select(
+        F.struct(*df.columns).alias("_row"),
+        F.from_json(text_col, schema).alias("_document"),
         F.array_compact(F.array(*type_checks(body, schema))).alias("_types"),
-        F.when(~is_object, F.lit("malformed:document")).alias("_malformed"),
+        body.isNull().alias("_malformed"),
     )
-    flat = typed.select("doc.*", "_types", "_malformed")
-    checked = flat.select(
-        F.col(id_path),
-        F.array_sort(
-            F.array_distinct(
-                F.concat(
-                    F.array_compact(F.array(F.col("_malformed"))),
-                    F.col("_types"),
-                    F.when(F.col("_malformed").isNull(), F.array_compact(F.array(*rule_checks(rules)))).otherwise(
-                        F.array().cast("array<string>")
-                    ),
-                )
-            )
-        ).alias("violations"),
+    other = F.filter(violations(rules), lambda found: ~_covered(F.col("_types"))(found))
+    found = F.when(F.col("_malformed"), F.array(F.lit("malformed_json"))).otherwise(
+        F.array_sort(F.array_union("_types", other))
     )
-    return checked.select(id_path, (F.size("violations") == 0).alias("valid"), "violations")
+    return parsed.select("*", "_document.*").select("_row.*", F.col("_document").alias("document"), found.alias("violations"))

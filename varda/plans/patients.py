@@ -59,7 +59,12 @@ def with_derived(df: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 def with_labels(df: DataFrame, name: str = "_label") -> DataFrame:
     """Adds the 0-based position of each row in row id order."""
-    return with_row_number(df, [F.col(ROW_ID).asc()], name=name, start=0)
+    return with_row_number(df, [F.col(ROW_ID).asc()], name=name, start=0, kind="bigint")
+
+
+def labelled_ids(df: DataFrame, wanted: Column) -> DataFrame:
+    """Row ids whose ``_label`` is wanted; only the ids are sorted and stored for it."""
+    return with_labels(df.select(ROW_ID)).where(wanted).select(ROW_ID)
 
 
 # ---------------------------------------------------------------- slicing
@@ -69,15 +74,15 @@ def label_slice(df: DataFrame, lo: int, hi: int, first: str, last: str) -> DataF
     """Rows labelled lo..hi and columns first..last, both ends included."""
     cols = data_columns(df)
     picked = cols[cols.index(first) : cols.index(last) + 1]
-    labelled = with_labels(df.select(ROW_ID, *picked))
-    return labelled.where(F.col("_label").between(lo, hi)).select(ROW_ID, *picked)
+    rows = labelled_ids(df, F.col("_label").between(lo, hi))
+    return df.select(ROW_ID, *picked).join(rows, ROW_ID, "left_semi")
 
 
 def position_slice(df: DataFrame, i: int, j: int, k: int, l: int) -> DataFrame:
     """Rows at positions i..j-1 and columns at positions k..l-1."""
     picked = data_columns(df)[k:l]
-    labelled = with_labels(df.select(ROW_ID, *picked))
-    return labelled.where((F.col("_label") >= i) & (F.col("_label") < j)).select(ROW_ID, *picked)
+    rows = labelled_ids(df, (F.col("_label") >= i) & (F.col("_label") < j))
+    return df.select(ROW_ID, *picked).join(rows, ROW_ID, "left_semi")
 
 
 def head(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
@@ -92,22 +97,20 @@ def tail(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
 
 def cell(df: DataFrame, label: int, column: str) -> DataFrame:
     """The value at (row label, column), with the row id; no row past the end."""
-    labelled = with_labels(df.select(ROW_ID, column))
-    return labelled.where(F.col("_label") == label).select(ROW_ID, F.col(column).alias("value"))
+    rows = labelled_ids(df, F.col("_label") == label)
+    return df.select(ROW_ID, F.col(column).alias("value")).join(rows, ROW_ID, "left_semi")
 
 
 def update_cell(df: DataFrame, label: int, column: str, value) -> DataFrame:
     """Every row, with the cell at (label, column) replaced; a label past the end changes nothing."""
-    labelled = with_labels(df)
-    target = labelled.schema[column].dataType
-    updated = F.when(F.col("_label") == label, F.lit(value).cast(target)).otherwise(F.col(column))
-    return labelled.withColumn(column, updated).drop("_label")
+    row = labelled_ids(df, F.col("_label") == label).withColumn("_hit", F.lit(True))
+    updated = F.when(F.col("_hit"), F.lit(value).cast(df.schema[column].dataType)).otherwise(F.col(column))
+    return df.join(row, ROW_ID, "left").withColumn(column, updated).select(df.columns)
 
 
 def masked_selection(df: DataFrame, labels: Sequence[int], as_of: date, min_age: int, cols: Sequence[str]) -> DataFrame:
     """Listed rows and columns, kept where the (unpicked) age exceeds ``min_age``."""
-    labelled = with_labels(df.select(ROW_ID, "geburtsdatum", *cols))
-    picked = labelled.where(F.col("_label").isin(*labels))
+    picked = df.join(labelled_ids(df, F.col("_label").isin(*labels)), ROW_ID, "left_semi")
     return picked.where(age_years(F.col("geburtsdatum"), as_of) > min_age).select(ROW_ID, *cols)
 
 

@@ -291,7 +291,7 @@ def quake_ods_append_load(spark: SparkSession, base_dir: str, start=None, end=No
     first = read_ods(wh).groupBy("load_date").agg(F.min("load_seq").alias("_first"))
     return (
         read_ods(wh)
-        .join(F.broadcast(first), "load_date")
+        .join(first, "load_date")
         .select(
             "id",
             "time",

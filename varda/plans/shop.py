@@ -11,15 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varda.functions.text import full_name
 from varda.operators.mutations import accept_stock_changes, add_to_set_in_order, append_history, latest_change
 from varda.operators.ranking import with_row_number
-from varda.operators.search import postings, search
+from varda.operators.search import postings, relevance
 from varda.operators.uniqueness import unique_rejections
-from varda.operators.validation import DocumentRules, validate, violations
+from varda.operators.validation import DocumentRules, validate, validate_json, violations
 from varda.session import materialize, run_directory
 from varda.sinks.warehouse import Warehouse
 from varda.sources.tables import read_table
@@ -401,13 +402,14 @@ def split_valid(df: DataFrame, collection: str, stored: DataFrame | None = None)
 
 
 def load_documents(
-    frames: dict[str, DataFrame], warehouse: Warehouse, reset: bool = True, strict: bool = False
+    frames: dict[str, DataFrame], warehouse: Warehouse, reset: bool = True, strict: bool = False, aside: str = "rejected"
 ) -> DataFrame:
     """Load collections keeping only valid, unique documents; returns this load's counts.
 
-    Loaded documents keep their nested schema; rejected ones go to ``<name>_rejected``
-    with their violations. ``reset`` replaces earlier contents; otherwise rows are
-    appended, and the unique rules also hold against the documents loaded before. ``strict`` fails on the first rejected document before anything is written.
+    Loaded documents keep their nested schema; rejected ones go to
+    ``<name>_<aside>`` with their violations. ``reset`` replaces earlier contents; otherwise rows are
+    appended, and the unique rules also hold against the documents loaded before.
+    ``strict`` fails on the first rejected document before anything is written.
     The report has one row per collection (a handful of numbers built on the driver).
     """
     stored = {
@@ -427,7 +429,7 @@ def load_documents(
         # Each side is staged once, counted from the staged files and then published,
         # so the validation and unique checks run once per collection.
         written = {}
-        for label, rows, table in (("loaded", loaded, name), ("rejected", rejected, f"{name}_rejected")):
+        for label, rows, table in (("loaded", loaded, name), ("rejected", rejected, f"{name}_{aside}")):
             staged, folder = warehouse.stage_folder(rows, f"{name}_{label}")
             written[label] = staged.count()
             staged.write.mode(mode).parquet(warehouse.path(NAMESPACE, table))
@@ -438,22 +440,36 @@ def load_documents(
     )
 
 
+def _searched_fields() -> dict[str, Column]:
+    """Name, description and tags (as one field) of a product."""
+    return {"name": F.col("name"), "description": F.col("description"), "tags": F.concat_ws(" ", F.col("tags"))}
+
+
 def product_postings(products: DataFrame) -> DataFrame:
-    """Postings over product name, description and tags (as one field)."""
-    fields = {
-        "name": F.col("name"),
-        "description": F.col("description"),
-        "tags": F.concat_ws(" ", F.col("tags")),
-    }
-    return postings(products, "sku", fields)
+    """Postings over product name, description and tags."""
+    return postings(products, "sku", _searched_fields())
 
 
-def search_products(spark: SparkSession, products: DataFrame, query: str) -> DataFrame:
+def search_products(products: DataFrame, query: str) -> DataFrame:
     """Products holding any query term, scored and ranked."""
-    scored = search(spark, product_postings(products), "sku", query)
-    named = scored.join(products.select("sku", "name"), "sku").select("sku", "name", "score", "score_exact")
-    ranked = with_row_number(named, [F.col("score_exact").desc(), F.col("sku").asc()])
-    return ranked.select("sku", "name", "score", "rank")
+    scored = products.select("sku", "name", relevance(list(_searched_fields().values()), query).alias("exact"))
+    ranked = with_row_number(scored.where("exact > 0"), [F.col("exact").desc(), F.col("sku").asc()])
+    return ranked.select("sku", "name", F.col("exact").cast("double").alias("score"), "rank")
+
+
+def import_json_lines(lines: DataFrame, collection: str, schema: StructType, warehouse: Warehouse) -> DataFrame:
+    """Import raw JSON documents, ``line`` beside its ``document_id``; returns each line's violations.
+
+    Valid documents are appended to the collection with the types of ``schema``. Other lines
+    go unchanged to ``<collection>_lines_rejected``, with their violations.
+    """
+    checked = materialize(validate_json(lines.select("document_id", "line"), "line", schema, COLLECTIONS[collection][1]))
+    valid = F.size("violations") == 0
+    imported = checked.where(valid).select("document.*")
+    imported.write.mode("append").parquet(warehouse.path(NAMESPACE, collection))
+    rejected = checked.where(~valid).select("document_id", "line", "violations")
+    rejected.write.mode("append").parquet(warehouse.path(NAMESPACE, f"{collection}_lines_rejected"))
+    return checked.select(F.lit(collection).alias("collection"), "document_id", valid.alias("valid"), "violations")
 
 
 # ---------------------------------------------------------------- jobs over a base folder
@@ -618,6 +634,44 @@ def enforce_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return unique_key_rejections(*_tables(spark, base_dir, CUSTOMERS, PRODUCTS, ORDERS, CARTS))
 
 
+def load_outcomes(frames: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Add documents to collections that may hold some already; returns what became of each.
+
+    A document is ``loaded``, ``invalid`` (it breaks a schema rule) or a ``duplicate`` (a stored
+    document, or one loaded now, has one of its unique values).
+    """
+    load_documents(frames, warehouse, reset=False, aside="rejected_now")
+    out = None
+    for name, df in frames.items():
+        id_col = COLLECTIONS[name][0]
+        rejected = warehouse.spark.read.parquet(warehouse.path(NAMESPACE, f"{name}_rejected_now"))
+        duplicate = F.exists("violations", lambda reason: reason.startswith("unique:"))
+        reasons = rejected.select(id_col, F.when(duplicate, "duplicate").otherwise("invalid").alias("reason"))
+        part = df.select(id_col).join(reasons, id_col, "left").select(
+            F.lit(name).alias("collection"),
+            F.col(id_col).alias("document_id"),
+            F.coalesce("reason", F.lit("loaded")).alias("outcome"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def shop_documents_second_load(
+    spark: SparkSession,
+    base_dir: str,
+    master_cutoff: datetime = datetime(2025, 7, 1, tzinfo=timezone.utc),
+    activity_cutoff: datetime = datetime(2026, 2, 15, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Load documents dated before the cutoffs, then all; returns the second load's outcomes."""
+    frames = dict(zip(COLLECTIONS, _tables(spark, base_dir, *COLLECTIONS)))
+    dates = {CUSTOMERS: "created_at", PRODUCTS: "created_at", ORDERS: "ordered_at", CARTS: "last_seen_at"}
+    cutoffs = {CUSTOMERS: master_cutoff, PRODUCTS: master_cutoff, ORDERS: activity_cutoff, CARTS: activity_cutoff}
+    earlier = {name: df.where(F.col(dates[name]) < F.lit(cutoffs[name])) for name, df in frames.items()}
+    wh = Warehouse(spark, run_directory(spark, "shop-second-load"))
+    load_documents(earlier, wh)
+    return load_outcomes(frames, wh)
+
+
 def shop_documents_load(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Validated load of the four collections into empty tables; returns the counts."""
     frames = dict(zip((CUSTOMERS, PRODUCTS, ORDERS, CARTS), _tables(spark, base_dir, CUSTOMERS, PRODUCTS, ORDERS, CARTS)))
@@ -632,7 +686,7 @@ def product_text_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_text_search(spark: SparkSession, base_dir: str, query: str = "wireless camera") -> DataFrame:
     """Products matching any term of ``query``, best first."""
-    return search_products(spark, read_table(spark, base_dir, PRODUCTS), query)
+    return search_products(read_table(spark, base_dir, PRODUCTS), query)
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL
@@ -832,7 +886,7 @@ FROM (
 
 SHOP_DOCUMENTS_LOAD_SQL = "\nUNION ALL".join(_loaded_count_sql(name) for name in COLLECTIONS)
 
-_TOKENS_SQL = "list_transform(regexp_extract_all({0}, '[\\pL\\pN]+'), lambda t: lower(t))"
+_TOKENS_SQL = r"list_transform(regexp_extract_all({0}, '[\pL\p{{Nd}}]+'), lambda t: lower(t))"
 
 PRODUCT_TEXT_POSTINGS_SQL = f"""
 WITH fields AS (
@@ -847,13 +901,13 @@ SELECT sku, field, term, count(*) AS term_count, field_tokens FROM words GROUP B
 
 PRODUCT_TEXT_SEARCH_SQL = f"""
 WITH postings AS ({PRODUCT_TEXT_POSTINGS_SQL}), scored AS (
-  -- each share rounded half up to 20 places, summed exactly in 128-bit integers
+  -- each share rounded half up to 20 places, summed exactly in 128-bit integers, rounded to 18
   SELECT sku,
-    sum((2 * CAST(term_count AS HUGEINT) * CAST('100000000000000000000' AS HUGEINT) + field_tokens)
-        // (2 * field_tokens)) AS exact
+    (sum((2 * CAST(term_count AS HUGEINT) * CAST('100000000000000000000' AS HUGEINT) + field_tokens)
+        // (2 * field_tokens))::HUGEINT + 50) // 100 AS exact
   FROM postings WHERE term IN ('wireless', 'camera') GROUP BY sku
 )
-SELECT s.sku, p.name, CAST(s.exact AS DOUBLE) / 1e20 AS score,
+SELECT s.sku, p.name, CAST(s.exact AS DOUBLE) / 1e18 AS score,
   CAST(row_number() OVER (ORDER BY s.exact DESC, s.sku) AS INTEGER) AS rank
 FROM scored s JOIN products p USING (sku)
 """

@@ -2,8 +2,9 @@
 
 The days are generated by Spark (``sequence`` over the range) and spread over tasks,
 so a catch-up of many days runs its requests in parallel, one request per day. Each
-response is parsed with type inference and then coerced to the declared feed schema,
-so every day yields the same columns and types whatever the CSV held.
+response is read as text and converted to the declared feed schema, so every day yields
+the same columns and types. Empty fields are null; a number or time that does not parse
+fails the job.
 """
 
 from __future__ import annotations
@@ -41,16 +42,17 @@ def fetch_daily_csv(
     def coerce(frame: pd.DataFrame, day: date) -> pd.DataFrame:
         out = pd.DataFrame(index=frame.index)
         for name in names:
-            values = frame[name] if name in frame.columns else pd.Series([None] * len(frame), index=frame.index)
+            values = frame[name] if name in frame.columns else pd.Series("", index=frame.index)
+            values = values.astype(object).where(values != "", None)
             kind = kinds[name]
             if isinstance(kind, T.TimestampType):
-                out[name] = pd.to_datetime(values, utc=True, errors="coerce")
+                out[name] = pd.to_datetime(values, utc=True, format="ISO8601")
             elif isinstance(kind, (T.IntegerType, T.LongType)):
-                out[name] = pd.to_numeric(values, errors="coerce").astype("Int64")
+                out[name] = pd.to_numeric(values).astype("Int64")
             elif isinstance(kind, (T.DoubleType, T.FloatType)):
-                out[name] = pd.to_numeric(values, errors="coerce").astype("float64")
+                out[name] = pd.to_numeric(values).astype("float64")
             else:
-                out[name] = values.astype(object).where(values.notna(), None)
+                out[name] = values
         out["load_date"] = day
         return out
 
@@ -60,7 +62,7 @@ def fetch_daily_csv(
                 day = pd.Timestamp(day).date()
                 url = url_template.format(start=day.isoformat(), end=(day + timedelta(days=1)).isoformat())
                 try:
-                    frame = pd.read_csv(url)
+                    frame = pd.read_csv(url, dtype=str, keep_default_na=False)
                 except Exception as err:
                     raise RuntimeError(f"feed request failed: {url}") from err
                 yield coerce(frame, day)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varda.functions.parse import json_object
 from varda.functions.units import fahrenheit, kelvin
 from varda.session import run_directory
 
@@ -58,15 +59,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Reasons, first match wins: malformed_json (null or not a JSON object),
     missing_current, missing_temperature (absent or JSON null), bad_temperature_type.
     """
-    # Inside brackets, text after the object breaks the parse instead of being ignored.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    body = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    body = json_object(F.col("value"))
     current = F.try_variant_get(body, "$.current", "variant")
     temperature = F.try_variant_get(body, "$.current.temperature_2m", "variant")
     celsius = F.try_variant_get(temperature, "$", "double")
     reason = (
-        F.when(body.isNull() | ~_is_object(body), F.lit("malformed_json"))
+        F.when(body.isNull(), F.lit("malformed_json"))
         .when(current.isNull() | ~_is_object(current), F.lit("missing_current"))
         .when(temperature.isNull() | F.is_variant_null(temperature), F.lit("missing_temperature"))
         .when(~_is_number(temperature) | ~_is_finite(celsius), F.lit("bad_temperature_type"))
