@@ -15,18 +15,19 @@ therefore cut into units there, and each distinct unit is aligned once for many
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import pre_tokenizers
 
 from varda.llm.texts import mix
 from varda.llm.word_ids import tokenizer_file
@@ -38,13 +39,15 @@ SPACE = "▁"
 BLOCK_CHARS = 1 << 20
 #: Distinct units remembered at once.
 REMEMBERED_UNITS = 400_000
+#: Units encoded in one call.
+UNITS_TOGETHER = 256
 #: Count vectors that one task adds up.
 FAN_IN = 32
 
 _UNIT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
-#: White space that is not a single space or line feed between words.
-_UNEVEN = re.compile(r"\s\s|[^\S \n]")
+#: How the byte-level tokenizer cuts a text before it merges bytes.
+_CHUNKS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
@@ -59,8 +62,10 @@ def blocks(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
 
 def units(block: str) -> list[str]:
     """The units of a block; the space that most units start with is left out."""
-    if not _UNEVEN.search(block):
-        return block.replace("\n", " \n").split(" ")[1:]
+    words = block.split()
+    spaces = len(block) - len("".join(words))
+    if spaces == len(words) == block.count(" ") + block.count("\n"):  # one space or line feed before each word
+        return block.replace("\n", " \n").split(" ")[1:] if "\n" in block else words
     return [u[1:] if u[0] == " " and not u[1:2].isspace() else u for u in _UNIT.findall(block)]
 
 
@@ -106,11 +111,13 @@ class PairAligner:
 
     def __init__(self, definition: str, model: bytes):
         self.source = definition, model
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True
+        ranks = self._ranks(json.loads(definition)["model"])
+        self.first = tiktoken.Encoding("pairs", pat_str=_CHUNKS, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        first, second = self._first_bytes(), self._second_bytes()
+        first = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            first[i] = token
+        second = self._second_bytes()
         self.lengths = tuple(np.array([len(token) for token in side]) for side in (first, second))
         self.decimals = tuple(
             np.array([[f"{i},", f"{i}{end}"] for i in range(len(side))], object)
@@ -123,15 +130,16 @@ class PairAligner:
         """Travels as its vocabularies."""
         return PairAligner, self.source
 
-    def _first_bytes(self) -> list[bytes]:
+    @staticmethod
+    def _ranks(model: dict) -> dict[bytes, int]:
+        """Ids of the byte-level tokens; merged ones must be numbered in the order of their merges."""
         letters = pre_tokenizers.ByteLevel.alphabet()
-        kept = [b for b in range(256) if chr(b) in letters]
         moved = [b for b in range(256) if chr(b) not in letters]
-        byte_of = {chr(b): b for b in kept} | {chr(256 + i): b for i, b in enumerate(moved)}
-        tokens = [b""] * self.first.get_vocab_size()
-        for token, i in self.first.get_vocab(with_added_tokens=False).items():
-            tokens[i] = bytes(map(byte_of.__getitem__, token))
-        return tokens
+        byte_of = {chr(b): b for b in range(256) if chr(b) in letters} | {chr(256 + i): b for i, b in enumerate(moved)}
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("byte-level vocabularies must number their tokens in the order of the merges")
+        return {bytes(map(byte_of.__getitem__, t)): i for t, i in model["vocab"].items() if i <= merged[-1]}
 
     def _second_bytes(self) -> list[bytes]:
         model, tokens = self.second, []
@@ -157,26 +165,40 @@ class PairAligner:
             for start in range(1, len(token)):
                 yield from (a << 32 | b for a in ids[0].get(token[start:], ()))
 
-    def align(self, keys: list[str], with_groups: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-        """Align units.
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, one after another, on both sides.
 
-        Returns the numbers of all linked pairs, the first link of each unit, each unit's ids
-        (first, second), and its groups as text.
+        Units keep their tokens when others follow, so many are encoded together; only those
+        that end in white space, which come last, are not.
         """
+        whole = next((i for i, text in enumerate(texts) if text[-1].isspace()), len(texts))
+        parts = ["".join(texts[i : min(i + UNITS_TOGETHER, whole)]) for i in range(0, whole, UNITS_TOGETHER)]
+        parts += texts[whole:]
+        a = map(self.first.encode_ordinary, parts)
+        b = (ids[len(self.apart) :] for ids in self.second.encode(["\n" + part for part in parts], num_threads=1))
+        return tuple(np.concatenate([np.array(ids, np.int64) for ids in side]) for side in (a, b))
+
+    def align(
+        self, keys: Iterable[str], with_groups: bool
+    ) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """Align distinct units.
+
+        Returns the units in a new order, the numbers of all linked pairs, the first link of
+        each unit, each unit's tokens (first and second side), and its groups as text.
+        """
+        keys = [k for k in keys if k and not k[-1].isspace()] + [k for k in keys if not k or k[-1].isspace()]
         texts = [key if key[:1].isspace() else " " + key for key in keys]
-        sides = (
-            [found.ids for found in self.first.encode_batch_fast(texts, add_special_tokens=False)],
-            [ids[len(self.apart) :] for ids in self.second.encode(["\n" + text for text in texts], num_threads=1)],
-        )
-        counts = np.array([[len(ids) for ids in side] for side in sides], np.int64)
-        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n) for side, n in zip(sides, counts.sum(axis=1)))
+        a, b = self._ids(texts)
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        ends = np.cumsum(pc.binary_length(pa.array(texts, pa.large_string())).to_numpy())
+        bounds = np.zeros((2, len(keys) + 1), np.int64)
+        bounds[:, 1:] = np.searchsorted(ends_a, ends) + 1, np.searchsorted(ends_b, ends) + 1
+        counts = np.diff(bounds, axis=1)
         at = np.searchsorted(ends_b, ends_a)
         last_a = ends_b[at] == ends_a
         last_b = np.zeros(len(b), bool)
         last_b[at[last_a]] = True
         links = self.pairs[(a[last_a] << 32 | b[last_b]).astype(np.uint64)]
-        bounds = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(counts, axis=1)], axis=1)
         first_link = np.concatenate([[0], np.cumsum(last_a)])[bounds[0]]
         groups = []
         if with_groups:
@@ -187,7 +209,7 @@ class PairAligner:
             parts[np.arange(len(b)) + until_a[np.cumsum(last_b) - last_b]] = self.decimals[1][b, last_b.astype(int)]
             parts, cuts = parts.tolist(), bounds.sum(axis=0).tolist()
             groups = ["".join(parts[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
-        return links, first_link, counts, groups
+        return keys, links, first_link, counts, groups
 
 
 def _alignable(text: str | None) -> str:
@@ -199,8 +221,8 @@ def _count_links(aligner: PairAligner, texts: Iterable[str]) -> np.ndarray:
     totals, seen = np.zeros(len(aligner.pairs.keys), np.int64), Counter()
 
     def settle():
-        links, first_link, _, _ = aligner.align(list(seen), with_groups=False)
-        times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), np.diff(first_link))
+        keys, links, first_link, _, _ = aligner.align(seen, with_groups=False)
+        times = np.repeat(np.fromiter(map(seen.__getitem__, keys), np.int64, len(keys)), np.diff(first_link))
         np.add.at(totals, links, times)
         seen.clear()
 
@@ -265,13 +287,13 @@ class _Ratings:
         self.figures = np.zeros((0, 5), np.int64)
 
     def learn(self, keys: set[str]) -> None:
-        new = list(keys - self.rows.keys())
+        new = keys - self.rows.keys()
         if len(self.rows) + len(new) > REMEMBERED_UNITS:
             self._forget()
-            new = list(keys)
+            new = keys
         if not new:
             return
-        links, first_link, tokens, groups = self.aligner.align(new, with_groups=True)
+        new, links, first_link, tokens, groups = self.aligner.align(new, with_groups=True)
         sums = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(self.values[:, links], axis=1)], axis=1)
         figures = np.stack([*tokens, np.diff(first_link), *np.diff(sums[:, first_link], axis=1)], axis=1)
         self.rows.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
