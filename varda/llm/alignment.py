@@ -249,8 +249,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def count_pairs(docs: DataFrame, shared, size: int) -> np.ndarray:
     """Links of each numbered pair over all texts: a vector of ``size`` counts.
 
-    ``shared`` is a broadcast PairAligner. The vectors of the tasks are added up in a tree, so
-    no task and not the driver meets more than ``FAN_IN`` of them.
+    ``shared`` is a broadcast PairAligner. The vectors of the tasks are added up in a tree, about
+    ``FAN_IN`` in each task, and the driver gets one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,10 +260,10 @@ def count_pairs(docs: DataFrame, shared, size: int) -> np.ndarray:
 
     vectors = docs.select("text").mapInArrow(run, "counts binary")
     width = vectors.rdd.getNumPartitions()
-    while width > FAN_IN:
+    while width > 1:
         width = -(-width // FAN_IN)
         vectors = vectors.repartition(width).mapInArrow(_add_up, "counts binary")
-    return sum((np.frombuffer(row.counts, "<i8") for row in vectors.toLocalIterator()), np.zeros(size, np.int64))
+    return sum((np.frombuffer(row.counts, "<i8") for row in vectors.collect()), np.zeros(size, np.int64))
 
 
 def most_usual(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
