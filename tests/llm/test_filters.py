@@ -101,6 +101,15 @@ def test_trigram_profile_equals_the_sum_of_bound_letters():
     assert np.array_equal(language_id.bind(grams, letters).sum(axis=0), expected) and not row.any()
 
 
+def test_language_scores_do_not_depend_on_the_text_before(spark):
+    languages = language_id.train(documents(spark, ["word for word", "mot pour mot"], ["en", "fr"]))
+    scores = {}
+    for before in ("", "ends with a letter", "ends with a mark."):
+        found = language_id.identify(documents(spark, [before, "(mot) word"]).coalesce(1), *languages).collect()
+        scores[before] = [r.score for r in found if r.doc_id == 1]
+    assert len(set(map(tuple, scores.values()))) == 1
+
+
 def _statistics(text):
     """The base statistics, read word by word and line by line."""
     text = text or ""

@@ -33,8 +33,12 @@ ATTACHMENTS = "array<struct<type:string,reference:string,tokens:bigint>>"
 
 
 def escape(text: str) -> str:
-    """Mark backslashes, and break up every string that could start a control string."""
-    return text.replace("\\", "\\\\").replace("<|", "<\\|")
+    """Mark backslashes and bars.
+
+    Every control string holds a bar after ``<``, so no text can form one, not even together
+    with the text parts beside it.
+    """
+    return text.replace("\\", "\\\\").replace("|", "\\|")
 
 
 def unescape(text: str) -> str:

@@ -56,6 +56,8 @@ def _trigrams(text: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> tuple[
     found, bounds = symbols[points], begins[rows]
     used = found != 0
     used[1:] |= found[:-1] != 0
+    starts = bounds[:-1][bounds[:-1] < len(found)]
+    used[starts] = found[starts] != 0  # the text before does not count
     kept = np.concatenate([[0], np.cumsum(used)])[bounds]
     found = found[used].astype(np.int32)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(kept))

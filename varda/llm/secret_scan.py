@@ -84,11 +84,14 @@ class SecretScanner:
         lower = text.lower()
         if any(hint in lower for hint in ASSIGNMENT_HINTS):
             spans += [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= ASSIGNED_CHARS]
+        assignments, at = list(spans), 0
         for run in LONG_RUN.finditer(text):
             start, end = run.span()
+            while at < len(assignments) and assignments[at][2] <= start:
+                at += 1
             known = [("access", *m.span()) for m in ACCESS_KEY.finditer(text, start, end)]
             known += [("hex", *m.span()) for m in HEX.finditer(text, start, end)]
-            assigned = any(a < end and start < b for kind, a, b in spans if kind == "assign")
+            assigned = at < len(assignments) and assignments[at][1] < end
             if not known and not assigned and self.is_random(run[0]):
                 known.append(("random", start, end))
             spans += known
