@@ -38,6 +38,10 @@ _PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
 #: Characters that str.split() takes for white space and the tokenizer does not.
 _INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
 
+#: Byte-level vocabularies write every byte as a letter; those that no visible character has come after U+00FF.
+_VISIBLE = {ord(letter) for letter in pre_tokenizers.ByteLevel.alphabet()}
+_LETTER_OF_BYTE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 class DocumentTokenizer:
     """Ids of whole texts by a tokenizer that drops white space and never joins words over it.
@@ -50,7 +54,6 @@ class DocumentTokenizer:
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words = WordIds(self._word, split_marks=True)
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
@@ -65,7 +68,7 @@ class DocumentTokenizer:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         word = word.lower()
         if not word.isascii():
-            word = self.as_bytes.pre_tokenize_str(word)[0][0]
+            word = word.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
         return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def __call__(self, text: str) -> np.ndarray:
