@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, spark_rows
 from varda.plans import ml, shop
@@ -59,3 +60,30 @@ def test_scoring_works_after_a_document_load_in_the_same_session(spark, data_roo
     frames = {name: read_table(spark, base, name) for name in shop.COLLECTIONS}
     shop.load_documents(frames, Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))).collect()
     assert ml.score_model(spark, sf_dir).count() > 0
+
+
+def test_cross_validation_equals_fitting_each_fold(spark, sf_dir):
+    points = read_table(spark, sf_dir, ml.TABLE)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    settings = (ml.TrainingParams(), ml.ALTERNATIVE_PARAMS)
+    rows = ml.choose_model(points, settings, folder).orderBy("max_iter").collect()
+    train = ml.split(points, "train")
+    for row, params in zip(rows, settings):
+        shares = []
+        for fold in range(5):
+            model = ml.classifier_pipeline(params).fit(train.where(f"point_id % 5 != {fold}"))
+            shares.append(ml.accuracy(ml.score(model, train.where(f"point_id % 5 = {fold}"))).first()["accuracy"])
+        assert abs(row.cv_accuracy - sum(shares) / 5) < 1e-12
+    chosen = max(rows, key=lambda row: (row.cv_accuracy, -row.max_iter))
+    assert [row.chosen for row in rows] == [row == chosen for row in rows]
+    stored = PipelineModel.load(f"{folder}/chosen")
+    assert stored.stages[-1].getMaxIter() == chosen.max_iter
+    tested = ml.accuracy(ml.score(stored, ml.split(points, "test"))).first()
+    assert tested["accuracy"] == chosen.test_accuracy and spark.read.parquet(f"{folder}/runs").count() == 2
+
+
+def test_test_rows_influence_no_choice(spark, sf_dir):
+    points = read_table(spark, sf_dir, ml.TABLE)
+    flipped = points.withColumn("label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label")))
+    settings = (ml.TrainingParams(), ml.ALTERNATIVE_PARAMS)
+    assert ml.cross_validated_accuracies(points, settings) == ml.cross_validated_accuracies(flipped, settings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from varda.operators.search import relevance
 from varda.plans import shop
+from varda.sinks.warehouse import Warehouse
 from varda.sources.tables import read_table
 
 
@@ -180,6 +182,37 @@ def test_json_documents_are_checked_for_types_before_conversion(spark, sf_dir):
     assert ["malformed_json"] in got.values()
 
 
+def test_json_values_are_never_converted_to_fit(spark):
+    from varda.operators.validation import DocumentRules, validate_json
+
+    schema = spark.createDataFrame([], "i int, l bigint, d double, t array<string>, n array<int>, o array<struct<a:int>>").schema
+    # Made-up documents: the field that breaks its type, or none.
+    docs = {
+        '{"i":2147483647,"l":3000000000,"d":3000000000,"t":["x",null],"n":[1,null],"o":[{"a":1},null]}': [],
+        '{"i":3000000000}': ["type:i"],
+        '{"i":1.5}': ["type:i"],
+        '{"i":-2147483649,"l":10000000000000000000}': ["type:i", "type:l"],
+        '{"t":["x",7]}': ["type:t"],
+        '{"n":[1,"2"]}': ["type:n"],
+        '{"n":[1,3000000000]}': ["type:n"],
+        '{"o":[{"a":1},5]}': ["type:o"],
+        '{"o":[{"a":"1"}]}': ["type:o.a"],
+        '{"i":1}] junk': ["malformed_json"],
+    }
+    lines = spark.createDataFrame([(text,) for text in docs], "line string")
+    found = {r.line: r.violations for r in validate_json(lines, "line", schema, DocumentRules()).collect()}
+    assert found == docs
+
+
+def test_repeated_loads_report_each_document_once(spark, sf_dir):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    customers = {shop.CUSTOMERS: read_table(spark, sf_dir, shop.CUSTOMERS).orderBy("customer_id").limit(40)}
+    for _ in range(3):
+        outcomes = shop.load_outcomes(customers, warehouse).collect()
+        assert len(outcomes) == 40
+    assert {r.outcome for r in outcomes} <= {"duplicate", "invalid"}
+
+
 def test_json_order_items_are_type_checked_per_element(spark, sf_dir):
     from varda.operators.validation import validate_json
 

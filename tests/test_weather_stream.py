@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+import time
 
 import pytest
 
-from tests.support import assert_same_rows, spark_rows
+from tests.support import assert_same_rows, duck_connection, duck_rows, spark_rows
 from varda.sources.tables import read_table
 from varda.streaming import weather
 
@@ -24,15 +26,14 @@ def test_stream_with_restarts_equals_batch(spark, sf_dir):
     for _ in range(3):
         # Each run processes at most two new files, then stops; the next resumes.
         stream = weather.delivered_messages(spark, topic, max_files_per_trigger=2)
-        queries = weather.start_conversion(stream, output, quarantine=True, available_now=False)
-        for q in queries:
-            q.processAllAvailable()
-            q.stop()
+        query = weather.start_conversion(stream, output, quarantine=True, available_now=False)
+        query.processAllAvailable()
+        query.stop()
     stream = weather.delivered_messages(spark, topic, max_files_per_trigger=1)
     weather.run_until_caught_up(weather.start_conversion(stream, output, quarantine=True))
     good, bad = weather.convert_batch(read_table(spark, sf_dir, "weather_messages"))
     published = weather.read_published(spark, output)
-    assert_same_rows(spark_rows(published), spark_rows(good.drop("value")), "published")
+    assert_same_rows(spark_rows(published), spark_rows(good.select(*published.columns)), "published")
     assert_same_rows(spark_rows(weather.read_quarantine(spark, output)), spark_rows(bad), "quarantine")
     total = read_table(spark, sf_dir, "weather_messages").select("partition", "offset").distinct().count()
     assert published.count() + weather.read_quarantine(spark, output).count() == total
@@ -72,3 +73,70 @@ def test_text_after_the_object_and_infinite_numbers_are_bad(spark):
     good, bad = weather.convert_batch(spark.createDataFrame(rows, weather.MESSAGE_SCHEMA))
     assert good.count() == 0
     assert [r["reason"] for r in bad.orderBy("offset").collect()] == ["malformed_json"] * 2 + ["bad_temperature_type"]
+
+
+def test_text_that_closes_the_bracket_is_malformed(spark):
+    # Made-up messages that end the list in which texts are parsed.
+    good = '{"current":{"temperature_2m":5}}'
+    values = [good, good + "] junk", good + "]", good + ', "x"]', "[" + good + "]", "", good + "\n "]
+    rows = [("t", 0, i, "k", value, None) for i, value in enumerate(values)]
+    converted, bad = weather.convert_batch(spark.createDataFrame(rows, weather.MESSAGE_SCHEMA))
+    assert sorted(r["offset"] for r in converted.collect()) == [0, 6]
+    assert {r["reason"] for r in bad.collect()} == {"malformed_json"} and bad.count() == 5
+
+
+@pytest.mark.parametrize("files_at_once", [1, 4])
+def test_hourly_figures_do_not_depend_on_batches_or_restarts(spark, sf_dir, files_at_once):
+    topic, output = _deliver_in_files(spark, sf_dir, 5), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = weather.start_hourly(weather.delivered_messages(spark, topic, max_files_per_trigger=1), output, available_now=False)
+    while not query.lastProgress or query.lastProgress["batchId"] < 1:
+        time.sleep(0.2)
+    query.stop()
+    stream = weather.delivered_messages(spark, topic, max_files_per_trigger=files_at_once)
+    weather.run_until_caught_up(weather.start_hourly(stream, output))
+    found = weather.read_hourly(spark, output)
+    assert_same_rows(spark_rows(found), duck_rows(duck_connection(sf_dir), weather.STATION_HOURLY_SQL)[1])
+
+
+def test_hourly_figures_of_known_messages(spark):
+    # Made-up messages: late, repeated, without a valid time, and too large for a decimal.
+    body = '{"current":{"time":%s,"temperature_2m":%s}}'
+    values = [('"2026-01-31T23:48"', 1.5), ('"2026-01-31T23:00"', 2.5), ('"2026-01-31T23:59"', 3.5), ('"2026-02-30T10:00"', 9)]
+    values += [('"2026-01-31 23:48"', 9), ("5", 9), ('"2026-02-01T00:00"', "1e300"), ('"2026-02-01T00:00"', -4)]
+    rows = [("t", 0, i, None, body % value, None) for i, value in enumerate(values)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (rows[1:], rows[:3]):  # the second delivery repeats two messages and brings a late one
+        spark.createDataFrame(part, weather.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        weather.run_until_caught_up(weather.start_hourly(weather.delivered_messages(spark, f"{folder}/topic"), f"{folder}/out"))
+    found = sorted(spark_rows(weather.read_hourly(spark, f"{folder}/out")), key=str)
+    assert [row[2] for row in found] == [3, 2] and {row[0] for row in found} == {None}
+    assert found[0][3:] == [2.5, 1.5, 3.5] and found[1][3:] == [5e299, -4.0, 1e300]
+
+
+def test_tail_starts_once_at_the_end_and_misses_nothing(spark):
+    # Made-up messages; those of minute 0 are there before the reader starts.
+    def deliver(rows):
+        stamped = [(t, p, o, "k", v, dt.datetime(2026, 3, 1, 0, minute)) for t, p, o, v, minute in rows]
+        spark.createDataFrame(stamped, weather.MESSAGE_SCHEMA).repartition(3).write.mode("append").parquet(f"{folder}/topic")
+
+    def run(files_at_once):
+        stream = weather.delivered_messages(spark, f"{folder}/topic", max_files_per_trigger=files_at_once)
+        there = spark.read.schema(weather.MESSAGE_SCHEMA).parquet(f"{folder}/topic")
+        start = dt.datetime(2026, 3, 1, 0, 1, tzinfo=dt.timezone.utc)
+        weather.run_until_caught_up(weather.start_tail(stream, there, f"{folder}/out", start))
+        received = weather.read_received(spark, f"{folder}/out").select("topic", "partition", "offset", "value").collect()
+        return sorted(map(tuple, received), key=str)
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    deliver([("t", 0, 5, "old", 0), ("t", 0, 7, "old", 0), ("u", 0, 1, "old", 0), ("t", 0, 6, "late", 5)])
+    assert run(1) == []
+    deliver([("t", 0, 8, None, 2), ("t", 0, 8, None, 2), ("t", 1, 0, "new partition", 2), ("u", 0, 1, "old", 0)])
+    first = [("t", 0, 8, None), ("t", 1, 0, "new partition")]
+    assert run(1) == first
+    deliver([("t", 0, 9, "stamped early", 0), ("u", 0, 2, "{", 3)])
+    assert run(10) == [*first[:1], ("t", 0, 9, "stamped early"), first[1], ("u", 0, 2, "{")]
+
+
+def test_tail_equals_its_reference(spark, sf_dir):
+    found = weather.weather_latest_tail(spark, sf_dir)
+    assert_same_rows(spark_rows(found), duck_rows(duck_connection(sf_dir), weather.LATEST_TAIL_SQL)[1])

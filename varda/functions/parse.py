@@ -44,8 +44,10 @@ def parse_iso_instant_seconds(c: Column | str) -> Column:
 
 def json_object(text: Column) -> Column:
     """Text that is one JSON object, as VARIANT; null for anything else."""
-    # Inside brackets, text after the object breaks the parse instead of being ignored.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    # Parsing ignores what follows a complete value. So the text becomes the first element of a
+    # list, and its own digest, which it cannot hold, must come right after it.
+    digest = F.sha2(text, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == digest
     body = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     return F.when(F.schema_of_variant(body).startswith("OBJECT"), body)

@@ -96,7 +96,7 @@ def _kind_matches(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
         return kind.startswith("OBJECT")
     if isinstance(dtype, T.ArrayType):
-        return kind.startswith("ARRAY")
+        return kind.startswith("ARRAY") & ~_has_element(value, lambda x: ~_kind_matches(x, dtype.elementType))
     if isinstance(dtype, (T.TimestampType, T.DateType)):
         # ISO text; text of any other form does not convert.
         return kind.startswith("STRING") & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
@@ -106,9 +106,17 @@ def _kind_matches(value: Column, dtype: T.DataType) -> Column:
     test = F.lit(False)
     for prefix in allowed:
         test = test | kind.startswith(prefix)
+    if isinstance(dtype, T.IntegralType):  # a number may be too large for its type
+        test = test & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
     return test
 
 
+def _has_element(value: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether an array has an element, not null, that passes the test."""
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    return F.coalesce(F.exists(elements, lambda x: _present(x) & test(x)), F.lit(False))
+
+
 def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 

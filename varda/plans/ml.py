@@ -8,12 +8,15 @@ runs table, one appended row per run, and each run's model is stored under its i
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,6 +136,59 @@ def record_run(
     return row.sparkSession.read.schema(RUNS_SCHEMA).parquet(runs_path).where(F.col("run_id") == run_id)
 
 
+def cross_validated_accuracies(
+    points: DataFrame, settings: Sequence[TrainingParams], folds: int = 5, parallelism: int = 2
+) -> list[float]:
+    """Mean accuracy of each setting over folds of the train split.
+
+    The fold is the remainder of ``point_id``, so reruns agree. Each model learns from the
+    other folds only, and rows of other splits take no part.
+    """
+    rows = split(points, "train").withColumn("fold", F.pmod("point_id", F.lit(folds)).cast("int"))
+    pipeline = classifier_pipeline(settings[0])
+    regression = pipeline.getStages()[-1]
+    grid = [
+        {
+            regression.maxIter: params.max_iter,
+            regression.regParam: params.reg_param,
+            regression.elasticNetParam: params.elastic_net_param,
+        }
+        for params in settings
+    ]
+    validator = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=parallelism,
+    )
+    return list(map(float, validator.fit(rows).avgMetrics))
+
+
+def choose_model(points: DataFrame, settings: Sequence[TrainingParams], folder: str) -> DataFrame:
+    """Compare settings by cross-validation, and store the model of the better one.
+
+    Each setting's model, trained on the whole train split, is recorded under ``folder`` in the
+    table ``runs`` and among the ``models``; the chosen one also goes to ``chosen``. Returns a
+    row for each setting with ``cv_accuracy``, ``test_accuracy`` and ``chosen``. Test rows only
+    measure. On a tie, the setting with fewer iterations is chosen.
+    """
+    accuracies = cross_validated_accuracies(points, settings)
+    best = max(range(len(settings)), key=lambda i: (accuracies[i], -settings[i].max_iter))
+    rows = []
+    for i, params in enumerate(settings):
+        model = fit(points, params)
+        run = record_run(points, model, params, f"{folder}/runs", f"{folder}/models").first()
+        if i == best:
+            model.write().overwrite().save(f"{folder}/chosen")
+        rows.append((run.max_iter, run.reg_param, run.elastic_net_param, accuracies[i], run.accuracy, i == best))
+    return points.sparkSession.createDataFrame(
+        rows,
+        "max_iter int, reg_param double, elastic_net_param double, cv_accuracy double, test_accuracy double, chosen boolean",
+    )
+
+
 # ---------------------------------------------------------------- jobs over a base folder
 
 
@@ -183,3 +239,8 @@ def model_roundtrip_scoring(
     fit(points, params).write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     return score(reloaded, points).select("point_id", "prediction", "probability_1")
+
+
+def model_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choose between the default and the alternative setting; stores the better model."""
+    return choose_model(_points(spark, base_dir), (TrainingParams(), ALTERNATIVE_PARAMS), run_directory(spark, "model-choice"))

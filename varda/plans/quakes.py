@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varda.functions.dates import local_datetime_text
+from varda.operators.nearby import follow_nearby
 from varda.session import materialize, run_directory
 from varda.sinks.warehouse import Warehouse
 from varda.sources.quake_api import fetch_daily_csv
@@ -259,6 +260,22 @@ def latest_event_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def aftershocks(events: DataFrame, min_mag: float = 5.0, radius_km: float = 200, days: int = 30) -> DataFrame:
+    """Count the weaker events near each strong one in the days after it, and find the largest.
+
+    ``events`` has one row for each ``id``. Returns a row for each event of at least
+    ``min_mag``, with 0 aftershocks and a null ``largest_mag`` where none followed. Events
+    without a magnitude count nowhere.
+    """
+    events = events.select("id", "time", "latitude", "longitude", "mag").where("mag is not null")
+    strong = events.where(F.col("mag") >= min_mag)
+    pairs = follow_nearby(strong, events, radius_km, days * 24 * 3600).where("event.mag < first.mag")
+    found = pairs.groupBy("first.id").agg(F.count("*").alias("aftershocks"), F.max("event.mag").alias("largest_mag"))
+    return strong.join(found, "id", "left").select(
+        "id", "time", "mag", F.coalesce("aftershocks", F.lit(0)).alias("aftershocks"), "largest_mag"
+    )
+
+
 # ---------------------------------------------------------------- jobs over a base folder
 
 
@@ -266,6 +283,12 @@ def _fresh(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, run_directory(spark, label))
 
 
+def quake_aftershocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Aftershocks of every strong earthquake, over the newest version of each event."""
+    latest = latest_event_versions(read_table(spark, base_dir, FEED_TABLE))
+    return aftershocks(latest.where("type = 'earthquake'"))
+
+
 def quake_raw_landing(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Land every load day of the feed in the raw layer; returns the layer for the range."""
     return land_raw_days(read_table(spark, base_dir, FEED_TABLE), _fresh(spark, "quake-raw"), start, end)
@@ -374,3 +397,12 @@ QUALIFY row_number() OVER (
   PARTITION BY id ORDER BY updated DESC, load_date DESC,
   {", ".join(f'"{n}" DESC NULLS LAST' for n, _ in FEED_FIELDS if n not in ("id", "updated"))}) = 1
 """
+
+AFTERSHOCKS_SQL = f"""
+WITH e AS (SELECT * FROM ({LATEST_EVENTS_SQL}) WHERE type = 'earthquake' AND mag IS NOT NULL)
+SELECT m.id, m.time, m.mag, count(a.id) AS aftershocks, max(a.mag) AS largest_mag
+FROM e m LEFT JOIN e a ON m.time < a.time AND a.time <= m.time + INTERVAL 720 HOUR AND a.mag < m.mag
+  AND 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - m.latitude) / 2), 2)
+    + cos(radians(m.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - m.longitude) / 2), 2)))) <= 200
+WHERE m.mag >= 5 GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ search over products.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -640,11 +641,12 @@ def load_outcomes(frames: dict[str, DataFrame], warehouse: Warehouse) -> DataFra
     A document is ``loaded``, ``invalid`` (it breaks a schema rule) or a ``duplicate`` (a stored
     document, or one loaded now, has one of its unique values).
     """
-    load_documents(frames, warehouse, reset=False, aside="rejected_now")
+    aside = f"rejected_{uuid.uuid4().hex[:12]}"  # apart from what earlier loads set aside
+    load_documents(frames, warehouse, reset=False, aside=aside)
     out = None
     for name, df in frames.items():
         id_col = COLLECTIONS[name][0]
-        rejected = warehouse.spark.read.parquet(warehouse.path(NAMESPACE, f"{name}_rejected_now"))
+        rejected = warehouse.spark.read.parquet(warehouse.path(NAMESPACE, f"{name}_{aside}"))
         duplicate = F.exists("violations", lambda reason: reason.startswith("unique:"))
         reasons = rejected.select(id_col, F.when(duplicate, "duplicate").otherwise("invalid").alias("reason"))
         part = df.select(id_col).join(reasons, id_col, "left").select(

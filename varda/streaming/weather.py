@@ -4,22 +4,31 @@ The same column logic serves batch and stream (``classify_messages``). Message b
 are parsed once into Spark's VARIANT type, which keeps JSON types, so a temperature
 written as a string is told apart from a number, and a JSON null from a missing field.
 
-The streaming job reads the ``weather_data`` topic (Kafka) or a folder where the topic
-is delivered as Parquet files, drops redelivered messages by (partition, offset), and
-writes good rows and quarantined rows to two file sinks. Each sink has its own
-checkpoint, so a stopped job resumes from saved progress with no duplicates or gaps,
-and a job without saved progress starts at the earliest offset.
+The conversion reads the ``weather_data`` topic (Kafka) or a folder where the topic is
+delivered as Parquet files, and drops redelivered messages by (partition, offset). One stream
+writes good and quarantined rows to two partitions of one file sink, so each message is parsed
+and remembered once, and both outputs advance together. A stopped job resumes from saved
+progress with no duplicates or gaps, and one without saved progress starts at the earliest
+offset.
+
+Two more jobs read the same topic: hourly figures per station, which late messages still
+change, and a reader that starts at the latest offset.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from varda.functions.parse import json_object
 from varda.functions.units import fahrenheit, kelvin
 from varda.session import run_directory
+from varda.sinks.warehouse import Warehouse
+from varda.sources.tables import read_table
 
 SOURCE_TOPIC = "weather_data"
 SINK_TOPIC = "weather_conversion"
@@ -34,6 +43,26 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 MESSAGE_ID = ("partition", "offset")
+CONVERTED, QUARANTINED = "converted", "quarantined"
+OUTCOME_SCHEMA = (
+    "partition int, offset long, key string, value string, celsius double, fahrenheit double, kelvin double, "
+    "reason string, outcome string"
+)
+#: Observation times are UTC, to the minute.
+OBSERVATION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+HOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("exact_sum", T.DecimalType(38, 12)),
+        T.StructField("large_sum", T.DoubleType()),
+        T.StructField("min_celsius", T.DoubleType()),
+        T.StructField("max_celsius", T.DoubleType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+OFFSETS_SCHEMA = "topic string, partition int, first_offset long"
 _NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
@@ -165,24 +194,30 @@ def start_conversion(
     output_dir: str,
     quarantine: bool = False,
     available_now: bool = True,
-):
-    """Start the conversion; returns the running queries (good sink, and quarantine sink).
+) -> StreamingQuery:
+    """Start the conversion.
 
-    ``output_dir`` holds the published rows (``weather_conversion``), the quarantined
-    rows and both checkpoints; restarting with the same folder resumes where it stopped.
-    By default a bad message fails the job.
+    ``output_dir`` holds the rows, in one partition for each outcome, and the checkpoint;
+    restarting with the same folder resumes where it stopped. By default a bad message fails
+    the job; with ``quarantine``, it is set aside with its reason.
     """
-    unique = drop_redeliveries(messages)
-    classified = classify_messages(unique)
-    queries = []
-    good = converted(classified, fail_on_bad=not quarantine)
-    queries.append(_file_sink(good, f"{output_dir}/{SINK_TOPIC}", f"{output_dir}/_checkpoints/good", available_now))
-    if quarantine:
-        bad = quarantined(classified)
-        queries.append(
-            _file_sink(bad, f"{output_dir}/quarantine", f"{output_dir}/_checkpoints/quarantine", available_now)
-        )
-    return queries
+    classified = classify_messages(drop_redeliveries(messages))
+    if not quarantine:
+        error = F.raise_error(F.concat(F.lit("bad weather message: "), F.col("reason")))
+        classified = classified.withColumn("reason", F.when(F.col("reason").isNotNull(), error))
+    good, c = F.col("reason").isNull(), F.col("celsius")
+    rows = classified.withColumns({"fahrenheit": fahrenheit(c), "kelvin": kelvin(c)}).select(
+        "partition",
+        "offset",
+        "key",
+        F.when(good, F.to_json(F.struct("celsius", "fahrenheit", "kelvin"))).otherwise(F.col("value")).alias("value"),
+        "celsius",
+        "fahrenheit",
+        "kelvin",
+        "reason",
+        F.when(good, CONVERTED).otherwise(QUARANTINED).alias("outcome"),
+    )
+    return _file_sink(rows, f"{output_dir}/{SINK_TOPIC}", f"{output_dir}/_checkpoint", available_now, "outcome")
 
 
 def publish_to_kafka(
@@ -200,30 +235,128 @@ def publish_to_kafka(
     )
 
 
-def _file_sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool):
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
+def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def _file_sink(
+    rows: DataFrame, path: str, checkpoint: str, available_now: bool, *partition_by: str
+) -> StreamingQuery:
+    writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
+    return _start(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, available_now)
+
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait for the query to finish; re-raise its failure."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
-def run_until_caught_up(queries) -> None:
-    """Wait for the queries to finish; re-raise a query's failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+
+def _outcome(spark: SparkSession, output_dir: str, outcome: str) -> DataFrame:
+    rows = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{output_dir}/{SINK_TOPIC}")
+    return rows.where(F.col("outcome") == outcome)
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The published conversions read back."""
-    return spark.read.parquet(f"{output_dir}/{SINK_TOPIC}").select(
-        "partition", "offset", "key", "celsius", "fahrenheit", "kelvin"
+    """The published conversions read back; ``value`` is the JSON text that subscribers get."""
+    return _outcome(spark, output_dir, CONVERTED).select(
+        "partition", "offset", "key", "celsius", "fahrenheit", "kelvin", "value"
     )
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The quarantined messages read back."""
-    return spark.read.parquet(f"{output_dir}/quarantine").select("partition", "offset", "key", "value", "reason")
+    return _outcome(spark, output_dir, QUARANTINED).select("partition", "offset", "key", "value", "reason")
+
+
+# ---------------------------------------------------------------- hourly figures per station
+
+
+def hourly_readings(messages: DataFrame) -> DataFrame:
+    """Count, sum, lowest and highest temperature of each station and hour of observation.
+
+    Good messages without an observation time of the form ``2026-01-31T23:48`` are left out.
+    Temperatures are added as decimals, so the order of arrival leaves no trace; those too
+    large for that are added as doubles.
+    """
+    observed = F.try_variant_get(json_object(F.col("value")), "$.current.time", "variant")
+    text = F.when(F.schema_of_variant(observed) == "STRING", F.try_variant_get(observed, "$", "string"))
+    minute = F.when(text.rlike(OBSERVATION_PATTERN), F.concat(text, F.lit("Z")))
+    seconds = F.unix_timestamp(F.try_to_timestamp(minute, F.lit("yyyy-MM-dd'T'HH:mmXXX")))
+    hour = F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
+    good = classify_messages(messages).where("reason is null").select(F.col("key").alias("station"), hour.alias("hour_start"), "celsius")
+    exact = F.col("celsius").try_cast("decimal(28,12)")
+    return good.where("hour_start is not null").groupBy("station", "hour_start").agg(
+        F.count("*").alias("readings"),
+        F.sum(exact).alias("exact_sum"),
+        F.sum(F.when(exact.isNull(), F.col("celsius"))).alias("large_sum"),
+        F.min("celsius").alias("min_celsius"),
+        F.max("celsius").alias("max_celsius"),
+    )
+
+
+def start_hourly(messages: DataFrame, output_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the hourly figures up to date; returns the query.
+
+    The figures of all hours stay in the stream's state, without a watermark, so a message
+    counts however late it comes. Each batch stores the hours it changed in a folder of its own
+    number, which a repeated batch replaces.
+    """
+    unique = messages.select(*MESSAGE_SCHEMA.fieldNames()).dropDuplicates(["topic", *MESSAGE_ID])
+
+    def store(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{output_dir}/hours/batch={batch}")
+
+    writer = hourly_readings(unique).writeStream.outputMode("update").foreachBatch(store)
+    return _start(writer, f"{output_dir}/_checkpoint", available_now)
+
+
+def read_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest figures of each station and hour."""
+    stored = spark.read.schema(HOURS_SCHEMA).parquet(f"{output_dir}/hours")
+    figures = [name for name in HOURS_SCHEMA.fieldNames() if name not in ("station", "hour_start", "batch")]
+    newest = stored.groupBy("station", "hour_start").agg(F.max_by(F.struct(*figures), "batch").alias("f")).select("station", "hour_start", "f.*")
+    total = F.coalesce(F.col("exact_sum").cast("double"), F.lit(0.0)) + F.coalesce("large_sum", F.lit(0.0))
+    return newest.select(
+        "station", "hour_start", "readings", (total / F.col("readings")).alias("mean_celsius"), "min_celsius", "max_celsius"
+    )
+
+
+# ---------------------------------------------------------------- a reader that starts at the end
+
+
+def first_offsets(delivered: DataFrame, started_at: datetime) -> DataFrame:
+    """Where a reader begins that starts at the latest offset: after what was there before ``started_at``."""
+    there = delivered.where(F.col("timestamp") < F.lit(started_at))
+    return there.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("first_offset"))
+
+
+def start_tail(
+    messages: DataFrame, delivered: DataFrame, output_dir: str, started_at: datetime, available_now: bool = True
+) -> StreamingQuery:
+    """Copy what arrives in the topic after a new reader has started; returns the query.
+
+    ``delivered`` is what the topic holds now, as a batch. The first start notes the first
+    offset of each partition beside the checkpoint. Later starts read these and go on from
+    their progress, so nothing that came in between is missed or repeated. Partitions without
+    earlier messages are read from their beginning.
+    """
+    warehouse = Warehouse(delivered.sparkSession, output_dir)
+    if not warehouse.exists("_first_offsets", "_SUCCESS"):  # absent too where a first start broke off
+        writer = first_offsets(delivered, started_at).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{output_dir}/_first_offsets")
+    begins = delivered.sparkSession.read.schema(OFFSETS_SCHEMA).parquet(f"{output_dir}/_first_offsets")
+    names = MESSAGE_SCHEMA.fieldNames()
+    new = messages.join(F.broadcast(begins), ["topic", "partition"], "left")  # a row for each partition of the topic
+    new = new.where("first_offset is null or offset >= first_offset").select(*names)
+    return _file_sink(new.dropDuplicates(["topic", *MESSAGE_ID]), f"{output_dir}/received", f"{output_dir}/_checkpoint", available_now)
+
+
+def read_received(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What the reader has received."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{output_dir}/received")
 
 
 # ---------------------------------------------------------------- jobs over a base folder
@@ -231,14 +364,13 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _run_over_table(spark: SparkSession, base_dir: str) -> str:
     output = run_directory(spark, "weather-stream")
-    messages = delivered_messages(spark, base_dir, file_pattern="weather_messages.parquet")
-    run_until_caught_up(start_conversion(messages, output, quarantine=True))
+    run_until_caught_up(start_conversion(_topic(spark, base_dir), output, quarantine=True))
     return output
 
 
 def weather_stream_convert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The delivered topic streamed from the earliest offset in quarantine mode; published rows."""
-    return read_published(spark, _run_over_table(spark, base_dir))
+    return read_published(spark, _run_over_table(spark, base_dir)).drop("value")
 
 
 def weather_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,6 +378,27 @@ def weather_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_quarantine(spark, _run_over_table(spark, base_dir))
 
 
+def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivered_messages(spark, base_dir, file_pattern="weather_messages.parquet")
+
+
+def weather_station_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly mean, lowest and highest temperature per station over the delivered topic."""
+    output = run_directory(spark, "weather-hourly")
+    run_until_caught_up(start_hourly(_topic(spark, base_dir), output))
+    return read_hourly(spark, output)
+
+
+def weather_latest_tail(
+    spark: SparkSession, base_dir: str, started_at: datetime = datetime(2026, 3, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """What a reader receives that starts at the latest offset at ``started_at``."""
+    output = run_directory(spark, "weather-tail")
+    delivered = read_table(spark, base_dir, "weather_messages")
+    run_until_caught_up(start_tail(_topic(spark, base_dir), delivered, output, started_at))
+    return read_received(spark, output)
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 # Reference SQL over weather_messages (batch form of the stream), used by the tests.
 
@@ -282,3 +435,25 @@ FROM good
 QUARANTINED_SQL = _CLASSIFIED_SQL + """
 SELECT "partition", "offset", key, value, reason FROM c WHERE reason IS NOT NULL
 """
+
+STATION_HOURLY_SQL = _CLASSIFIED_SQL.replace("DISTINCT ON (", "DISTINCT ON (topic, ") + """, o AS (
+  SELECT key AS station, CAST(json_extract(value, '$.current.temperature_2m') AS DOUBLE) AS celsius,
+    CASE WHEN json_type(value, '$.current.time') = 'VARCHAR' THEN json_extract_string(value, '$.current.time') END AS t
+  FROM c WHERE reason IS NULL
+), timed AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(t, '%Y-%m-%dT%H:%M') END AS observed
+  FROM o
+)
+SELECT station, date_trunc('hour', observed) AS hour_start, count(*) AS readings, avg(celsius) AS mean_celsius,
+  min(celsius) AS min_celsius, max(celsius) AS max_celsius
+FROM timed WHERE observed IS NOT NULL GROUP BY ALL
+"""
+
+LATEST_TAIL_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value, "timestamp"
+FROM weather_messages m
+WHERE "offset" > coalesce((
+  SELECT max(e."offset") FROM weather_messages e
+  WHERE e.topic = m.topic AND e."partition" = m."partition" AND e."timestamp" < TIMESTAMPTZ '2026-03-01 00:00:00+00'), -1)
+"""
