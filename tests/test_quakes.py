@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from varda.plans import quakes
@@ -63,6 +64,21 @@ def test_mart_refresh_keeps_days_without_new_rows(spark):
     assert {r["date"] for r in quakes.read_marts(wh).collect()} == {d1, d2}
 
 
+def test_mart_refresh_opens_only_load_days_that_hold_the_event_day(spark):
+    days = [dt.date(2026, 1, day) for day in (1, 2, 3)]
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = [(f"e{i}", dt.datetime(2026, 1, i + 1, 6), float(i), day) for i, day in enumerate(days)]
+    rows.append(("late", dt.datetime(2026, 1, 1, 7), 4.0, days[1]))
+    quakes.run_quake_marts(feed(spark, rows), wh)
+    folder = f"{wh.path(quakes.ODS_NS, quakes.ODS_TABLE)}/load_date=2026-01-03"
+    with open(f"{folder}/part-damaged.parquet", "w") as file:  # whoever opens this load day fails
+        file.write("not a parquet file")
+    stats = quakes.daily_event_stats(quakes.read_ods_of_event_days(wh, days[0], days[0]), days[0], days[0])
+    assert [(r.date, r["count"], r.avg) for r in stats.collect()] == [(days[0], 2, 2.0)]
+    with pytest.raises(Exception, match="part-damaged"):
+        quakes.daily_event_stats(quakes.read_ods_of_event_days(wh, days[2]), days[2]).collect()
+
+
 def test_ods_time_text_is_berlin_local_and_casts_back(spark):
     instants = [dt.datetime(2026, 1, 1, 23, 30, 0, 123456), dt.datetime(2026, 7, 1, 22, 15)]
     df = feed(spark, [(str(i), t, 1.0, t.date()) for i, t in enumerate(instants)])

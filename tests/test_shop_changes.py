@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from varda.operators import search
 from varda.operators.search import relevance
 from varda.plans import shop
 from varda.sinks.warehouse import Warehouse
@@ -295,3 +296,18 @@ def test_search_plan_moves_nothing_before_ranking(spark, sf_dir, capsys):
         relevance([F.col("name"), F.col("description")], "wireless camera")
     ).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_index_search_opens_only_the_partitions_of_its_terms(spark, sf_dir):
+    products, wh = read_table(spark, sf_dir, shop.PRODUCTS), Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    shop.index_products(products, wh)
+    folder, query = wh.path(shop.NAMESPACE, shop.PRODUCT_INDEX), "Wireless, camera wireless größe!"
+    terms = spark.createDataFrame([("wireless",), ("camera",), ("größe",)], "term string")
+    needed = {f"bucket={r.b}" for r in terms.select(search._bucket(F.col("term")).alias("b")).collect()}
+    for name in os.listdir(folder):
+        if name.startswith("bucket=") and name not in needed:
+            with open(f"{folder}/{name}/part-damaged.parquet", "w") as file:  # whoever opens this partition fails
+                file.write("not a parquet file")
+    found = shop.search_indexed_products(products, wh, query).collect()
+    assert found == shop.search_products(products, query).collect() and found
+    assert shop.search_indexed_products(products, wh, " ,").count() == 0

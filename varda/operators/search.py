@@ -1,4 +1,4 @@
-"""Text search over documents: a postings table and any-term relevance queries.
+"""Text search over documents: a postings table, an index laid out by term, and any-term queries.
 
 Tokens are maximal runs of Unicode letters or digits, lower-cased, without stemming
 or stop words. The score of a document is the sum, over its fields and the distinct
@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varda.functions.text import tokens
+from varda.sinks.warehouse import Warehouse
+
+#: Partitions of an index; a term lies in one of them.
+INDEX_BUCKETS = 64
 
 
 def postings(df: DataFrame, id_col: str, fields: Mapping[str, Column]) -> DataFrame:
@@ -43,3 +47,27 @@ def relevance(fields: Sequence[Column], query: str) -> Column:
         share = found.cast("decimal(10,0)") / F.size(words).cast("decimal(19,0)")
         total = total + F.when(found > 0, share).otherwise(F.lit(0))
     return F.round(total, 18)
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(INDEX_BUCKETS)).cast("int")
+
+
+def write_index(postings_table: DataFrame, warehouse: Warehouse, namespace: str, table: str) -> None:
+    """Store postings in partitions by term, sorted, so that a search opens only those of its terms."""
+    rows = postings_table.withColumn("bucket", _bucket(F.col("term"))).repartition("bucket")
+    rows = rows.sortWithinPartitions("bucket", "term")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(warehouse.path(namespace, table))
+
+
+def search_index(warehouse: Warehouse, namespace: str, table: str, id_col: str, query: str) -> DataFrame:
+    """Ids of documents that hold any term of ``query``, with the score that ``relevance`` gives (``exact``)."""
+    spark = warehouse.spark
+    terms = F.array_distinct(tokens(F.lit(query)))
+    wanted = spark.range(1).select(F.explode(terms).alias("term")).select("term", _bucket(F.col("term")).alias("bucket")).collect()
+    stored = spark.read.parquet(warehouse.path(namespace, table))
+    found = stored.where(F.col("bucket").isin([r.bucket for r in wanted]) & F.col("term").isin([r.term for r in wanted]))
+    fields = found.groupBy(id_col, "field").agg(F.sum("term_count").alias("n"), F.first("field_tokens").alias("words"))
+    share = F.col("n").cast("decimal(10,0)") / F.col("words").cast("decimal(19,0)")
+    total = F.sum(share.cast("decimal(30,20)")).cast("decimal(30,20)")
+    return fields.groupBy(id_col).agg(F.round(total, 18).alias("exact"))

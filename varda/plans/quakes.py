@@ -81,6 +81,9 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
+# For each load of a load day, the first and last event day among its rows.
+EVENT_DAYS = "earthquake_event_days"
+EVENT_DAYS_SCHEMA = T.StructType([T.StructField(name, T.DateType()) for name in ("load_date", "first_day", "last_day")])
 COUNT_MART_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("count", T.LongType())])
 AVG_MART_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("avg", T.DoubleType())])
 STAGE_SCHEMA = T.StructType([*COUNT_MART_SCHEMA.fields, T.StructField("avg", T.DoubleType())])
@@ -172,6 +175,7 @@ def load_ods(
     seq = _next_load_seq(warehouse)
     rows = to_ods_rows(raw_days, tz).withColumn("load_seq", F.lit(seq).cast("long"))
     rows = rows.select(*ODS_SCHEMA.fieldNames())
+    _note_event_days(rows, warehouse)
     if mode == "replace":
         stored = read_ods(warehouse).where(_in_range(F.col("load_date"), start, end))
         emptied = _days_without_rows(stored, rows) if start and end else None
@@ -187,6 +191,36 @@ def load_ods(
     return seq
 
 
+def _note_event_days(rows: DataFrame, warehouse: Warehouse) -> None:
+    """Note which event days the load days hold, before their rows are written.
+
+    Notes are only added, so they cover what is stored even if a load breaks off.
+    """
+    warehouse.create_if_absent(ODS_NS, EVENT_DAYS, EVENT_DAYS_SCHEMA)
+    day = event_day_of_text(F.col("time"))
+    days = rows.groupBy("load_date").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    warehouse.append(ODS_NS, EVENT_DAYS, days.coalesce(1))
+
+
+def read_ods_of_event_days(warehouse: Warehouse, start=None, end=None) -> DataFrame:
+    """The text table without the load days that are known to hold no event of [start, end].
+
+    The skipped load days are listed in the query, one date each, so their files stay closed.
+    """
+    ods = read_ods(warehouse)
+    if (start is None and end is None) or not warehouse.exists(ODS_NS, EVENT_DAYS):
+        return ods
+    noted = warehouse.read(ODS_NS, EVENT_DAYS, EVENT_DAYS_SCHEMA).groupBy("load_date")
+    noted = noted.agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    outside = F.lit(False)
+    if start is not None:
+        outside = outside | (F.col("last_day") < _as_date(start))
+    if end is not None:
+        outside = outside | (F.col("first_day") > _as_date(end))
+    skipped = [row.load_date for row in noted.where(outside).select("load_date").collect()]
+    return ods.where(~F.col("load_date").isin(skipped)) if skipped else ods
+
+
 def read_ods(warehouse: Warehouse) -> DataFrame:
     """The text table (created empty if absent)."""
     warehouse.create_if_absent(ODS_NS, ODS_TABLE, ODS_SCHEMA, ["load_date"])
@@ -231,7 +265,7 @@ def run_quake_marts(feed: DataFrame, warehouse: Warehouse, start=None, end=None)
     """Land load days, load them into the text table, refresh both marts for the range."""
     raw = land_raw_days(feed, warehouse, start, end)
     load_ods(raw, warehouse, "replace", start=start, end=end)
-    refresh_marts(read_ods(warehouse), warehouse, start, end)
+    refresh_marts(read_ods_of_event_days(warehouse, start, end), warehouse, start, end)
     return read_marts(warehouse).where(_in_range(F.col("date"), start, end))
 
 

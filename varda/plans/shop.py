@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from varda.functions.text import full_name
 from varda.operators.mutations import accept_stock_changes, add_to_set_in_order, append_history, latest_change
 from varda.operators.ranking import with_row_number
-from varda.operators.search import postings, relevance
+from varda.operators.search import postings, relevance, search_index, write_index
 from varda.operators.uniqueness import unique_rejections
 from varda.operators.validation import DocumentRules, validate, validate_json, violations
 from varda.session import materialize, run_directory
@@ -29,6 +29,7 @@ from varda.sources.tables import read_table
 CUSTOMERS, PRODUCTS, ORDERS, CARTS = "shop_customers", "products", "shop_orders", "cart_sessions"
 PRODUCT_UPDATES, ORDER_STATUS_CHANGES, CART_UPSERTS = "product_updates", "order_status_changes", "cart_upserts"
 NAMESPACE = "shop"
+PRODUCT_INDEX = "product_terms"
 
 # Allowed values of the collections' enumerated fields.
 LOYALTY_TIERS = ("bronze", "silver", "gold", "platinum")
@@ -454,10 +455,25 @@ def product_postings(products: DataFrame) -> DataFrame:
 def search_products(products: DataFrame, query: str) -> DataFrame:
     """Products holding any query term, scored and ranked."""
     scored = products.select("sku", "name", relevance(list(_searched_fields().values()), query).alias("exact"))
-    ranked = with_row_number(scored.where("exact > 0"), [F.col("exact").desc(), F.col("sku").asc()])
+    return _ranked_hits(scored.where("exact > 0"))
+
+
+def _ranked_hits(hits: DataFrame) -> DataFrame:
+    ranked = with_row_number(hits, [F.col("exact").desc(), F.col("sku").asc()])
     return ranked.select("sku", "name", F.col("exact").cast("double").alias("score"), "rank")
 
 
+def index_products(products: DataFrame, warehouse: Warehouse) -> None:
+    """Store the text index of the products, for many searches."""
+    write_index(product_postings(products), warehouse, NAMESPACE, PRODUCT_INDEX)
+
+
+def search_indexed_products(products: DataFrame, warehouse: Warehouse, query: str) -> DataFrame:
+    """Like ``search_products``, from the stored index: no product text is read."""
+    hits = search_index(warehouse, NAMESPACE, PRODUCT_INDEX, "sku", query)
+    return _ranked_hits(products.select("sku", "name").join(hits, "sku"))
+
+
 def import_json_lines(lines: DataFrame, collection: str, schema: StructType, warehouse: Warehouse) -> DataFrame:
     """Import raw JSON documents, ``line`` beside its ``document_id``; returns each line's violations.
 
@@ -691,6 +707,13 @@ def product_text_search(spark: SparkSession, base_dir: str, query: str = "wirele
     return search_products(read_table(spark, base_dir, PRODUCTS), query)
 
 
+def product_index_search(spark: SparkSession, base_dir: str, query: str = "wireless camera") -> DataFrame:
+    """Index all products by term, then answer a query from the index alone."""
+    products, wh = read_table(spark, base_dir, PRODUCTS), Warehouse(spark, run_directory(spark, "product-index"))
+    index_products(products, wh)
+    return search_indexed_products(products, wh, query)
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 # Reference SQL over the shop tables, used by the tests to check the Spark jobs.
 
