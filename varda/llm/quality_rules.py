@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varda.llm.texts import TokenReader, byte_codes, row_of, sums_by_row, text_slices, words_by_space
+from varda.llm.texts import TokenReader, byte_codes, count_by_row, row_of, sums_by_row, text_slices, words_by_space
 from varda.sources.tables import read_table
 
 #: Longest text in bytes, then its lowest and highest allowed ratio of raw to compressed size.
@@ -94,15 +94,15 @@ class StatisticsReader:
             covered[repeated] += 1
             np.subtract.at(covered, repeated + WINDOW, 1)
         begin, stop, first_line = self.lines.bounds(text, rows)
-        in_word = self.words.classes[text]
-        filled = np.concatenate([[0], np.cumsum(in_word, dtype=np.int64)])
+        filled = np.searchsorted(start, stop) > np.searchsorted(start, begin)  # lines with a word
+        in_word = self.words.classes[text].astype(bool)
         again = _repeats(self.lines.hashes(text, begin, stop), row_of(first_line))[0]
         return np.column_stack(
             [
                 np.diff(first),
-                sums_by_row(in_word & (text & 0xC0 != 0x80), rows),
-                sums_by_row(self.is_symbol[text], rows),
-                sums_by_row(again & (filled[stop] > filled[begin]), first_line),
+                count_by_row(in_word & (text & 0xC0 != 0x80), rows),
+                count_by_row(self.is_symbol[text], rows),
+                sums_by_row(again & filled, first_line),
                 sums_by_row(np.cumsum(covered[:-1]) > 0, first),
             ]
         ).astype(np.int64)

@@ -81,14 +81,9 @@ class TokenReader:
 
     def __init__(self, classes: np.ndarray, codes: np.ndarray):
         self.classes, self.codes = classes, codes
-        self.powers = self.inverses = np.zeros(0, np.uint64)
-
-    def _grow(self, length: int) -> None:
-        if len(self.powers) < length:
-            for name, base in (("powers", _BASE), ("inverses", _BASE_INVERSE)):
-                steps = np.full(max(length, SLICE_BYTES + 1), base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
+        steps = np.full((2, SLICE_BYTES + 1), [[_BASE], [_BASE_INVERSE]], np.uint64)
+        steps[:, 0] = 1
+        self.powers, self.inverses = np.multiply.accumulate(steps, axis=1)
 
     def bounds(self, text: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each token, and the number of the first token of each row."""
@@ -103,12 +98,31 @@ class TokenReader:
         return start, end, np.searchsorted(start, rows)
 
     def hashes(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes of each span."""
-        self._grow(len(text) + 1)
+        """A 64-bit hash of the bytes of each span; starts and ends rise.
+
+        The prefix sums of a long text are worked out slice by slice, and only those at the
+        ends of spans are kept.
+        """
+        if len(text) > SLICE_BYTES:
+            from_start, inverses = self._sums_at(text, start)
+            return mix((self._sums_at(text, end)[0] - from_start) * inverses)
         sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(self.codes[text] * self.powers[: len(text)], out=sums[1:])
         return mix((sums[end] - sums[start]) * self.inverses[start])
 
+    def _sums_at(self, text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The prefix sum and the inverse power at each of some rising places of a long text."""
+        found, inverses = np.zeros((2, len(places)), np.uint64)
+        before, power, inverse = np.uint64(0), self.powers[:1], self.inverses[:1]
+        for low in range(0, len(text), SLICE_BYTES):
+            part = text[low : low + SLICE_BYTES]
+            sums = np.full(len(part) + 1, before)
+            sums[1:] += np.cumsum(self.codes[part] * self.powers[: len(part)] * power, dtype=np.uint64)
+            own = slice(*np.searchsorted(places, [low, low + len(part) + 1]))
+            found[own], inverses[own] = sums[places[own] - low], self.inverses[places[own] - low] * inverse
+            before, power, inverse = sums[-1], power * self.powers[SLICE_BYTES], inverse * self.inverses[SLICE_BYTES]
+        return found, inverses
+
 
 def row_of(first: np.ndarray) -> np.ndarray:
     """The row of each token, from the number of the first token of each row."""
@@ -119,3 +133,8 @@ def sums_by_row(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum the tokens' values for each row; rows without tokens get 0."""
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def count_by_row(marked: np.ndarray, rows: np.ndarray) -> list[int]:
+    """How many bytes of each row are marked; unlike sums, this takes no memory for each byte."""
+    return [np.count_nonzero(marked[a:b]) for a, b in zip(rows, rows[1:])]
