@@ -1,8 +1,10 @@
 """HyperMinHash signatures of word-shingle sets: compact minima that keep their order of size.
 
-Each register holds the smallest hash of the set under its own hash function, as its number
-of leading zeros and the bits that follow. Two sets of Jaccard similarity J agree in a
-register with probability J, plus a small chance that different minima look alike.
+One hash deals each shingle to a register and gives it a value there; the register holds its
+smallest value, as the number of leading zeros and the bits that follow. A text with few
+shingles leaves registers empty. Its shingles then walk on, one register a round, until every
+register is filled. Two sets of Jaccard similarity J agree in a register with probability J,
+plus a small chance that different minima look alike.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from varda.llm.texts import TokenReader, byte_codes, mix, row_of, words_by_space
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
+#: Places that shingles are dealt to: the next prime, so that any walk with equal steps visits all.
+PLACES = 163
 
-_SEEDS = np.random.default_rng(29).integers(1, 1 << 63, (2, REGISTERS), np.uint64)
+_EMPTY = np.uint64(2**64 - 1)
 
 
 def compress(minima: np.ndarray) -> np.ndarray:
@@ -60,15 +64,23 @@ class ShingleReader:
 
 def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One row of registers for each text; texts without shingles have zeros."""
-    filled = np.flatnonzero(np.diff(first))
-    out = np.zeros((len(first) - 1, REGISTERS), np.uint16)
-    if len(filled):
-        minima = np.empty((REGISTERS, len(filled)), np.uint64)
-        for register, (flip, factor) in enumerate(zip(*_SEEDS)):
-            hashed = (shingles ^ flip) * (factor | np.uint64(1))
-            minima[register] = np.minimum.reduceat(hashed ^ (hashed >> np.uint64(31)), first[filled])
-        out[filled] = compress(minima).T
-    return out
+    texts, row = len(first) - 1, row_of(first)
+    minima = np.full(texts * PLACES, _EMPTY)
+    place = (shingles >> np.uint64(32)).astype(np.int64) % PLACES
+    step = (shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) % (PLACES - 1) + 1
+    for salt in range(PLACES):
+        at = row * PLACES + place
+        empty = minima[at] == _EMPTY
+        np.minimum.at(minima, at[empty], mix(shingles[empty] + np.uint64(salt)))
+        if salt & (salt + 1) == 0:  # texts that are done leave after 1, 2, 4, 8... rounds
+            going = (minima.reshape(texts, PLACES)[:, :REGISTERS] == _EMPTY).any(axis=1)[row]
+            shingles, row, place, step = shingles[going], row[going], place[going], step[going]
+        if not len(row):
+            break
+        place = (place + step) % PLACES
+    registers = compress(minima.reshape(texts, PLACES)[:, :REGISTERS])
+    registers[np.diff(first) == 0] = 0
+    return registers
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
@@ -80,12 +92,20 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate_jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated similarity of the signatures in the same rows, corrected for chance agreement.
+def chance_agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How likely the minima of different shingles look alike, for sets of sizes ``a`` and ``b``.
 
-    Different minima agree when their leading zeros do and their next bits do. Sets of like
-    size, the only ones of high similarity, agree in the zeros of a third of such minima.
+    The smallest of k values between 0 and 1 has density k (1 - x)^(k - 1). The product of both
+    densities is integrated over each number of leading zeros, where registers tell apart
+    values that lie 2^-MANTISSA_BITS of its range from each other.
     """
-    chance = 2.0**-MANTISSA_BITS / 3
-    agreeing = np.mean(a == b, axis=1)
-    return np.clip((agreeing - chance) / (1 - chance), 0, 1)
+    k = [size / PLACES / -np.expm1(-size / PLACES) for size in (np.maximum(a, 1), np.maximum(b, 1))]
+    power, low = (k[0] + k[1] - 1)[..., None], 0.5 ** np.arange(1, 50)
+    inside = ((1 - low) ** power - (1 - 2 * low) ** power) * low
+    return 2.0**-MANTISSA_BITS * k[0] * k[1] / power[..., 0] * inside.sum(axis=-1)
+
+
+def estimate_jaccard(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the signatures in the same rows, corrected for chance agreement."""
+    chance = chance_agreement(size_a, size_b)
+    return np.clip((np.mean(a == b, axis=-1) - chance) / (1 - chance), 0, 1)

@@ -8,17 +8,20 @@
    searched in full, but only for links between components, in blocks of bounded size.
 
 So each candidate pair is either compared or already connected, and no list of all pairs is
-ever made. A comparison first estimates the similarity from the signatures, then counts the
-common shingles.
+ever made. A comparison first estimates the similarity from the signatures. Only texts that
+are promising by that estimate are fetched, and their common shingles are counted.
+
+Signatures can miss a pair, though rarely. The exact search takes the rarest shingles of each
+set as its buckets instead: sets that are alike share one of them for certain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varda.llm.components import connected_components
@@ -39,10 +42,10 @@ from varda.sources.tables import read_table
 SIMILAR_PERCENT = 80
 #: Estimates this far below, four standard deviations, are not verified.
 MARGIN = 4 * (0.8 * 0.2 / REGISTERS) ** 0.5
-#: Members of a bucket that one task compares with each other, or with a hub.
-BLOCK_ROWS = 1000
+#: Members of a bucket that one task compares with each other, or with a hub, and their shingles.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 4_000_000
 
-_VERIFIED = "a long, b long"
+_TASK = "task long, rep long, component long, side int, band int, n_shingles long, registers binary"
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -85,7 +88,8 @@ def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.array(band_keys(_registers(batch["registers"])).ravel())
         bounds = pa.array(np.arange(0, len(keys) + 1, BANDS), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [batch["rep"], pa.ListArray.from_arrays(bounds, keys)], names=["rep", "buckets"]
+            [batch["rep"], batch["n_shingles"], pa.ListArray.from_arrays(bounds, keys)],
+            names=["rep", "n_shingles", "buckets"],
         )
 
 
@@ -96,33 +100,47 @@ def _ragged(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(begins[-1]) + np.repeat(first[rows] - begins[:-1], counts), begins
 
 
-def _links(task: pa.Table, read: ShingleReader) -> list[tuple[int, int]]:
-    """Similar pairs of one task's documents that lie in different components.
+def _candidates(task: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of one task with those that seem at least so similar, and the task's components.
 
-    Rows of side 0 are compared with those of side 1, or with each other if there is none.
+    Rows of side 0 meet those of side 1, or each other if there is none. Only rows of different
+    components meet; the caller may merge components in between.
     """
-    parts, counts = [], []
-    for chunk in task["text"].chunks:
-        for _, text, bounds in text_slices(chunk):
-            shingles, first = read(text, bounds)
-            parts.append(shingles)
-            counts.append(np.diff(first))
-    shingles, first = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-    sizes = np.diff(first)
-    registers, reps = _registers(task["registers"]), task["rep"].to_numpy()
+    registers, sizes = _registers(task["registers"]), task["n_shingles"].to_numpy()
     components, side = task["component"].to_numpy().copy(), task["side"].to_numpy()
     band, across = task["band"][0].as_py(), bool(side.any())
-    found = []
     for row in np.flatnonzero(side == 0):
         others = np.flatnonzero(side == 1) if across else np.arange(row + 1, len(side))
         others = others[components[others] != components[row]]
-        likeness = estimate_jaccard(registers[others], registers[row])
-        others = others[likeness >= SIMILAR_PERCENT / 100 - MARGIN]
+        if least > 0:
+            likeness = estimate_jaccard(registers[others], registers[row], sizes[others], sizes[row])
+            others = others[likeness >= least]
         if band > 0:  # a pair is compared in the first band that it shares
             earlier = registers[others, : band * BAND_REGISTERS] == registers[row, : band * BAND_REGISTERS]
             others = others[~earlier.reshape(len(others), band, BAND_REGISTERS).all(axis=2).any(axis=1)]
-        if not len(others):
-            continue
+        if len(others):
+            yield row, others, components
+
+
+def _promising(task: pa.Table, least: float) -> pa.Table:
+    """The rows of one task that take part in a candidate pair."""
+    seen = np.zeros(len(task), bool)
+    for row, others, _ in _candidates(task, least):
+        seen[row] = seen[others] = True
+    return task.filter(pa.array(seen))
+
+
+def _links(task: pa.Table, least: float, read: ShingleReader) -> pa.Table:
+    """Similar pairs of one task's documents that lie in different components."""
+    parts, counts = [], []
+    for chunk in task["text"].chunks:
+        for _, text, bounds in text_slices(chunk):
+            shingles, first = read(text, bounds)
+            parts.append(shingles)
+            counts.append(np.diff(first))
+    shingles, first = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    sizes, reps, found = np.diff(first), task["rep"].to_numpy(), []
+    for row, others, components in _candidates(task, least):
         own = shingles[first[row] : first[row + 1]]
         at, begins = _ragged(first, others)
         common = sums_by_row(own[np.searchsorted(own, shingles[at]).clip(max=len(own) - 1)] == shingles[at], begins)
@@ -130,23 +148,21 @@ def _links(task: pa.Table, read: ShingleReader) -> list[tuple[int, int]]:
             if components[other] != components[row]:
                 found.append((reps[row], reps[other]))
                 components[components == components[other]] = components[row]
-    return found
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _verify(tasks: DataFrame, words: int) -> DataFrame:
-    """Links found in each task (``task``, ``rep``, ``component``, ``side``, ``band``, ``text``, ``registers``)."""
+def _per_task(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each task; one task's rows are in memory at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, rest = ShingleReader(words), None
+        rest = None
 
-        def links(table):
+        def results(table: pa.Table) -> Iterator[pa.RecordBatch]:
             cuts = np.flatnonzero(np.diff(table["task"].to_numpy())) + 1
             cuts = [0, *cuts.tolist(), len(table)]
-            return [link for a, b in zip(cuts, cuts[1:]) for link in _links(table.slice(a, b - a), read)]
-
-        def rows(found):
-            a, b = zip(*found) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            done = pa.concat_tables([work(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+            return done.combine_chunks().to_batches()
 
         for batch in batches:
             if not len(batch):
@@ -157,11 +173,33 @@ def _verify(tasks: DataFrame, words: int) -> DataFrame:
             done = int(np.searchsorted(task, task[-1]))  # the last task may go on in the next batch
             rest = table.slice(done)
             if done:
-                yield rows(links(table.slice(0, done)))
+                yield from results(table.slice(0, done))
         if rest:
-            yield rows(links(rest))
+            yield from results(rest)
+
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
 
-    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(run, _VERIFIED)
+
+def _verify(tasks: DataFrame, sets: DataFrame, docs: DataFrame, words: int, least: float) -> DataFrame:
+    """Links found in each task (``task``, ``rep``, ``component``, ``side``, ``band``).
+
+    Texts are fetched last, and only for rows whose registers leave a candidate.
+    """
+    rows = tasks.join(sets.select("rep", "n_shingles", "registers").dropDuplicates(["rep"]), "rep")
+    rows = rows.select("task", "rep", "component", "side", "band", "n_shingles", "registers")
+    if least > 0:
+        rows = materialize(_per_task(rows, lambda task: _promising(task, least), _TASK))
+    texts = docs.join(rows.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
+    texts = texts.select(F.col("doc_id").alias("rep"), "text").dropDuplicates(["rep"])
+
+    read = ShingleReader(words)
+    return _per_task(rows.join(texts, "rep"), lambda task: _links(task, least, read), "a long, b long")
+
+
+def _blocks() -> Column:
+    """Blocks that a group is dealt to, by its rows and by the size of their sets."""
+    blocks = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return F.ceil(blocks).cast("int").alias("blocks")
 
 
 def _hub_tasks(live: DataFrame) -> DataFrame:
@@ -169,9 +207,9 @@ def _hub_tasks(live: DataFrame) -> DataFrame:
     company = live.groupBy("rep").agg(F.sum("members").alias("company"))
     rank = F.struct((-F.col("company")).alias("order"), F.col("rep"))
     hubs = live.join(company, "rep").groupBy("bucket").agg(F.min(rank).alias("hub")).select("bucket", "hub.rep")
-    pairs = live.select("bucket", "rep").join(hubs.withColumnRenamed("rep", "hub"), "bucket").where("rep != hub")
-    pairs = pairs.select("hub", "rep").distinct()
-    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    pairs = live.select("bucket", "rep", "n_shingles").join(hubs.withColumnRenamed("rep", "hub"), "bucket").where("rep != hub")
+    pairs = pairs.select("hub", "rep", "n_shingles").distinct()
+    blocks = pairs.groupBy("hub").agg(_blocks())
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     members = pairs.join(blocks, "hub").select("hub", block.alias("block"), "rep", F.lit(1).alias("side"))
     own = blocks.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
@@ -187,9 +225,8 @@ def _block_tasks(live: DataFrame, components: DataFrame) -> DataFrame:
     placed = placed.withColumn("component", F.coalesce("component", "rep"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_rows = placed.join(mixed.where("low < high").select("bucket"), "bucket")
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    met = open_rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    met = open_rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return met.select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
         "rep",
@@ -199,7 +236,41 @@ def _block_tasks(live: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_components(docs: DataFrame, words: int = 5) -> DataFrame:
+def _signature_buckets(sets: DataFrame) -> DataFrame:
+    """One bucket for each band of each set's signature."""
+    buckets = sets.select("rep", "n_shingles", "registers").mapInArrow(
+        _with_bands, "rep long, n_shingles long, buckets array<long>"
+    )
+    return buckets.select("rep", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
+
+
+def _rare_shingle_buckets(sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """One bucket for each of a set's rarest shingles, as many as similar sets can't all lack.
+
+    A set of n shingles shares at least 80 of 100 with a similar one. So the rarest shingle
+    that both have is among the rarest n - 0.8 n + 1 of each.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = ShingleReader(words)
+        for batch in batches:
+            for rows, text, bounds in text_slices(batch["text"]):
+                shingles, first = read(text, bounds)
+                shingles = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
+                ids = batch["doc_id"].slice(rows.start, rows.stop - rows.start)
+                yield pa.RecordBatch.from_arrays([ids, shingles], names=["rep", "shingles"])
+
+    texts = docs.join(sets.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    whole = texts.select("doc_id", "text").mapInArrow(run, "rep long, shingles array<long>")
+    whole = whole.select("rep", F.size("shingles").cast("long").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+    spread = whole.groupBy("bucket").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("rep").orderBy("texts", "bucket"))
+    needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100) + 1
+    rarest = whole.join(spread, "bucket").withColumn("place", place).where(F.col("place") <= needed)
+    return rarest.select("rep", "n_shingles", F.lit(-1).alias("band"), "bucket")
+
+
+def near_duplicate_components(docs: DataFrame, words: int = 5, exact: bool = False) -> DataFrame:
     """Find documents that are alike, directly or through others.
 
     ``docs`` has ``doc_id`` and ``text``. Two documents are linked if their sets of distinct
@@ -208,6 +279,8 @@ def near_duplicate_components(docs: DataFrame, words: int = 5) -> DataFrame:
     A text with fewer words than a shingle has one, of all its words; null and empty texts
     have none and are linked with nothing. Of several rows with one id, one text counts in
     comparisons.
+
+    With ``exact``, no pair can be missed, but every shingle of the corpus is shuffled.
     """
     docs = docs.select("doc_id", "text")
     sets = materialize(shingle_sets(docs, words))
@@ -215,16 +288,14 @@ def near_duplicate_components(docs: DataFrame, words: int = 5) -> DataFrame:
     reps = sets.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("rep"), F.first("registers").alias("registers"))
     reps = materialize(reps)
 
-    buckets = reps.select("rep", "registers").mapInArrow(_with_bands, "rep long, buckets array<long>")
-    buckets = buckets.select("rep", F.posexplode("buckets").alias("band", "bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    buckets = _rare_shingle_buckets(reps, docs, words) if exact else _signature_buckets(reps)
+    least = 0 if exact else SIMILAR_PERCENT / 100 - MARGIN
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members"), _blocks()).where("members > 1")
     live = materialize(buckets.join(shared, "bucket"))
 
-    candidates = live.select("rep").distinct().join(reps.select("rep", "registers"), "rep")
-    texts = materialize(candidates.join(docs, F.col("rep") == F.col("doc_id")).drop("doc_id").dropDuplicates(["rep"]))
-    links = materialize(_verify(_hub_tasks(live).join(texts, "rep"), words))
+    links = materialize(_verify(_hub_tasks(live), reps, docs, words, least))
     components = connected_components(links)
-    more = _verify(_block_tasks(live, components).join(texts, "rep"), words)
+    more = _verify(_block_tasks(live, components), reps, docs, words, least)
     components = connected_components(components.toDF("a", "b").union(more))
 
     classes = reps.join(components.toDF("rep", "component"), "rep", "left")
