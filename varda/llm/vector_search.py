@@ -1,10 +1,12 @@
-"""Exact top-k search by inner product with MaxScore pruning.
+"""Exact top-k search by inner product with MaxScore pruning over postings.
 
-The dimensions act as query terms. A dimension can add at most the query's weight times the
-largest component of that sign in the shard. The terms with the smallest such bounds, as
-long as they cannot reach the k-th best score together, are non-essential: a vector that
-gains nothing from the others cannot be in the result. The essential terms are summed for
-all vectors, the others only for those still competitive, largest bounds first.
+The dimensions act as query terms. Each shard holds, window by window, a list of the vectors
+that have a term and their values. A term can add at most the query's weight times the
+largest value of that sign in the window. The terms with the smallest such bounds, as long as
+they cannot reach the k-th best score together, are non-essential: a vector that has none of
+the others cannot be in the result. So only the postings of essential terms are read. The
+other terms are probed for vectors that are still competitive, largest bounds first. The k-th
+best score rises from window to window; long vectors come first, so that it rises early.
 
 Queries and vectors are dealt to a grid of tasks, each with one block of queries and one
 shard; the shards' best are merged at the end.
@@ -14,44 +16,89 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varda.operators.dedup import keep_first
+from varda.session import materialize
 from varda.sources.tables import read_table
 
 SHARD_ROWS = 16_384
 QUERY_ROWS = 16_384
-#: Non-essential terms probed between two checks of who is still competitive.
-PROBE_TERMS = 8
+#: Vectors searched between two updates of the score to reach.
+WINDOW_ROWS = 4096
 
 
-def max_score(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, k: int) -> np.ndarray:
-    """Rows of the k best vectors for a query, best first, equal scores by smaller id.
+class PostingsWindow:
+    """Postings of some vectors: for each term, the rows that have it and their values.
 
-    Integers up to 2^53 in double precision, so all sums are exact. The query's own id is
-    left out.
+    Integers up to 2^53 in double precision, so all sums are exact.
     """
-    highest = np.maximum(query * vectors.max(axis=0), query * vectors.min(axis=0))
-    terms = np.argsort(highest, kind="stable")
-    head = vectors[: 8 * k] @ query
-    head[ids[: 8 * k] == query_id] = -np.inf
-    floor = np.sort(head)[-k] if len(head) >= k else -np.inf
-    bounds = np.cumsum(highest[terms])
-    split = int(np.searchsorted(np.maximum.accumulate(bounds), floor)) if np.isfinite(floor) else 0
-    essential, others = terms[split:], terms[:split][::-1]
-    rest = highest[others].sum()
-    scores = vectors[:, essential] @ query[essential]
-    rows = np.flatnonzero((scores + rest >= floor) & (ids != query_id))
-    scores = scores[rows]
-    for at in range(0, len(others), PROBE_TERMS):
-        probed = others[at : at + PROBE_TERMS]
-        scores = scores + vectors[np.ix_(rows, probed)] @ query[probed]
-        rest -= highest[probed].sum()
-        competitive = scores + rest >= floor
-        rows, scores = rows[competitive], scores[competitive]
-    best = np.lexsort((ids[rows], -scores))[:k]
-    return np.column_stack([ids[rows[best]], scores[best].astype(np.int64)])
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        self.by_term, self.ids = np.ascontiguousarray(vectors.T), ids
+        self.high, self.low = vectors.max(axis=0), vectors.min(axis=0)
+        self.postings = [self._posted(values) for values in self.by_term]
+
+    @staticmethod
+    def _posted(values: np.ndarray) -> tuple[slice | np.ndarray, np.ndarray]:
+        """A term that most vectors have is posted for all of them, which needs no row numbers."""
+        rows = np.flatnonzero(values)
+        rows = slice(None) if 2 * len(rows) > len(values) else rows
+        return rows, values[rows]
+
+    def search(self, query: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and scores of all vectors that reach ``floor``, and how many values were read."""
+        highest = np.maximum(query * self.high, query * self.low)
+        terms = np.flatnonzero(query)
+        terms = terms[np.argsort(highest[terms], kind="stable")]
+        split = int(np.searchsorted(np.maximum.accumulate(np.cumsum(highest[terms])), floor))
+        essential, others = terms[split:], terms[:split][::-1]
+        scores, met, read = np.zeros(len(self.ids)), np.full(len(self.ids), split == 0), 0
+        for term in essential:
+            rows, values = self.postings[term]
+            scores[rows] += query[term] * values
+            met[rows] = True
+            read += len(values)
+        rest = highest[others].sum()
+        rows = np.flatnonzero(met & (scores + rest >= floor))
+        scores = scores[rows]
+        for term in others:
+            competitive = np.flatnonzero(scores + rest >= floor)
+            if 4 * len(competitive) < 3 * len(rows):
+                rows, scores = rows[competitive], scores[competitive]
+            scores += query[term] * self.by_term[term].take(rows)
+            read += len(rows)
+            rest -= highest[term]
+        reached = scores >= floor
+        rows, scores = rows[reached], scores[reached]
+        return self.ids[rows], scores, read
+
+
+class ShardIndex:
+    """The postings of one shard; ``values_read`` counts what its searches had to look at."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray):
+        order = np.argsort(-np.square(vectors).sum(axis=1), kind="stable")
+        parts = np.split(order, range(WINDOW_ROWS, len(order), WINDOW_ROWS))
+        self.windows = [PostingsWindow(vectors[rows], ids[rows]) for rows in parts]
+        self.values_read = 0
+
+    def search(self, query: np.ndarray, query_id: int, k: int) -> np.ndarray:
+        """Id and score of the k best vectors, best first, equal scores by smaller id.
+
+        The query's own id is left out.
+        """
+        ids, scores = np.zeros(0, np.int64), np.zeros(0)
+        for window in self.windows:
+            floor = scores[-1] if len(scores) == k else -np.inf
+            new_ids, new_scores, read = window.search(query, floor)
+            self.values_read += read
+            other = new_ids != query_id
+            ids, scores = np.append(ids, new_ids[other]), np.append(scores, new_scores[other])
+            best = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[best], scores[best]
+        return np.column_stack([ids, scores.astype(np.int64)])
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -69,7 +116,7 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     with the smallest array counts. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``.
     """
-    vectors = keep_first(vectors.select("vec_id", "terms").dropna(), ["vec_id"], ["terms"])
+    vectors = materialize(keep_first(vectors.select("vec_id", "terms").dropna(), ["vec_id"], ["terms"]))
     queries = vectors.where(is_query)
     shards = vectors.count() // SHARD_ROWS + 1
     blocks = queries.count() // QUERY_ROWS + 1
@@ -87,9 +134,9 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         found = [np.zeros((0, 3), np.int64)]
         if len(shard):
             width = max(shard["terms"].map(len).max(), queries["terms"].map(len).max() if len(queries) else 0)
-            matrix, ids = _matrix(shard["terms"], width), shard["vec_id"].to_numpy()
+            index = ShardIndex(_matrix(shard["terms"], width), shard["vec_id"].to_numpy())
             for query_id, query in zip(queries["vec_id"], _matrix(queries["terms"], width)):
-                best = max_score(matrix, ids, query, query_id, k)
+                best = index.search(query, query_id, k)
                 found.append(np.column_stack([np.full(len(best), query_id), best]))
         return pd.DataFrame(np.concatenate(found).astype(np.int64), columns=["query_id", "vec_id", "score"])
 
@@ -98,11 +145,9 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         .cogroup(dealt.groupBy("block", "shard"))
         .applyInPandas(search, "query_id long, vec_id long, score long")
     )
-    order = F.struct((-F.col("score")).alias("order"), "vec_id", "score")
-    ranked = best.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(order)), 1, k).alias("best"))
-    return ranked.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"
-    )
+    # Spark keeps the k best of each query before the shuffle, too.
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def quantized(embedding: Column, scale: int = 1024) -> Column:
