@@ -45,7 +45,7 @@ MARGIN = 4 * (0.8 * 0.2 / REGISTERS) ** 0.5
 #: Members of a bucket that one task compares with each other, or with a hub, and their shingles.
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 4_000_000
 
-_TASK = "task long, rep long, component long, side int, band int, n_shingles long, registers binary"
+_TASK = "task long, rep long, component long, side int, band int"
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -100,19 +100,20 @@ def _ragged(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(begins[-1]) + np.repeat(first[rows] - begins[:-1], counts), begins
 
 
-def _candidates(task: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _candidates(
+    task: pa.Table, sizes: np.ndarray, registers: np.ndarray | None, least: float
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each row of one task with those that seem at least so similar, and the task's components.
 
-    Rows of side 0 meet those of side 1, or each other if there is none. Only rows of different
+    Without registers, all rows are candidates for each other. Rows of side 0 meet those of side 1, or each other if there is none. Only rows of different
     components meet; the caller may merge components in between.
     """
-    registers, sizes = _registers(task["registers"]), task["n_shingles"].to_numpy()
     components, side = task["component"].to_numpy().copy(), task["side"].to_numpy()
     band, across = task["band"][0].as_py(), bool(side.any())
     for row in np.flatnonzero(side == 0):
         others = np.flatnonzero(side == 1) if across else np.arange(row + 1, len(side))
         others = others[components[others] != components[row]]
-        if least > 0:
+        if registers is not None:
             likeness = estimate_jaccard(registers[others], registers[row], sizes[others], sizes[row])
             others = others[likeness >= least]
         if band > 0:  # a pair is compared in the first band that it shares
@@ -125,22 +126,28 @@ def _candidates(task: pa.Table, least: float) -> Iterator[tuple[int, np.ndarray,
 def _promising(task: pa.Table, least: float) -> pa.Table:
     """The rows of one task that take part in a candidate pair."""
     seen = np.zeros(len(task), bool)
-    for row, others, _ in _candidates(task, least):
+    for row, others, _ in _candidates(task, task["n_shingles"].to_numpy(), _registers(task["registers"]), least):
         seen[row] = seen[others] = True
-    return task.filter(pa.array(seen))
+    return task.filter(pa.array(seen)).drop_columns(["n_shingles", "registers"])
 
 
 def _links(task: pa.Table, least: float, read: ShingleReader) -> pa.Table:
-    """Similar pairs of one task's documents that lie in different components."""
-    parts, counts = [], []
+    """Similar pairs of one task's documents that lie in different components.
+
+    Registers are made anew from the texts, which costs less than to shuffle them beside the texts.
+    """
+    parts, counts, registers = [], [], []
     for chunk in task["text"].chunks:
         for _, text, bounds in text_slices(chunk):
             shingles, first = read(text, bounds)
             parts.append(shingles)
             counts.append(np.diff(first))
+            if least > 0:
+                registers.append(signatures(shingles, first))
     shingles, first = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
     sizes, reps, found = np.diff(first), task["rep"].to_numpy(), []
-    for row, others, components in _candidates(task, least):
+    registers = np.concatenate(registers) if registers else None
+    for row, others, components in _candidates(task, sizes, registers, least):
         own = shingles[first[row] : first[row + 1]]
         at, begins = _ragged(first, others)
         common = sums_by_row(own[np.searchsorted(own, shingles[at]).clip(max=len(own) - 1)] == shingles[at], begins)
@@ -185,9 +192,10 @@ def _verify(tasks: DataFrame, sets: DataFrame, docs: DataFrame, words: int, leas
 
     Texts are fetched last, and only for rows whose registers leave a candidate.
     """
-    rows = tasks.join(sets.select("rep", "n_shingles", "registers").dropDuplicates(["rep"]), "rep")
-    rows = rows.select("task", "rep", "component", "side", "band", "n_shingles", "registers")
+    rows = tasks
     if least > 0:
+        rows = tasks.join(sets.select("rep", "n_shingles", "registers").dropDuplicates(["rep"]), "rep")
+        rows = rows.select("task", "rep", "component", "side", "band", "n_shingles", "registers")
         rows = materialize(_per_task(rows, lambda task: _promising(task, least), _TASK))
     texts = docs.join(rows.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
     texts = texts.select(F.col("doc_id").alias("rep"), "text").dropDuplicates(["rep"])
