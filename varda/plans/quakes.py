@@ -14,14 +14,19 @@ A catch-up over many days is one job over a date range, not one job per day.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from datetime import date, timedelta
+from decimal import ROUND_FLOOR, Decimal
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varda.functions.dates import local_datetime_text
 from varda.operators.nearby import follow_nearby
+from varda.operators.reduction import Reduction, reduce_groups
 from varda.session import materialize, run_directory
 from varda.sinks.warehouse import Warehouse
 from varda.sources.quake_api import fetch_daily_csv
@@ -310,6 +315,51 @@ def aftershocks(events: DataFrame, min_mag: float = 5.0, radius_km: float = 200,
     )
 
 
+def magnitude_completeness(min_events: int = 50) -> Reduction:
+    """From which magnitude on a catalogue is complete, and its b-value above that.
+
+    The state counts events and adds up magnitudes for each tenth of a magnitude. The fullest
+    step (the lowest of several) is where the catalogue becomes complete, because weaker events
+    are more frequent but not all noticed. The b-value tells how fast stronger events become rarer;
+    it is null for fewer than ``min_events`` events, or if all have the step's own magnitude.
+    """
+
+    def start(rows: pd.DataFrame) -> tuple[Counter, Counter]:
+        events, totals = Counter(), Counter()
+        for mag, n in rows["mag"].value_counts().items():
+            step = int((Decimal(repr(float(mag))) * 10).to_integral_value(ROUND_FLOOR))
+            events[step] += n
+            totals[step] += Decimal(repr(float(mag))) * n
+        return events, totals
+
+    def merge(a: tuple[Counter, Counter], b: tuple[Counter, Counter]) -> tuple[Counter, Counter]:
+        for counts, more in zip(a, b):
+            for step, value in more.items():
+                counts[step] += value
+        return a
+
+    def finish(state: tuple[Counter, Counter]) -> tuple[int, float, int, float | None]:
+        events, totals = state
+        complete = min(events, key=lambda step: (-events[step], step))
+        n = sum(count for step, count in events.items() if step >= complete)
+        total = sum(value for step, value in totals.items() if step >= complete)
+        above = total / n - Decimal(complete) / 10
+        b_value = math.log10(math.e) / float(above) if n >= min_events and above else None
+        return sum(events.values()), complete / 10, n, b_value
+
+    return Reduction(start, merge, finish, "events long, completeness_mag double, complete_events long, b_value double")
+
+
+def network_completeness(events: DataFrame, min_events: int = 50) -> DataFrame:
+    """Per seismic network: events, magnitude of completeness, events from there on, b-value.
+
+    ``events`` has one row for each event, with ``net`` and ``mag``. Events without a finite
+    magnitude count nowhere.
+    """
+    measured = events.where("mag is not null and not isnan(mag) and abs(mag) < double('infinity')")
+    return reduce_groups(measured, ["net"], ["mag"], magnitude_completeness(min_events))
+
+
 # ---------------------------------------------------------------- jobs over a base folder
 
 
@@ -323,6 +373,12 @@ def quake_aftershocks(spark: SparkSession, base_dir: str) -> DataFrame:
     return aftershocks(latest.where("type = 'earthquake'"))
 
 
+def quake_network_completeness(spark: SparkSession, base_dir: str, min_events: int = 50) -> DataFrame:
+    """Completeness and b-value of every network's earthquakes, over the newest version of each event."""
+    latest = latest_event_versions(read_table(spark, base_dir, FEED_TABLE))
+    return network_completeness(latest.where("type = 'earthquake'"), min_events)
+
+
 def quake_raw_landing(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Land every load day of the feed in the raw layer; returns the layer for the range."""
     return land_raw_days(read_table(spark, base_dir, FEED_TABLE), _fresh(spark, "quake-raw"), start, end)
@@ -440,3 +496,15 @@ FROM e m LEFT JOIN e a ON m.time < a.time AND a.time <= m.time + INTERVAL 720 HO
     + cos(radians(m.latitude)) * cos(radians(a.latitude)) * pow(sin(radians(a.longitude - m.longitude) / 2), 2)))) <= 200
 WHERE m.mag >= 5 GROUP BY ALL
 """
+
+NETWORK_COMPLETENESS_SQL = f"""
+WITH e AS (
+  SELECT net, mag, CAST(floor(CAST(CAST(mag AS VARCHAR) AS DECIMAL(18, 9)) * 10) AS INTEGER) AS step
+  FROM ({LATEST_EVENTS_SQL}) WHERE type = 'earthquake' AND mag IS NOT NULL AND NOT isnan(mag)
+), steps AS (SELECT net, step, count(*) AS n FROM e GROUP BY ALL),
+fullest AS (SELECT net, step AS low FROM steps QUALIFY row_number() OVER (PARTITION BY net ORDER BY n DESC, step) = 1)
+SELECT e.net, count(*) AS events, any_value(low) / 10 AS completeness_mag, count(*) FILTER (step >= low) AS complete_events,
+  CASE WHEN count(*) FILTER (step >= low) >= 50 AND max(mag) FILTER (step >= low) > any_value(low) / 10
+    THEN log10(exp(1)) / (avg(mag) FILTER (step >= low) - any_value(low) / 10) END AS b_value
+FROM e JOIN fullest f ON e.net IS NOT DISTINCT FROM f.net GROUP BY e.net
+"""

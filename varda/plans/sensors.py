@@ -257,6 +257,54 @@ def outages(fact: DataFrame, min_gap_seconds: int) -> DataFrame:
     )
 
 
+def temperature_anomalies(fact: DataFrame, days: int = 7, min_readings: int = 20, limit: float = 4) -> DataFrame:
+    """Readings far from what the same sensor measured in the ``days`` before.
+
+    The baseline of a reading is every earlier reading of its sensor, at most ``days`` old. A
+    reading is returned if its baseline has ``min_readings`` and its temperature differs from
+    their mean by more than ``limit`` sample standard deviations.
+
+    A reading adds to running sums when it is made, and is taken off them when it gets too old, so
+    each row is visited once however many readings a baseline has. Sums are kept for one period of
+    ``days`` at a time, which takes in the readings of the period before; a busy sensor is spread
+    over its periods. Temperatures are summed in whole cents, so equal ones deviate by exactly 0.
+    """
+    width = days * 24 * 3600 * 1_000_000
+    cents = (F.col("temperature_c") * 100).cast("decimal(18,0)")
+    at = F.unix_micros("recorded_at")
+    period = (at - F.pmod(at, F.lit(width))).alias("period")
+    whole = F.struct("reading_id", "sensor_id", "site", "recorded_at", "temperature_c").alias("reading")
+    rows = fact.select("sensor_id", whole, at.alias("at"), period, cents.alias("cents"))
+    none = F.lit(None).cast(rows.schema["reading"].dataType)
+    later = (F.col("period") + width).alias("period")
+    # Entries count at later instants only, so a reading that is just ``days`` old still takes part.
+    entries = F.array(
+        F.struct("reading", "period", "at", F.lit(1).alias("n")),
+        F.struct(none.alias("reading"), later, "at", F.lit(1).alias("n")),
+        F.struct(none.alias("reading"), later, (F.col("at") + width).alias("at"), F.lit(-1).alias("n")),
+    )
+    rows = rows.select("sensor_id", "cents", F.explode(entries).alias("entry")).select("sensor_id", "cents", "entry.*")
+    before = Window.partitionBy("sensor_id", "period").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    sums = rows.select(
+        "reading",
+        "cents",
+        F.sum("n").over(before).alias("n"),
+        F.sum((F.col("cents") * F.col("n")).cast("decimal(28,0)")).over(before).cast("decimal(38,0)").alias("total"),
+        F.sum((F.col("cents") * F.col("cents") * F.col("n")).cast("decimal(28,0)")).over(before).alias("squares"),
+    ).where((F.col("reading").isNotNull()) & (F.col("n") >= max(min_readings, 2)))
+    n, total = F.col("n").cast("decimal(18,0)"), F.col("total").cast("decimal(19,0)")
+    spread = (n * F.col("squares").cast("decimal(20,0)") - total * total).cast("double")
+    compared = sums.select(
+        "reading.*",
+        F.col("n").alias("baseline_readings"),
+        (F.col("total").cast("double") / F.col("n") / 100).alias("baseline_mean"),
+        (F.sqrt(spread / F.col("n") / (F.col("n") - 1)) / 100).alias("baseline_std"),
+        # In whole cents: equal temperatures differ by exactly 0.
+        (F.abs((n * F.col("cents") - total).cast("double")) / F.col("n") / 100).alias("_distance"),
+    )
+    return compared.where(F.col("_distance") > limit * F.col("baseline_std")).drop("_distance")
+
+
 def quality_audit_rows(fact: DataFrame, check_ts: Column) -> DataFrame:
     """Three checks: repeated reading ids (keys), temperatures outside [-40, 85], null keys."""
     duplicates = (
@@ -421,6 +469,13 @@ def sensor_outages(spark: SparkSession, base_dir: str, min_gap_seconds: int = 86
     return outages(sensor_fact_load(spark, base_dir), min_gap_seconds)
 
 
+def sensor_temperature_anomalies(
+    spark: SparkSession, base_dir: str, days: int = 7, min_readings: int = 20, limit: float = 4
+) -> DataFrame:
+    """Readings that stray from their sensor's last ``days``, over a full fact load."""
+    return temperature_anomalies(sensor_fact_load(spark, base_dir), days, min_readings, limit)
+
+
 def sensor_daily_stats_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily stats after loading every drop file in order; returns the daily table."""
     lines = require_columns(read_table(spark, base_dir, RAW_TABLE), [*REQUIRED_COLUMNS, *INPUT_ORDER])
@@ -599,3 +654,19 @@ FROM parsed WHERE reading_id IS NOT NULL AND reading_id <> ''
 GROUP BY 1 HAVING count(*) >= 2
 """
 )
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH f AS ({FACT_LOAD_SQL}), b AS (
+  SELECT a.reading_id, any_value(a.sensor_id) AS sensor_id, any_value(a.site) AS site,
+    any_value(a.recorded_at) AS recorded_at, any_value(a.temperature_c) AS temperature_c,
+    count(*) AS baseline_readings, avg(b.temperature_c) AS baseline_mean,
+    CASE WHEN min(b.temperature_c) = max(b.temperature_c) THEN 0 ELSE stddev_samp(b.temperature_c) END AS baseline_std,
+    min(b.temperature_c) AS low, max(b.temperature_c) AS high
+  FROM f a JOIN f b ON a.sensor_id = b.sensor_id AND b.recorded_at < a.recorded_at
+    AND b.recorded_at >= a.recorded_at - INTERVAL 168 HOUR
+  GROUP BY a.reading_id
+)
+SELECT * EXCLUDE (low, high) FROM b
+WHERE baseline_readings >= 20
+  AND CASE WHEN low = high THEN temperature_c <> low ELSE abs(temperature_c - baseline_mean) > 4 * baseline_std END
+"""

@@ -442,6 +442,33 @@ def load_documents(
     )
 
 
+def nightly_run(
+    frames: dict[str, DataFrame],
+    product_updates: DataFrame,
+    status_changes: DataFrame,
+    cart_upserts: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime = DEFAULT_EXPIRY_AS_OF,
+) -> DataFrame:
+    """Load the collections, apply pending changes, remove expired carts; returns the open orders.
+
+    Starts from empty collections, so a repeated run stores the same again. Documents that break
+    a rule are set aside, and changes to them count as changes to unknown documents.
+    """
+    load_documents(frames, warehouse)
+
+    def stored(name: str) -> DataFrame:
+        return warehouse.read(NAMESPACE, name, frames[name].schema)
+
+    products, rejected = apply_product_changes(stored(PRODUCTS), product_updates)
+    warehouse.overwrite(NAMESPACE, "product_changes_rejected", rejected)
+    warehouse.overwrite(NAMESPACE, PRODUCTS, products)
+    warehouse.overwrite(NAMESPACE, ORDERS, apply_order_status_changes(stored(ORDERS), status_changes))
+    warehouse.overwrite(NAMESPACE, CARTS, apply_cart_upserts(stored(CARTS), cart_upserts))
+    warehouse.overwrite(NAMESPACE, CARTS, unexpired(stored(CARTS), as_of))
+    return open_orders_with_email(stored(ORDERS), stored(CUSTOMERS))
+
+
 def _searched_fields() -> dict[str, Column]:
     """Name, description and tags (as one field) of a product."""
     return {"name": F.col("name"), "description": F.col("description"), "tags": F.concat_ws(" ", F.col("tags"))}
@@ -697,6 +724,13 @@ def shop_documents_load(spark: SparkSession, base_dir: str, strict: bool = False
     return load_documents(frames, wh, reset=True, strict=strict)
 
 
+def shop_nightly_run(spark: SparkSession, base_dir: str, as_of: datetime = DEFAULT_EXPIRY_AS_OF) -> DataFrame:
+    """The nightly shop job from raw documents and change tables; returns the orders still open."""
+    frames = dict(zip(COLLECTIONS, _tables(spark, base_dir, *COLLECTIONS)))
+    changes = _tables(spark, base_dir, PRODUCT_UPDATES, ORDER_STATUS_CHANGES, CART_UPSERTS)
+    return nightly_run(frames, *changes, Warehouse(spark, run_directory(spark, "shop-nightly")), as_of)
+
+
 def product_text_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product postings table."""
     return product_postings(read_table(spark, base_dir, PRODUCTS))
@@ -895,20 +929,26 @@ ENFORCE_UNIQUE_KEYS_SQL = "\nUNION ALL".join(
 )
 
 
-def _loaded_count_sql(table: str) -> str:
+def _loaded_sql(table: str) -> str:
+    """Documents of one collection that a load into empty collections keeps."""
     id_col, rules, unique_cols = COLLECTIONS[table]
     firsts = " AND ".join(
         f"({c} IS NULL OR row_number() OVER (PARTITION BY {c} ORDER BY {id_col}) = 1)" for c in unique_cols
     )
     return f"""
-SELECT '{table}' AS collection, (SELECT count(*) FROM {table}) AS input_rows, count(*) AS loaded_rows,
-  (SELECT count(*) FROM {table}) - count(*) AS rejected_rows
-FROM (
+SELECT * EXCLUDE (kept, violations) FROM (
   SELECT *, {firsts} AS kept
   FROM (SELECT *, {_violations_sql(rules)} AS violations FROM {table}) WHERE len(violations) = 0
 ) WHERE kept"""
 
 
+def _loaded_count_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS collection, (SELECT count(*) FROM {table}) AS input_rows, count(*) AS loaded_rows,
+  (SELECT count(*) FROM {table}) - count(*) AS rejected_rows
+FROM ({_loaded_sql(table)})"""
+
+
 SHOP_DOCUMENTS_LOAD_SQL = "\nUNION ALL".join(_loaded_count_sql(name) for name in COLLECTIONS)
 
 _TOKENS_SQL = r"list_transform(regexp_extract_all({0}, '[\pL\p{{Nd}}]+'), lambda t: lower(t))"
@@ -1019,3 +1059,15 @@ SELECT p.sku,
 FROM products p LEFT JOIN per_sku s ON s.sku = p.sku LEFT JOIN added a ON a.sku = p.sku
 """
 )
+
+NIGHTLY_RUN_SQL = f"""
+WITH loaded_orders AS ({_loaded_sql(ORDERS)}), loaded_customers AS ({_loaded_sql(CUSTOMERS)}),
+changed AS ({ORDER_STATUS_APPLY_SQL.replace("shop_orders", "loaded_orders")}),
+joined AS (
+  SELECT o.order_id, o.customer_id, s.status, o.totals.grand_total_eur AS grand_total_eur, c.email
+  FROM loaded_orders o JOIN changed s USING (order_id) JOIN loaded_customers c ON o.customer_id = c.customer_id
+  WHERE s.status IN ('paid', 'packed', 'shipped')
+)
+SELECT *, CAST(row_number() OVER (ORDER BY grand_total_eur DESC NULLS LAST, order_id) AS INTEGER) AS rank
+FROM joined
+"""
