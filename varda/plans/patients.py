@@ -2,8 +2,9 @@
 
 The register has no row index of its own: ``row_id`` gives the row order, a row's
 label is its 0-based position in that order, and a column's position is its place
-in the table without ``row_id``. Positions are computed by a distributed row number
-(see ``varda.operators.ranking``), so deep slices do not pass through one task.
+in the table without ``row_id``. Slices and cells are found through counts of rows per range
+of ids (see ``varda.operators.positions``), so only the ranges they lie in are opened and sorted.
+The counts can be made once with ``range_counts`` and passed to every lookup.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from varda.functions.banding import band
 from varda.functions.text import single_line, strip_unicode
+from varda.operators.positions import ids_at
 from varda.operators.ranking import with_row_number
 from varda.session import run_directory
 from varda.sources.tables import read_table
@@ -62,26 +64,21 @@ def with_labels(df: DataFrame, name: str = "_label") -> DataFrame:
     return with_row_number(df, [F.col(ROW_ID).asc()], name=name, start=0, kind="bigint")
 
 
-def labelled_ids(df: DataFrame, wanted: Column) -> DataFrame:
-    """Row ids whose ``_label`` is wanted; only the ids are sorted and stored for it."""
-    return with_labels(df.select(ROW_ID)).where(wanted).select(ROW_ID)
-
-
 # ---------------------------------------------------------------- slicing
 
 
-def label_slice(df: DataFrame, lo: int, hi: int, first: str, last: str) -> DataFrame:
+def label_slice(df: DataFrame, lo: int, hi: int, first: str, last: str, counts: DataFrame | None = None) -> DataFrame:
     """Rows labelled lo..hi and columns first..last, both ends included."""
     cols = data_columns(df)
     picked = cols[cols.index(first) : cols.index(last) + 1]
-    rows = labelled_ids(df, F.col("_label").between(lo, hi))
+    rows = ids_at(df, ROW_ID, [(lo, hi)], counts)
     return df.select(ROW_ID, *picked).join(rows, ROW_ID, "left_semi")
 
 
-def position_slice(df: DataFrame, i: int, j: int, k: int, l: int) -> DataFrame:
+def position_slice(df: DataFrame, i: int, j: int, k: int, l: int, counts: DataFrame | None = None) -> DataFrame:
     """Rows at positions i..j-1 and columns at positions k..l-1."""
     picked = data_columns(df)[k:l]
-    rows = labelled_ids(df, (F.col("_label") >= i) & (F.col("_label") < j))
+    rows = ids_at(df, ROW_ID, [(i, j - 1)], counts)
     return df.select(ROW_ID, *picked).join(rows, ROW_ID, "left_semi")
 
 
@@ -95,22 +92,22 @@ def tail(df: DataFrame, n: int, cols: Sequence[str]) -> DataFrame:
     return df.orderBy(F.col(ROW_ID).desc()).limit(n).orderBy(F.col(ROW_ID).asc()).select(*cols)
 
 
-def cell(df: DataFrame, label: int, column: str) -> DataFrame:
+def cell(df: DataFrame, label: int, column: str, counts: DataFrame | None = None) -> DataFrame:
     """The value at (row label, column), with the row id; no row past the end."""
-    rows = labelled_ids(df, F.col("_label") == label)
+    rows = ids_at(df, ROW_ID, [(label, label)], counts)
     return df.select(ROW_ID, F.col(column).alias("value")).join(rows, ROW_ID, "left_semi")
 
 
-def update_cell(df: DataFrame, label: int, column: str, value) -> DataFrame:
+def update_cell(df: DataFrame, label: int, column: str, value, counts: DataFrame | None = None) -> DataFrame:
     """Every row, with the cell at (label, column) replaced; a label past the end changes nothing."""
-    row = labelled_ids(df, F.col("_label") == label).withColumn("_hit", F.lit(True))
+    row = ids_at(df, ROW_ID, [(label, label)], counts).withColumn("_hit", F.lit(True))
     updated = F.when(F.col("_hit"), F.lit(value).cast(df.schema[column].dataType)).otherwise(F.col(column))
     return df.join(row, ROW_ID, "left").withColumn(column, updated).select(df.columns)
 
 
 def masked_selection(df: DataFrame, labels: Sequence[int], as_of: date, min_age: int, cols: Sequence[str]) -> DataFrame:
     """Listed rows and columns, kept where the (unpicked) age exceeds ``min_age``."""
-    picked = df.join(labelled_ids(df, F.col("_label").isin(*labels)), ROW_ID, "left_semi")
+    picked = df.join(ids_at(df, ROW_ID, [(label, label) for label in labels]), ROW_ID, "left_semi")
     return picked.where(age_years(F.col("geburtsdatum"), as_of) > min_age).select(ROW_ID, *cols)
 
 
