@@ -96,3 +96,29 @@ def test_temperature_anomalies_equal_a_plain_loop(spark):
     assert found.keys() == expected.keys() and any(v[2] == 0 for v in found.values())
     for name, values in expected.items():
         assert all(abs(a - b) < 1e-9 for a, b in zip(values, found[name]))
+
+
+def test_contradictions_of_hand_made_orders(spark):
+    whole = ("c", [("s", 2, 5)], (10, 1, 2, 13), "paid", [("created",), ("paid",)])
+    orders = {
+        "sound": whole,
+        "no items": ("c", [], (0, 0, 0, 0), "paid", []),
+        "missing values": (None, [("s", None, 5), (None, 1, 1)], (10, None, 2, 99), None, None),
+        "unknown": ("x", [("t", 1, 5), ("t", 1, 5)], (10, 1, 2, 13), "paid", None),
+        "sums": ("c", [("s", 2, 5)], (11, 1, 2, 13), "paid", None),
+        "status": (*whole[:3], "created", whole[4]),
+    }
+    orders = spark.createDataFrame(
+        [(name, *order) for name, order in orders.items()],
+        "order_id string, customer_id string, items array<struct<sku:string,quantity:int,unit_price_eur:int>>,"
+        "totals struct<subtotal_eur:int,shipping_eur:int,tax_eur:int,grand_total_eur:int>, status string,"
+        "status_history array<struct<status:string>>",
+    )
+    known = spark.createDataFrame([("c", "s")], "customer_id string, sku string")
+    assert {tuple(row) for row in shop_analysis.contradictions(orders, known, known).collect()} == {
+        ("unknown", "unknown_customer", None),
+        ("unknown", "unknown_product", None),
+        ("sums", "subtotal", 1),
+        ("sums", "grand_total", -1),
+        ("status", "status", None),
+    }

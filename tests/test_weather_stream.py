@@ -140,3 +140,21 @@ def test_tail_starts_once_at_the_end_and_misses_nothing(spark):
 def test_tail_equals_its_reference(spark, sf_dir):
     found = weather.weather_latest_tail(spark, sf_dir)
     assert_same_rows(spark_rows(found), duck_rows(duck_connection(sf_dir), weather.LATEST_TAIL_SQL)[1])
+
+
+def test_late_messages_lengthen_split_and_join_frost_spells(spark):
+    # Made-up messages, delivered in two portions with a restart in between.
+    def run(readings, first_offset):
+        body = '{"current":{"time":"2026-01-%s","temperature_2m":%s}}'
+        rows = [("t", 0, first_offset + i, "k", body % reading, None) for i, reading in enumerate(readings)]
+        spark.createDataFrame(rows, weather.MESSAGE_SCHEMA).write.mode("append").parquet(f"{folder}/topic")
+        stream = weather.delivered_messages(spark, f"{folder}/topic", max_files_per_trigger=1)
+        weather.run_until_caught_up(weather.start_observations(stream, f"{folder}/out"))
+        found = weather.read_frost_spells(spark, f"{folder}/out").orderBy("started_at")
+        return [tuple(t and t[8:16] for t in row[1:4]) + tuple(row[4:]) for row in spark_rows(found)]
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = [("01T10:00", -1), ("02T10:00", -3), ("03T10:00", 0), ("04T10:00", -2), ("04T11:00", -5)]
+    assert run(first, 0) == [("01T10:00", "02T10:00", "03T10:00", 2, -3), ("04T10:00", "04T11:00", None, 2, -5)]
+    late = [("01T12:00", 4), ("03T10:00", -1), ("05T00:00", 1)]  # splits the first spell, joins the rest
+    assert run(late, 5) == [("01T10:00", "01T10:00", "01T12:00", 1, -1), ("02T10:00", "04T11:00", "05T00:00", 4, -5)]

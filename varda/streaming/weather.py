@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -274,21 +274,28 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly figures per station
 
 
+def timed_readings(messages: DataFrame) -> DataFrame:
+    """(station, observed_at, celsius) of each good message.
+
+    Messages without an observation time of the form ``2026-01-31T23:48`` are left out.
+    """
+    observed = F.try_variant_get(json_object(F.col("value")), "$.current.time", "variant")
+    text = F.when(F.schema_of_variant(observed) == "STRING", F.try_variant_get(observed, "$", "string"))
+    minute = F.when(text.rlike(OBSERVATION_PATTERN), F.concat(text, F.lit("Z")))
+    observed_at = F.try_to_timestamp(minute, F.lit("yyyy-MM-dd'T'HH:mmXXX"))
+    good = classify_messages(messages).where("reason is null")
+    return good.select(F.col("key").alias("station"), observed_at.alias("observed_at"), "celsius").where("observed_at is not null")
+
+
 def hourly_readings(messages: DataFrame) -> DataFrame:
     """Count, sum, lowest and highest temperature of each station and hour of observation.
 
-    Good messages without an observation time of the form ``2026-01-31T23:48`` are left out.
     Temperatures are added as decimals, so the order of arrival leaves no trace; those too
     large for that are added as doubles.
     """
-    observed = F.try_variant_get(json_object(F.col("value")), "$.current.time", "variant")
-    text = F.when(F.schema_of_variant(observed) == "STRING", F.try_variant_get(observed, "$", "string"))
-    minute = F.when(text.rlike(OBSERVATION_PATTERN), F.concat(text, F.lit("Z")))
-    seconds = F.unix_timestamp(F.try_to_timestamp(minute, F.lit("yyyy-MM-dd'T'HH:mmXXX")))
-    hour = F.timestamp_seconds(F.floor(seconds / 3600) * 3600)
-    good = classify_messages(messages).where("reason is null").select(F.col("key").alias("station"), hour.alias("hour_start"), "celsius")
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp("observed_at") / 3600) * 3600)
     exact = F.col("celsius").try_cast("decimal(28,12)")
-    return good.where("hour_start is not null").groupBy("station", "hour_start").agg(
+    return timed_readings(messages).groupBy("station", hour.alias("hour_start")).agg(
         F.count("*").alias("readings"),
         F.sum(exact).alias("exact_sum"),
         F.sum(F.when(exact.isNull(), F.col("celsius"))).alias("large_sum"),
@@ -324,6 +331,56 @@ def read_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- spells of frost
+
+
+def start_observations(messages: DataFrame, output_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Store each station's temperatures by observation time; returns the query.
+
+    What is read from them takes the lowest temperature of an instant, so repeated deliveries
+    change nothing and the stream needs no state.
+    """
+    return _file_sink(timed_readings(messages), f"{output_dir}/observations", f"{output_dir}/_checkpoint", available_now)
+
+
+def _joined_runs(runs: DataFrame, *keys: str) -> DataFrame:
+    """Join neighbouring runs that are both frost, or both not, among those with the same keys."""
+    order = Window.partitionBy(*keys).orderBy("started_at")
+    turn = F.coalesce(F.col("frost") != F.lag("frost").over(order), F.lit(True)).cast("int")
+    numbered = runs.withColumn("_turn", turn).withColumn("_run", F.sum("_turn").over(order))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.first("frost").alias("frost"),
+        F.min("started_at").alias("started_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("observations").alias("observations"),
+        F.min("min_celsius").alias("min_celsius"),
+    ).drop("_run")
+
+
+def read_frost_spells(spark: SparkSession, output_dir: str, limit: float = 0) -> DataFrame:
+    """Each station's unbroken runs of observations below ``limit``, and when the next one ended it.
+
+    A spell that goes on has a null ``ended_at``. Runs are found within each day first, and only
+    these runs meet per station, so a busy station is spread over its days.
+    """
+    stored = spark.read.schema("station string, observed_at timestamp, celsius double").parquet(f"{output_dir}/observations")
+    observed = stored.groupBy("station", "observed_at").agg(F.min("celsius").alias("min_celsius"))
+    single = observed.select(
+        "station",
+        F.floor(F.unix_timestamp("observed_at") / 86_400).alias("day"),
+        (F.col("min_celsius") < limit).alias("frost"),
+        F.col("observed_at").alias("started_at"),
+        F.col("observed_at").alias("last_at"),
+        F.lit(1).cast("bigint").alias("observations"),
+        "min_celsius",
+    )
+    runs = _joined_runs(_joined_runs(single, "station", "day").drop("day"), "station")
+    following = F.lead("started_at").over(Window.partitionBy("station").orderBy("started_at"))
+    return runs.withColumn("ended_at", following).where("frost").select(
+        "station", "started_at", F.col("last_at").alias("last_frost_at"), "ended_at", "observations", "min_celsius"
+    )
+
+
 # ---------------------------------------------------------------- a reader that starts at the end
 
 
@@ -389,6 +446,13 @@ def weather_station_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_hourly(spark, output)
 
 
+def weather_frost_spells(spark: SparkSession, base_dir: str, limit: float = 0) -> DataFrame:
+    """Every station's spells of frost over the delivered topic."""
+    output = run_directory(spark, "weather-frost")
+    run_until_caught_up(start_observations(_topic(spark, base_dir), output))
+    return read_frost_spells(spark, output, limit)
+
+
 def weather_latest_tail(
     spark: SparkSession, base_dir: str, started_at: datetime = datetime(2026, 3, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
@@ -436,7 +500,7 @@ QUARANTINED_SQL = _CLASSIFIED_SQL + """
 SELECT "partition", "offset", key, value, reason FROM c WHERE reason IS NOT NULL
 """
 
-STATION_HOURLY_SQL = _CLASSIFIED_SQL.replace("DISTINCT ON (", "DISTINCT ON (topic, ") + """, o AS (
+_TIMED_SQL = _CLASSIFIED_SQL.replace("DISTINCT ON (", "DISTINCT ON (topic, ") + """, o AS (
   SELECT key AS station, CAST(json_extract(value, '$.current.temperature_2m') AS DOUBLE) AS celsius,
     CASE WHEN json_type(value, '$.current.time') = 'VARCHAR' THEN json_extract_string(value, '$.current.time') END AS t
   FROM c WHERE reason IS NULL
@@ -444,7 +508,9 @@ STATION_HOURLY_SQL = _CLASSIFIED_SQL.replace("DISTINCT ON (", "DISTINCT ON (topi
   SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
     THEN try_strptime(t, '%Y-%m-%dT%H:%M') END AS observed
   FROM o
-)
+)"""
+
+STATION_HOURLY_SQL = _TIMED_SQL + """
 SELECT station, date_trunc('hour', observed) AS hour_start, count(*) AS readings, avg(celsius) AS mean_celsius,
   min(celsius) AS min_celsius, max(celsius) AS max_celsius
 FROM timed WHERE observed IS NOT NULL GROUP BY ALL
@@ -457,3 +523,16 @@ WHERE "offset" > coalesce((
   SELECT max(e."offset") FROM weather_messages e
   WHERE e.topic = m.topic AND e."partition" = m."partition" AND e."timestamp" < TIMESTAMPTZ '2026-03-01 00:00:00+00'), -1)
 """
+
+FROST_SPELLS_SQL = _TIMED_SQL + """, single AS (
+  SELECT station, observed, min(celsius) AS celsius FROM timed WHERE observed IS NOT NULL GROUP BY ALL
+), placed AS (
+  SELECT *, lead(observed) OVER w AS following, row_number() OVER w
+    - row_number() OVER (PARTITION BY station, celsius < 0 ORDER BY observed) AS spell
+  FROM single WINDOW w AS (PARTITION BY station ORDER BY observed)
+)
+SELECT station, min(observed) AS started_at, max(observed) AS last_frost_at,
+  CASE WHEN bool_and(following IS NOT NULL) THEN max(following) END AS ended_at,
+  count(*) AS observations, min(celsius) AS min_celsius
+FROM placed WHERE celsius < 0 GROUP BY station, spell
+"""
