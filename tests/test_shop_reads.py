@@ -104,3 +104,12 @@ def test_masked_selection_and_column_profile(spark):
         (0, "geburtsdatum", "date", 3, 3),
         (1, "allergien", "string", 2, 3),
     ]
+
+
+def test_recommendations_leave_out_what_is_bought_or_inactive(spark):
+    baskets = [("c1", "ab"), ("c1", "a"), ("c2", "ac"), ("c2", "bd"), ("c3", "c"), (None, "ae"), ("c4", "")]
+    rows = [(f"o{i}", customer, [(sku,) for sku in skus]) for i, (customer, skus) in enumerate(baskets)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, items array<struct<sku:string>>")
+    products = spark.createDataFrame([(sku, sku != "d") for sku in "abcd"], "sku string, active boolean")
+    found = [tuple(r) for r in shop_analysis.recommendations(orders, products).orderBy("customer_id", "rank").collect()]
+    assert found == [("c1", 1, "c", round(1 / 8**0.5, 9)), ("c3", 1, "a", round(1 / 8**0.5, 9))]
