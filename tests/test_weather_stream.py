@@ -158,3 +158,19 @@ def test_late_messages_lengthen_split_and_join_frost_spells(spark):
     assert run(first, 0) == [("01T10:00", "02T10:00", "03T10:00", 2, -3), ("04T10:00", "04T11:00", None, 2, -5)]
     late = [("01T12:00", 4), ("03T10:00", -1), ("05T00:00", 1)]  # splits the first spell, joins the rest
     assert run(late, 5) == [("01T10:00", "01T10:00", "01T12:00", 1, -1), ("02T10:00", "04T11:00", "05T00:00", 4, -5)]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_topic_is_read_from_one_file_or_a_folder_of_files(spark, layout):
+    # Made-up messages.
+    body = '{"current":{"time":"2026-01-31T23:4%d","temperature_2m":%d}}'
+    rows = [("t", 0, i, "k", body % (i, i), dt.datetime(2026, 3, 2)) for i in range(4)]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{base}/weather_messages.parquet"
+    messages = spark.createDataFrame(rows, weather.MESSAGE_SCHEMA)
+    if layout == "file":
+        messages.toPandas().to_parquet(table, coerce_timestamps="us")
+    else:
+        messages.repartition(2).write.parquet(table)
+    assert [r[2:] for r in spark_rows(weather.weather_station_hourly(spark, base))] == [[4, 1.5, 0.0, 3.0]]
+    assert weather.weather_latest_tail(spark, base).count() == 4

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,12 +44,19 @@ def parse_iso_instant_seconds(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``value``, computed once per row however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def json_object(text: Column) -> Column:
     """Text that is one JSON object, as VARIANT; null for anything else."""
     # Parsing ignores what follows a complete value. So the text becomes the first element of a
     # list, and its own digest, which it cannot hold, must come right after it.
     digest = F.sha2(text, 256)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    alone = F.try_variant_get(listed, "$[1]", "string") == digest
-    body = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
-    return F.when(F.schema_of_variant(body).startswith("OBJECT"), body)
+
+    def first(listed: Column) -> Column:
+        return F.when(F.try_variant_get(listed, "$[1]", "string") == digest, F.try_variant_get(listed, "$[0]", "variant"))
+
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), evaluated_once(listed, first))

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from varda.functions.parse import json_object
+from varda.functions.parse import evaluated_once, json_object
 from varda.functions.units import fahrenheit, kelvin
 from varda.session import run_directory
 from varda.sinks.warehouse import Warehouse
-from varda.sources.tables import read_table
+from varda.sources.tables import read_table, table_path
 
 SOURCE_TOPIC = "weather_data"
 SINK_TOPIC = "weather_conversion"
@@ -63,7 +63,7 @@ HOURS_SCHEMA = T.StructType(
     ]
 )
 OFFSETS_SCHEMA = "topic string, partition int, first_offset long"
-_NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
+_NUMERIC_KINDS = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
 def _is_object(v: Column) -> Column:
@@ -71,11 +71,7 @@ def _is_object(v: Column) -> Column:
 
 
 def _is_number(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    test = F.lit(False)
-    for prefix in _NUMERIC_PREFIXES:
-        test = test | kind.startswith(prefix)
-    return F.coalesce(test, F.lit(False))
+    return F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_KINDS), F.lit(False))
 
 
 def _is_finite(c: Column) -> Column:
@@ -88,19 +84,22 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Reasons, first match wins: malformed_json (null or not a JSON object),
     missing_current, missing_temperature (absent or JSON null), bad_temperature_type.
     """
-    body = json_object(F.col("value"))
-    current = F.try_variant_get(body, "$.current", "variant")
-    temperature = F.try_variant_get(body, "$.current.temperature_2m", "variant")
-    celsius = F.try_variant_get(temperature, "$", "double")
-    reason = (
-        F.when(body.isNull(), F.lit("malformed_json"))
-        .when(current.isNull() | ~_is_object(current), F.lit("missing_current"))
-        .when(temperature.isNull() | F.is_variant_null(temperature), F.lit("missing_temperature"))
-        .when(~_is_number(temperature) | ~_is_finite(celsius), F.lit("bad_temperature_type"))
-    )
-    return messages.withColumns({"reason": reason}).withColumn(
-        "celsius", F.when(F.col("reason").isNull(), celsius)
-    )
+
+    def outcome(body: Column) -> Column:
+        current = F.try_variant_get(body, "$.current", "variant")
+        temperature = F.try_variant_get(body, "$.current.temperature_2m", "variant")
+        celsius = F.try_variant_get(temperature, "$", "double")
+        reason = (
+            F.when(body.isNull(), F.lit("malformed_json"))
+            .when(current.isNull() | ~_is_object(current), F.lit("missing_current"))
+            .when(temperature.isNull() | F.is_variant_null(temperature), F.lit("missing_temperature"))
+            .when(~_is_number(temperature) | ~_is_finite(celsius), F.lit("bad_temperature_type"))
+        )
+        return F.struct(reason.alias("reason"), celsius.alias("celsius"))
+
+    parsed = messages.withColumn("_outcome", evaluated_once(json_object(F.col("value")), outcome))
+    reason, celsius = F.col("_outcome.reason"), F.col("_outcome.celsius")
+    return parsed.withColumns({"reason": reason, "celsius": F.when(reason.isNull(), celsius)}).drop("_outcome")
 
 
 def converted(classified: DataFrame, fail_on_bad: bool = False) -> DataFrame:
@@ -279,12 +278,17 @@ def timed_readings(messages: DataFrame) -> DataFrame:
 
     Messages without an observation time of the form ``2026-01-31T23:48`` are left out.
     """
-    observed = F.try_variant_get(json_object(F.col("value")), "$.current.time", "variant")
-    text = F.when(F.schema_of_variant(observed) == "STRING", F.try_variant_get(observed, "$", "string"))
-    minute = F.when(text.rlike(OBSERVATION_PATTERN), F.concat(text, F.lit("Z")))
-    observed_at = F.try_to_timestamp(minute, F.lit("yyyy-MM-dd'T'HH:mmXXX"))
-    good = classify_messages(messages).where("reason is null")
-    return good.select(F.col("key").alias("station"), observed_at.alias("observed_at"), "celsius").where("observed_at is not null")
+
+    def observed(time: Column) -> Column:
+        text = F.when(F.schema_of_variant(time) == "STRING", F.try_variant_get(time, "$", "string"))
+        minute = F.when(text.rlike(OBSERVATION_PATTERN), F.concat(text, F.lit("Z")))
+        return F.try_to_timestamp(minute, F.lit("yyyy-MM-dd'T'HH:mmXXX"))
+
+    time = F.try_variant_get(json_object(F.col("value")), "$.current.time", "variant")
+    reading = F.struct(evaluated_once(time, observed).alias("observed_at"), "celsius", "reason")
+    # Filtered as a list of one: a filter on the rows would parse each message again.
+    good = F.filter(F.array(reading), lambda r: r["reason"].isNull() & r["observed_at"].isNotNull())
+    return classify_messages(messages).select(F.col("key").alias("station"), F.inline(good)).drop("reason")
 
 
 def hourly_readings(messages: DataFrame) -> DataFrame:
@@ -436,7 +440,9 @@ def weather_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return delivered_messages(spark, base_dir, file_pattern="weather_messages.parquet")
+    """The delivered topic as a stream, whether it is stored as one file or as a folder of files."""
+    # A stream takes a single file only if a pattern finds it; the braces make the path a pattern.
+    return delivered_messages(spark, table_path(base_dir, "{weather_messages}"))
 
 
 def weather_station_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
