@@ -113,3 +113,25 @@ def test_recommendations_leave_out_what_is_bought_or_inactive(spark):
     products = spark.createDataFrame([(sku, sku != "d") for sku in "abcd"], "sku string, active boolean")
     found = [tuple(r) for r in shop_analysis.recommendations(orders, products).orderBy("customer_id", "rank").collect()]
     assert found == [("c1", 1, "c", round(1 / 8**0.5, 9)), ("c3", 1, "a", round(1 / 8**0.5, 9))]
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_recommendations_do_not_depend_on_how_many_products_are_added_up_first(spark, depth):
+    # Made-up orders: one product is in most of them, the others in few.
+    baskets = [(f"o{i}", f"c{i % 9}", [(f"s{i % 7}",), (f"s{i * i % 23}",), ("top",) if i % 4 else (None,)]) for i in range(90)]
+    orders = spark.createDataFrame(baskets, "order_id string, customer_id string, items array<struct<sku:string>>")
+    products = spark.createDataFrame([(f"s{i}", i != 3) for i in range(23)] + [("top", True)], "sku string, active boolean")
+    found = shop_analysis.recommendations(orders, products, k=4, depth=depth).collect()
+
+    held, bought = {}, {}
+    for order, customer, items in baskets:
+        for (sku,) in items:
+            if sku:
+                held.setdefault(sku, set()).add(order)
+                bought.setdefault(customer, set()).add(sku)
+    expected = []
+    for customer, own in bought.items():
+        near = {b: sum(len(held[a] & held[b]) / (len(held[a]) * len(held[b])) ** 0.5 for a in own) for b in held.keys() - own - {"s3"}}
+        best = sorted((-round(score, 9), sku) for sku, score in near.items() if score)[:4]
+        expected += [(customer, rank, sku, -score) for rank, (score, sku) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 9
