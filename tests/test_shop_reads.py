@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from varda.operators.validation import DocumentRules, validate_json
 from varda.plans import patients, shop, shop_analysis
 
 UTC = dt.timezone.utc
@@ -135,3 +136,12 @@ def test_recommendations_do_not_depend_on_how_many_products_are_added_up_first(s
         best = sorted((-round(score, 9), sku) for sku, score in near.items() if score)[:4]
         expected += [(customer, rank, sku, -score) for rank, (score, sku) in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 9
+
+
+def test_raw_documents_are_parsed_once_however_many_fields_are_checked(spark):
+    # Made-up document.
+    lines = spark.createDataFrame([("o1", '{"order_id":"o1","status":5,"items":[{"sku":7},{"sku":"a"}]}')], "id string, line string")
+    schema = spark.createDataFrame([], "order_id string, status string, items array<struct<sku:string>>").schema
+    checked = validate_json(lines.repartition(1), "line", schema, DocumentRules())
+    assert checked.first().violations == ["type:items.sku", "type:status"]
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

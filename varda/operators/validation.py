@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from varda.functions.parse import json_object
+from varda.functions.parse import evaluated_once, json_object
 
 
 @dataclass(frozen=True)
@@ -92,28 +92,27 @@ _JSON_KINDS = {
 
 
 def _kind_matches(value: Column, dtype: T.DataType) -> Column:
-    kind = F.schema_of_variant(value)
+    # Objects and arrays are told by converting one level; naming their kind would read all inside.
     if isinstance(dtype, T.StructType):
-        return kind.startswith("OBJECT")
+        return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
     if isinstance(dtype, T.ArrayType):
-        return kind.startswith("ARRAY") & ~_has_element(value, lambda x: ~_kind_matches(x, dtype.elementType))
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return elements.isNotNull() & ~_has_element(elements, lambda x: ~_kind_matches(x, dtype.elementType))
+    kind = F.schema_of_variant(value)
     if isinstance(dtype, (T.TimestampType, T.DateType)):
         # ISO text; text of any other form does not convert.
         return kind.startswith("STRING") & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
     allowed = _JSON_KINDS.get(dtype.simpleString(), None)
     if allowed is None:
         return F.lit(True)
-    test = F.lit(False)
-    for prefix in allowed:
-        test = test | kind.startswith(prefix)
+    test = kind.rlike(f"^({'|'.join(allowed)})")
     if isinstance(dtype, T.IntegralType):  # a number may be too large for its type
         test = test & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
     return test
 
 
-def _has_element(value: Column, test: Callable[[Column], Column]) -> Column:
+def _has_element(elements: Column, test: Callable[[Column], Column]) -> Column:
     """Whether an array has an element, not null, that passes the test."""
-    elements = F.try_variant_get(value, "$", "array<variant>")
     return F.coalesce(F.exists(elements, lambda x: _present(x) & test(x)), F.lit(False))
 
 
@@ -121,25 +120,30 @@ def _present(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def type_checks(body: Column, schema: T.StructType, prefix: str = "") -> list[Column]:
-    """'type:PATH' for each present value whose JSON type differs from the declaration.
+def type_checks(body: Column, schema: T.StructType, prefix: str = "") -> Column:
+    """Array with 'type:PATH' for each present value whose JSON type differs from the declaration, else null.
 
     Nested objects are checked field by field, and arrays of objects element by element.
     """
-    checks = []
-    for field in schema.fields:
-        path = f"{prefix}{field.name}"
-        value = F.try_variant_get(body, f"$.{field.name}", "variant")
-        checks.append(_flag(_present(value) & ~_kind_matches(value, field.dataType), f"type:{path}"))
-        if isinstance(field.dataType, T.StructType):
-            checks.extend(type_checks(value, field.dataType, f"{path}."))
-        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
-            elements = F.try_variant_get(body, f"$.{field.name}", "array<variant>")
-            for inner in field.dataType.elementType.fields:
-                checks.append(
-                    _flag(F.exists(elements, _element_wrong_kind(inner)), f"type:{path}.{inner.name}")
-                )
-    return checks
+    return F.flatten(F.array(*[_field_checks(body, field, f"{prefix}{field.name}") for field in schema.fields]))
+
+
+def _field_checks(body: Column, field: T.StructField, path: str) -> Column:
+    dtype = field.dataType
+
+    def inner_checks(elements: Column) -> Column:
+        wrong = [(f"type:{path}.{f.name}", F.exists(elements, _element_wrong_kind(f))) for f in dtype.elementType.fields]
+        return F.array(*[_flag(test, message) for message, test in wrong])
+
+    def checks(value: Column) -> Column:
+        own = F.array(_flag(_present(value) & ~_kind_matches(value, dtype), f"type:{path}"))
+        if isinstance(dtype, T.StructType):
+            return F.concat(own, type_checks(value, dtype, f"{path}."))
+        if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            return F.concat(own, evaluated_once(F.try_variant_get(value, "$", "array<variant>"), inner_checks))
+        return own
+
+    return evaluated_once(F.try_variant_get(body, f"$.{field.name}", "variant"), checks)
 
 
 def _element_wrong_kind(field: T.StructField):
@@ -167,15 +171,18 @@ def validate_json(df: DataFrame, text_col: str, schema: T.StructType, rules: Doc
     converted. A field of a wrong type has no other violation, nor have fields inside it.
     Text that is not one JSON object gives only 'malformed_json'.
     """
-    body = json_object(F.col(text_col))
+
+    def wrong_types(body: Column) -> Column:
+        # Null for text that is no JSON object.
+        return F.when(body.isNotNull(), F.array_compact(type_checks(body, schema)))
+
     parsed = df.select(
         F.struct(*df.columns).alias("_row"),
         F.from_json(text_col, schema).alias("_document"),
-        F.array_compact(F.array(*type_checks(body, schema))).alias("_types"),
-        body.isNull().alias("_malformed"),
+        evaluated_once(json_object(F.col(text_col)), wrong_types).alias("_types"),
     )
     other = F.filter(violations(rules), lambda found: ~_covered(F.col("_types"))(found))
-    found = F.when(F.col("_malformed"), F.array(F.lit("malformed_json"))).otherwise(
+    found = F.when(F.col("_types").isNull(), F.array(F.lit("malformed_json"))).otherwise(
         F.array_sort(F.array_union("_types", other))
     )
     return parsed.select("*", "_document.*").select("_row.*", F.col("_document").alias("document"), found.alias("violations"))
