@@ -289,3 +289,14 @@ def test_outages_lie_between_distant_readings_and_at_the_end(spark):
         ("a", at(2, 9), at(5, 10), 73 * 3600),
         ("b", at(1, 23), None, 83 * 3600),
     ]
+
+
+def test_cleaning_parses_each_time_once(spark):
+    # Made-up lines: every form of time, and one that is none.
+    times = ["2026-01-02T03:04:05Z", "2026-01-02 03:04:05", "2026-01-02T03:04:05.123456", "2026-01-02T05:04:05.5+02:00", "2026-01-01 22:04:05-05:00"]
+    rows = [("f", i, f"r{i}", "s", "a", "1.5", "2", "ok", at) for i, at in enumerate([*times, "2026-01-02T03:04:05+2:00"])]
+    columns = "file_name string, line_no int, reading_id string, sensor_id string, site string, temperature_c string"
+    lines = spark.createDataFrame(rows, f"{columns}, humidity_pct string, status string, recorded_at string")
+    clean = sensors.clean_readings(lines)
+    assert [r[0] for r in clean.selectExpr("unix_timestamp(recorded_at)").collect()] == [1767323045] * 5
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(") == 1

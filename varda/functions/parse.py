@@ -36,12 +36,10 @@ def parse_iso_instant_seconds(c: Column | str) -> Column:
     The result does not depend on the session time zone: the offset is always explicit.
     """
     text = F.col(c) if isinstance(c, str) else c
-    day = F.regexp_extract(text, ISO_INSTANT_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_INSTANT_PATTERN, 2)
-    offset = F.regexp_extract(text, ISO_INSTANT_PATTERN, 4)
-    normal = F.concat(day, F.lit("T"), clock, F.when(offset == "", F.lit("Z")).otherwise(offset))
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
+    # The pattern fixes where each part stands, so one match is enough.
+    offset = F.when(F.substring(text, -6, 1).isin("+", "-"), F.right(text, F.lit(6))).otherwise(F.lit("Z"))
+    normal = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), offset)
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -141,7 +141,8 @@ def clean_readings(lines: DataFrame, batch: Sequence[str] = (), order: Sequence[
     forward the last line they hold of each id, and only the lines that win are parsed.
     """
     last = keep_last(keyed_lines(lines, order), [*batch, "reading_id"], order)
-    return parse_fields(last, order).where(is_valid_reading())
+    # Valid rows come from a list of one or none: a filter would parse every field again.
+    return parse_fields(last, order).select(F.inline(F.when(is_valid_reading(), F.array(F.struct("*")))))
 
 
 def clean_per_file(lines: DataFrame) -> DataFrame:
