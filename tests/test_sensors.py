@@ -300,3 +300,39 @@ def test_cleaning_parses_each_time_once(spark):
     clean = sensors.clean_readings(lines)
     assert [r[0] for r in clean.selectExpr("unix_timestamp(recorded_at)").collect()] == [1767323045] * 5
     assert clean._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(") == 1
+
+
+def test_load_report_counts_cleaned_rows_without_parsing_again(spark, monkeypatch):
+    files = lines(
+        spark,
+        [
+            row("a.csv", 2, "r1"),
+            row("a.csv", 3, "r1", t="n/a"),
+            row("b.csv", 2, " r1 "),
+            row("b.csv", 3, "r2"),
+            row("b.csv", 4, None),
+        ],
+    )
+    expected = {tuple(r) for r in sensors.batch_row_counts(files).collect()}
+    monkeypatch.setattr(sensors, "parse_lines", lambda *a, **k: pytest.fail("lines are parsed twice"))
+    tables = sensors.run_sensor_load(files, Warehouse(spark, tempfile.mkdtemp()))
+    assert {tuple(r) for r in tables.read(tables.BATCHES).collect()} == expected == {("a.csv", 2, 0), ("b.csv", 3, 2)}
+
+
+def test_fact_load_copies_incoming_rows_once(spark, monkeypatch):
+    staged = []
+    stage_folder = Warehouse.stage_folder
+
+    def counted(self, rows, label):
+        frame, folder = stage_folder(self, rows, label)
+        if "temperature_c" in frame.columns:
+            staged.append(frame.count())
+        return frame, folder
+
+    monkeypatch.setattr(Warehouse, "stage_folder", counted)
+    tables = sensors.SensorWarehouse(Warehouse(spark, tempfile.mkdtemp()))
+    tables.load_facts(sensors.clean_per_file(lines(spark, [row("a.csv", n, f"r{n}") for n in range(2, 7)])))
+    assert sum(staged) == 5
+    tables.load_facts(sensors.clean_per_file(lines(spark, [row("b.csv", 2, "r2", t="21.0")])))
+    assert sum(staged) == 5 + 1 + 4
+    assert tables.read(tables.FACT).count() == 5

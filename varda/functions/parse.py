@@ -25,8 +25,8 @@ def parse_finite_number(c: Column | str) -> Column:
     exponent overflows a double.
     """
     text = strip_unicode(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_iso_instant_seconds(c: Column | str) -> Column:

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace as Python's str.strip() sees it: Java's Unicode \s plus the
-# information separators U+001C..U+001F.
-_WS = r"[\s\x{1C}-\x{1F}]"
-STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# Unicode whitespace as Python's str.strip() sees it.
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # A search token: a maximal run of Unicode letters or digits.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -20,7 +18,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace, tabs and line breaks included."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def tokens(c: Column | str) -> Column:

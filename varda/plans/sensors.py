@@ -208,6 +208,15 @@ def site_daily_stats(fact: DataFrame) -> DataFrame:
     )
 
 
+def batch_report(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Input lines and valid readings per file, from readings that are already cleaned per file."""
+    read = lines.select("file_name", F.lit(1).alias("input"), F.lit(0).alias("valid"))
+    cleaned = per_file.select("file_name", F.lit(0).alias("input"), F.lit(1).alias("valid"))
+    return read.unionAll(cleaned).groupBy("file_name").agg(
+        F.sum("input").alias("input_rows"), F.sum("valid").alias("valid_rows")
+    )
+
+
 def batch_row_counts(lines: DataFrame) -> DataFrame:
     """Input lines and valid readings per file, each file cleaned alone.
 
@@ -372,9 +381,9 @@ class SensorWarehouse:
         """Upsert the daily figures by day, the latest file per day winning."""
         self.wh.upsert(NAMESPACE, self.DAILY[0], DAILY_SCHEMA, latest_daily_stats(per_file), ["reading_date"])
 
-    def report_batches(self, lines: DataFrame) -> None:
+    def report_batches(self, lines: DataFrame, per_file: DataFrame) -> None:
         """Upsert the per-file input and valid row counts."""
-        self.wh.upsert(NAMESPACE, self.BATCHES[0], BATCH_SCHEMA, batch_row_counts(lines), ["file_name"])
+        self.wh.upsert(NAMESPACE, self.BATCHES[0], BATCH_SCHEMA, batch_report(lines, per_file), ["file_name"])
 
     def audit(self, check_ts: datetime) -> DataFrame:
         """Append this run's three audit rows; returns them."""
@@ -412,8 +421,8 @@ def run_sensor_load(lines: DataFrame, warehouse: Warehouse, check_ts: datetime =
     per_file, folder = warehouse.stage_folder(clean_per_file(lines), "sensor_clean_per_file")
     tables.load_facts(per_file)
     tables.load_daily_stats(per_file)
+    tables.report_batches(lines, per_file)
     warehouse.discard(folder)
-    tables.report_batches(lines)
     tables.audit(check_ts)
     tables.rebuild_mart(stale_only=mart_existed)
     return tables

@@ -178,18 +178,23 @@ class Warehouse:
         incoming, incoming_folder = self.stage_folder(
             source.select(*schema.fieldNames()).withColumn(partition_col, partition_value), f"{table}_incoming"
         )
-        incoming_keys = incoming.select(*keys)
-        old_versions = target.join(incoming_keys, list(keys), "left_semi")
+        # An inner join may broadcast either side, so a small table costs no shuffle of the incoming keys.
+        old_versions, old_folder = self.stage_folder(
+            target.select(*keys, partition_col).join(incoming.select(*keys), list(keys)), f"{table}_old_versions"
+        )
         touched, touched_folder = self.stage_folder(
             incoming.select(partition_col).union(old_versions.select(partition_col)).distinct(), f"{table}_touched"
         )
         before_change(touched)
-        kept = target.join(touched, partition_col, "left_semi").join(incoming_keys, list(keys), "left_anti")
-        rewritten, rewritten_folder = self.stage_folder(kept.unionByName(incoming), f"{table}_partitions")
+        # Only rows of the table itself need a copy before it changes; incoming rows have theirs.
+        kept, kept_folder = self.stage_folder(
+            target.join(touched, partition_col, "left_semi").join(old_versions, list(keys), "left_anti"), f"{table}_kept"
+        )
+        rewritten = kept.unionByName(incoming)
         emptied = touched.join(rewritten.select(partition_col).distinct(), partition_col, "left_anti")
         self.replace_partitions(namespace, table, rewritten, [partition_col])
         self.clear_partitions(namespace, table, stored, partition_col, emptied)
-        for folder in (rewritten_folder, touched_folder, incoming_folder):
+        for folder in (kept_folder, touched_folder, old_folder, incoming_folder):
             self.discard(folder)
 
 
