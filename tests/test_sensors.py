@@ -336,3 +336,19 @@ def test_fact_load_copies_incoming_rows_once(spark, monkeypatch):
     tables.load_facts(sensors.clean_per_file(lines(spark, [row("b.csv", 2, "r2", t="21.0")])))
     assert sum(staged) == 5 + 1 + 4
     assert tables.read(tables.FACT).count() == 5
+
+
+def test_anomaly_baselines_are_summed_in_whole_numbers(spark):
+    fact = sensors.to_fact_rows(sensors.clean_per_file(lines(spark, [row("a.csv", 2, "r1")])))
+    plan = sensors.temperature_anomalies(fact)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [part for part in plan.splitlines() if "Window [" in part]
+    assert windows and not any("decimal" in part for part in windows)
+
+
+def test_anomaly_baseline_of_extreme_temperatures(spark):
+    values = [(9999.99, -9999.99)[n % 2] for n in range(20)] + [0.0]
+    rows = [row("a.csv", n + 2, f"r{n}", t=str(t), ts=f"2026-02-12T09:00:{n:02}Z") for n, t in enumerate(values)]
+    fact = sensors.to_fact_rows(sensors.clean_per_file(lines(spark, rows)))
+    (found,) = sensors.temperature_anomalies(fact, limit=-1).where("reading_id = 'r20'").collect()
+    assert (found.baseline_readings, found.baseline_mean) == (20, 0)
+    assert found.baseline_std == pytest.approx(9999.99 * (20 / 19) ** 0.5, rel=1e-12)

@@ -280,7 +280,7 @@ def temperature_anomalies(fact: DataFrame, days: int = 7, min_readings: int = 20
     over its periods. Temperatures are summed in whole cents, so equal ones deviate by exactly 0.
     """
     width = days * 24 * 3600 * 1_000_000
-    cents = (F.col("temperature_c") * 100).cast("decimal(18,0)")
+    cents = (F.col("temperature_c") * 100).cast("decimal(18,0)").cast("long")
     at = F.unix_micros("recorded_at")
     period = (at - F.pmod(at, F.lit(width))).alias("period")
     whole = F.struct("reading_id", "sensor_id", "site", "recorded_at", "temperature_c").alias("reading")
@@ -294,16 +294,20 @@ def temperature_anomalies(fact: DataFrame, days: int = 7, min_readings: int = 20
         F.struct(none.alias("reading"), later, (F.col("at") + width).alias("at"), F.lit(-1).alias("n")),
     )
     rows = rows.select("sensor_id", "cents", F.explode(entries).alias("entry")).select("sensor_id", "cents", "entry.*")
+    # Squares are summed in two parts, as one sum could outgrow a long.
+    square = F.col("cents") * F.col("cents")
     before = Window.partitionBy("sensor_id", "period").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     sums = rows.select(
         "reading",
         "cents",
         F.sum("n").over(before).alias("n"),
-        F.sum((F.col("cents") * F.col("n")).cast("decimal(28,0)")).over(before).cast("decimal(38,0)").alias("total"),
-        F.sum((F.col("cents") * F.col("cents") * F.col("n")).cast("decimal(28,0)")).over(before).alias("squares"),
+        F.sum(F.col("cents") * F.col("n")).over(before).alias("total"),
+        F.sum(F.floor(square / 1_000_000) * F.col("n")).over(before).alias("millions"),
+        F.sum(square % 1_000_000 * F.col("n")).over(before).alias("rest"),
     ).where((F.col("reading").isNotNull()) & (F.col("n") >= max(min_readings, 2)))
     n, total = F.col("n").cast("decimal(18,0)"), F.col("total").cast("decimal(19,0)")
-    spread = (n * F.col("squares").cast("decimal(20,0)") - total * total).cast("double")
+    squares = F.col("millions").cast("decimal(19,0)") * 1_000_000 + F.col("rest")
+    spread = (n * squares.cast("decimal(20,0)") - total * total).cast("double")
     compared = sums.select(
         "reading.*",
         F.col("n").alias("baseline_readings"),
